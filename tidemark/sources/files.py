@@ -29,19 +29,22 @@ RECEIPT_FIELDS = [
 ]
 
 
-def _filesystem(uri: str):
+def filesystem_for(uri: str):
+    """(pyarrow filesystem, path) for a plain path, a ``file:`` URI or an object-store URI."""
+    from urllib.parse import unquote, urlparse
+
     from pyarrow import fs as pafs
 
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    filesystem, path = pafs.FileSystem.from_uri(uri)
-    return filesystem, path
+    parsed = urlparse(uri)
+    if parsed.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), unquote(parsed.path) if parsed.scheme else uri
+    return pafs.FileSystem.from_uri(uri)
 
 
 def copy_file(source_uri: str, dest_uri: str) -> tuple[int, str]:
     """Copy one file unchanged via a temporary name; return (bytes copied, SHA-256 hex)."""
-    src_fs, src_path = _filesystem(source_uri)
-    dst_fs, dst_path = _filesystem(dest_uri)
+    src_fs, src_path = filesystem_for(source_uri)
+    dst_fs, dst_path = filesystem_for(dest_uri)
     parent, base = posixpath.split(dst_path)
     if parent:
         dst_fs.create_dir(parent, recursive=True)

@@ -19,18 +19,21 @@ from tidemark.plans.project_time import mapped
 from tidemark.sources.targets import Target, append_table, read_target, stage
 
 
-def start(spark: SparkSession, source_path: str, schema: T.StructType, target: Target, checkpoint: str,
+def start(spark: SparkSession, source_folder: str, schema: T.StructType, target: Target, checkpoint: str,
           deltas: str, at=None, available_now: bool = True, processing_time: str | None = None,
-          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the streaming load. ``deltas`` receives each batch's appended rows.
+          max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
+    """Start the streaming load of the Parquet files in ``source_folder`` (only those whose
+    name matches ``file_glob``, when given). ``deltas`` receives each batch's appended rows.
 
     ``available_now`` processes what is there and stops; otherwise ``processing_time`` sets the
     trigger interval of a continuously running load.
     """
     reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_path)
+    stream = reader.parquet(source_folder)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         stored = read_target(spark, target, [PROJECT_TIME_SHA])

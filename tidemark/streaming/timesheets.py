@@ -20,14 +20,17 @@ LABEL = "target_table"
 COLUMNS = ["time_entry_id", "loaded_at", *TIMESHEET_REPORT_COLUMNS]
 
 
-def start(spark: SparkSession, source_path: str, schema: T.StructType, tables_root: str, checkpoint: str,
+def start(spark: SparkSession, source_folder: str, schema: T.StructType, tables_root: str, checkpoint: str,
           available_now: bool = True, processing_time: str | None = None,
-          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start routing ``source_path`` (read as a stream) into ``tables_root``."""
+          max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
+    """Start routing the Parquet files in ``source_folder`` (those matching ``file_glob``, when
+    given), read as a stream, into ``tables_root``."""
     reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    routed = route_rows(reader.parquet(source_path), "vertical", VERTICAL_ROUTES, COLUMNS, LABEL)
+    routed = route_rows(reader.parquet(source_folder), "vertical", VERTICAL_ROUTES, COLUMNS, LABEL)
     writer = (routed.writeStream.format("parquet").partitionBy(LABEL)
               .option("checkpointLocation", checkpoint).option("path", tables_root))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -46,8 +49,8 @@ def streaming_timesheet_routing(spark: SparkSession, source_dir: str, out_dir: s
     from tidemark.session import work_folder
 
     out_dir = out_dir or work_folder(spark, "timesheet_stream")
-    source = f"{source_dir.rstrip('/')}/timesheet_entries.parquet"
-    schema = spark.read.parquet(source).schema
-    query = start(spark, source, schema, f"{out_dir}/tables", f"{out_dir}/_checkpoint")
+    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/timesheet_entries.parquet").schema
+    query = start(spark, source_dir, schema, f"{out_dir}/tables", f"{out_dir}/_checkpoint",
+                  file_glob="timesheet_entries.parquet")
     query.awaitTermination()
     return routed_so_far(spark, f"{out_dir}/tables")
