@@ -10,17 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], rank_by: Sequence[str],
-                   count_distinct: str | None = None, count_name: str = "n_versions") -> DataFrame:
+                   count_distinct: str | None = None, count_name: str = "n_versions",
+                   count_rows: str | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``rank_by`` values (compared in order), with
     all columns unchanged and in place. Rows equal in every column count once; among rows tied
     on ``rank_by`` that still differ, the pick is deterministic (greatest remaining columns).
 
-    ``count_distinct`` adds ``count_name``: the number of distinct values of that column per key.
+    ``count_distinct`` adds ``count_name``: the number of distinct values of that column per key;
+    ``count_rows`` adds a column of that name counting the key's rows.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys and c not in rank_by]
@@ -28,10 +30,14 @@ def latest_version(df: DataFrame, keys: Sequence[str], rank_by: Sequence[str],
     aggs = [F.max(packed).alias("_best")]
     if count_distinct is not None:
         aggs.append(F.count_distinct(count_distinct).alias(count_name))
+    if count_rows is not None:
+        aggs.append(F.count(F.lit(1)).alias(count_rows))
     out = df.groupBy(*keys).agg(*aggs)
     cols = [F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]
     if count_distinct is not None:
         cols.append(F.col(count_name).cast("bigint"))
+    if count_rows is not None:
+        cols.append(F.col(count_rows).cast("bigint"))
     return out.select(*cols)
 
 
@@ -111,10 +117,3 @@ def repeated_keys(df: DataFrame, hash_col: str, time_col: str) -> DataFrame:
                                      F.count_distinct(time_col).alias("n_loads"))
             .where(F.col("n_rows") >= 2))
 
-
-def eq_null_safe_all(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        t = a[c].eqNullSafe(b[c])
-        cond = t if cond is None else cond & t
-    return cond

@@ -12,10 +12,19 @@ def attach_children(parent: DataFrame, child: DataFrame, keys: Sequence[str]) ->
     """Left outer equi-join: one row per matching child, or one row with NULL child columns.
 
     Children with no parent vanish and NULL keys never match. The key columns come first,
-    followed by the remaining parent and then child columns. Both sides shuffle on the keys
-    (or the smaller side is broadcast when the planner measures it small enough).
+    followed by the remaining parent and then child columns.
+
+    It is written as an inner join (matched rows) plus an anti join against the distinct child
+    keys (parents with no child), which is the same result as a left outer join. The reason is
+    skew: when one parent has a large share of all children, adaptive execution can split the
+    skewed partition of an inner join on either side, but a left outer join only on the parent
+    side, which is not the large one.
     """
-    return parent.join(child, list(keys), "left")
+    keys = list(keys)
+    matched = parent.join(child, keys, "inner")
+    lonely = parent.join(child.select(*keys).distinct(), keys, "left_anti")
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in child.schema.fields if f.name not in keys]
+    return matched.unionByName(lonely.select(*lonely.columns, *extra))
 
 
 def unmatched_children(child: DataFrame, parent: DataFrame, keys: Sequence[str], id_key: str,

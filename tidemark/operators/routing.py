@@ -91,24 +91,32 @@ def stage_routes(df: DataFrame, key: str, routes: Routes, columns: Sequence[str]
 
 def refresh_routes(spark: SparkSession, staged: DataFrame, routes: Routes, targets: Mapping[str, Target],
                    order_by: Sequence[str] = (), label: str = "target_table",
-                   counts: Mapping[str, int] | None = None) -> list[tuple[str, str, int | None, str | None]]:
+                   counts: Mapping[str, int] | None = None,
+                   parallelism: int = 8) -> list[tuple[str, str, int | None, str | None]]:
     """Replace every configured target with its staged rows, sorted by ``order_by`` (ascending,
     NULLs first), even a target that gets no rows.
 
-    Targets are replaced one by one from the staged data (each read prunes to its own folder).
-    A failure is recorded and the remaining targets are still loaded. Returns one
-    (target, route value, rows, error) tuple per route.
+    Each target reads only its own staged folder (partition pruning). The remaining columns
+    follow ``order_by`` as tie-breakers: ties may come in any order, and the extra keys let the
+    range partitioner split one very frequent ``order_by`` value over several tasks. Targets are
+    replaced concurrently, up to ``parallelism`` Spark jobs at a time, so small targets do not
+    wait behind large ones. A failure is recorded and the remaining targets still load. Returns
+    one (target, route value, rows, error) tuple per route, in route order.
     """
-    report = []
-    for value, name in routes:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def replace_one(value: str, name: str):
+        n = counts[name] if counts is not None else None
         rows = staged.where(F.col(label) == F.lit(name)).drop(label)
         if order_by:
-            rows = rows.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+            keys = list(order_by) + [c for c in rows.columns if c not in order_by]
+            rows = rows.orderBy(*[F.col(c).asc_nulls_first() for c in keys])
         try:
             replace_table(rows, targets[name])
-            n = counts[name] if counts is not None else None
-            report.append((name, value, n, None))
+            return (name, value, n, None)
         except Exception as err:
-            n = counts[name] if counts is not None else None
-            report.append((name, value, n, f"{type(err).__name__}: {err}"[:2000]))
-    return report
+            return (name, value, n, f"{type(err).__name__}: {err}"[:2000])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(routes)))) as pool:
+        futures = [pool.submit(replace_one, value, name) for value, name in routes]
+        return [f.result() for f in futures]

@@ -96,9 +96,10 @@ def vertical_near_misses(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_timesheet_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest loaded version of each entry, with the number of distinct rows per entry."""
     raw = RawTables(spark, source_dir)("timesheet_entries")
-    everything = F.struct(*[F.col(c) for c in raw.columns])
-    with_row = raw.withColumn("_row", everything)
-    latest = latest_version(with_row, ["time_entry_id"], ["loaded_at"], count_distinct="_row")
+    # Exact repeats count once: reduce to distinct rows first (a hash aggregation, partial before
+    # the shuffle), then one row per entry from its distinct versions.
+    distinct_rows = raw.distinct()
+    latest = latest_version(distinct_rows, ["time_entry_id"], ["loaded_at"], count_rows="n_versions")
     return latest.select(*raw.columns, "n_versions")
 
 
