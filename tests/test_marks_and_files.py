@@ -41,6 +41,7 @@ def test_mark_stays_when_write_fails(spark, scratch):
 def test_land_files_byte_for_byte(spark, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
+    # Made-up file contents for the test, including bytes that are not valid UTF-8.
     contents = {
         "empty.csv": b"",
         "with space.csv": b"a,b\r\n1,2\r\n",

@@ -97,35 +97,43 @@ def replay_by_day(spark: SparkSession, source: DataFrame, target: Target, marks,
     Days are processed in spans of ``days_per_append`` days (None: all remaining days in one
     span). Each span is computed in one set-based pass (:func:`replay_new_rows`) against the
     target as the previous spans left it, appended, and only then recorded in ``marks`` as done;
-    a stopped replay therefore resumes at the first day not appended. Returns every row appended
-    by this run.
+    a stopped replay therefore resumes at the first day not appended. A span reads the source
+    through a range filter on ``extracted_at`` itself, which the scan can push down. Returns
+    every row appended by this run.
     """
-    keyed = _with_day(source)
     done = marks.get(mark_name)
     if done is not None:
-        keyed = keyed.where(F.col("_day") > F.lit(done.date()))
-    first_day, last_day = keyed.agg(F.min("_day"), F.max("_day")).first()
+        source = source.where(F.col("extracted_at") >= instant_lit(_midnight(done.date() + dt.timedelta(days=1))))
+    first, last = source.agg(F.min(F.unix_micros("extracted_at")), F.max(F.unix_micros("extracted_at"))).first()
     outputs = []
-    if first_day is not None:
+    if first is not None:
+        first_day = dt.date(1970, 1, 1) + dt.timedelta(days=first // 86_400_000_000)
+        last_day = dt.date(1970, 1, 1) + dt.timedelta(days=last // 86_400_000_000)
         span = (last_day - first_day).days + 1 if days_per_append is None else days_per_append
         start = first_day
         while start <= last_day:
-            end = start + dt.timedelta(days=span - 1)
-            batch = keyed.where((F.col("_day") >= F.lit(start)) & (F.col("_day") <= F.lit(end)))
+            end = min(start + dt.timedelta(days=span - 1), last_day)
+            rows = source.where((F.col("extracted_at") >= instant_lit(_midnight(start)))
+                                & (F.col("extracted_at") < instant_lit(_midnight(end + dt.timedelta(days=1)))))
             stored_now = read_target(spark, target, [PROJECT_TIME_SHA])
-            staged = stage(replay_new_rows(batch, stored_now), "replay")
+            staged = stage(replay_new_rows(_with_day(rows), stored_now), "replay")
             append_table(staged, target)
-            marks.put(mark_name, dt.datetime.combine(min(end, last_day), dt.time(), dt.timezone.utc))
+            marks.put(mark_name, _midnight(end))
             outputs.append(staged)
             start = end + dt.timedelta(days=1)
     if not outputs:
-        return replay_new_rows(keyed.where(F.lit(False)), keyed.select(PROJECT_TIME_SHA).where(F.lit(False)))
+        empty = _with_day(source.where(F.lit(False)))
+        return replay_new_rows(empty, empty.select(PROJECT_TIME_SHA))
     result = outputs[0]
     for o in outputs[1:]:
         result = result.unionByName(o)
     return result
 
 
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+
+
 # ---- reports over the raw table and the history target ------------------------------------
 
 
