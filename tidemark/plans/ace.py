@@ -13,7 +13,16 @@ from tidemark.functions.text import normalize_label
 from tidemark.operators.changes import append_new_rows, new_rows
 from tidemark.operators.history import first_version
 from tidemark.operators.relate import attach_children, childless_parents, unmatched_children
-from tidemark.plans.declarations import ACE_COLUMNS, ACE_SHA, ACE_TYPES, CONFIG_KEYS, names
+from tidemark.operators.schema import require_schema
+from tidemark.plans.declarations import (
+    ACE_COLUMNS,
+    ACE_SHA,
+    ACE_TYPES,
+    CONFIG_COLUMNS,
+    CONFIG_KEYS,
+    QUESTION_COLUMNS,
+    names,
+)
 from tidemark.sources.tables import RawTables
 from tidemark.sources.targets import Target, append_table, stage
 
@@ -66,6 +75,8 @@ def load(spark: SparkSession, configs: DataFrame, questions: DataFrame, target:
     hash first. ``only_new=False`` appends every joined row, hash after the business columns,
     whatever the target holds, so each run adds the full result again.
     """
+    require_schema(configs, CONFIG_COLUMNS, "configurations")
+    require_schema(questions, QUESTION_COLUMNS, "configuration_questions")
     rows = flatten(configs, questions)
     if only_new:
         return append_new_rows(spark, rows, target, ACE_SHA, at)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.fingerprint import fingerprint
 from tidemark.operators.changes import anti_join, append_new_rows, new_rows
 from tidemark.operators.history import latest_version, version_intervals
-from tidemark.operators.schema import apply_mapping
+from tidemark.operators.schema import apply_mapping, require_schema
 from tidemark.plans.declarations import MEMBER_COLUMNS, MEMBER_SHA, mapping, names
 from tidemark.sources.tables import RawTables
 from tidemark.sources.targets import Target
@@ -27,7 +27,8 @@ def new_member_rows(source: DataFrame, stored: DataFrame, at=None) -> DataFrame:
 
 
 def load(spark: SparkSession, source: DataFrame, target: Target, at=None) -> DataFrame:
-    """Append the new staff-list rows to ``target`` and return them."""
+    """Append the new staff-list rows to ``target`` and return them (after the schema gate)."""
+    require_schema(source, MEMBER_COLUMNS, "member_list")
     return append_new_rows(spark, mapped(source), target, MEMBER_SHA, at)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.fingerprint import fingerprint
 from tidemark.functions.loadtime import load_instant, with_load_time
 from tidemark.operators.changes import anti_join, append_new_rows, new_rows
-from tidemark.operators.schema import apply_mapping
+from tidemark.operators.schema import apply_mapping, require_schema
 from tidemark.plans.declarations import PROJECT_TIME_COLUMNS, PROJECT_TIME_SHA, mapping, names
 from tidemark.sources.marks import instant_lit, max_instant
 from tidemark.sources.tables import RawTables
@@ -38,7 +38,9 @@ def new_project_time_rows(source: DataFrame, stored: DataFrame, at=None) -> Data
 
 
 def load(spark: SparkSession, source: DataFrame, target: Target, at=None) -> DataFrame:
-    """Append the new project-time rows to ``target`` and return them."""
+    """Append the new project-time rows to ``target`` and return them. A source lacking a
+    declared column, or holding one with another type, stops the load before anything runs."""
+    require_schema(source, PROJECT_TIME_COLUMNS, "project_time")
     return append_new_rows(spark, mapped(source), target, PROJECT_TIME_SHA, at)
 
 

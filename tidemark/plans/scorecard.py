@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import is_iso_date
 from tidemark.operators.changes import anti_join, append_new_rows, new_rows
 from tidemark.operators.history import change_steps, column_changes, latest_version
-from tidemark.operators.schema import apply_mapping
+from tidemark.operators.schema import apply_mapping, require_schema
 from tidemark.plans.declarations import (
     SCORECARD_COLUMNS,
     SCORECARD_DATE_TEXT_COLUMNS,
@@ -33,7 +33,8 @@ def new_scorecard_rows(source: DataFrame, stored: DataFrame, at=None) -> DataFra
 
 
 def load(spark: SparkSession, source: DataFrame, target: Target, at=None) -> DataFrame:
-    """Append the new scorecard rows to ``target`` and return them."""
+    """Append the new scorecard rows to ``target`` and return them (after the schema gate)."""
+    require_schema(source, SCORECARD_COLUMNS, "project_scorecard")
     return append_new_rows(spark, mapped(source), target, SCORECARD_SHA, at)
 
 

@@ -23,7 +23,7 @@ from tidemark.operators.routing import (
     stage_routes,
     unrouted_rows,
 )
-from tidemark.operators.schema import apply_mapping, resolve_choice
+from tidemark.operators.schema import apply_mapping, require_schema, resolve_choice
 from tidemark.plans.declarations import (
     TIMESHEET_COLUMNS,
     TIMESHEET_REPORT_COLUMNS,
@@ -138,9 +138,11 @@ def bookmarked_timesheet_read(spark: SparkSession, source_dir: str, mark=None) -
 
 def vertical_rows(source: DataFrame, vertical: str) -> DataFrame:
     """One vertical's entries (exact match), 13 reporting columns, ordered by member name
-    ascending with NULLs first (by code point)."""
+    ascending with NULLs first (by code point). The other columns break ties, so one very busy
+    member still spreads over several range partitions of the sort."""
+    keys = ["member_name"] + [c for c in TIMESHEET_REPORT_COLUMNS if c != "member_name"]
     return (source.where(F.col("vertical") == F.lit(vertical)).select(*TIMESHEET_REPORT_COLUMNS)
-            .orderBy(F.col("member_name").asc_nulls_first()))
+            .orderBy(*[F.col(c).asc_nulls_first() for c in keys]))
 
 
 def vertical_timesheet_extract(spark: SparkSession, source_dir: str, vertical: str = "Bank",
@@ -175,6 +177,7 @@ def refresh(spark: SparkSession, source: DataFrame, targets: Mapping[str, Target
     The report has one row per configured route (target, vertical, rows routed, error) and one
     row with NULL target and vertical holding the number of dropped rows.
     """
+    require_schema(source, TIMESHEET_COLUMNS, "timesheet_entries")
     staged, counts, dropped = stage_routed(source, stage_folder)
     results = refresh_routes(spark, staged, VERTICAL_ROUTES, targets, ORDER_BY, LABEL, counts)
     report = spark.createDataFrame(results + [(None, None, dropped, None)], REPORT_SCHEMA)
