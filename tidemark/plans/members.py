@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import fingerprint
 from tidemark.operators.changes import anti_join, append_new_rows, new_rows
-from tidemark.operators.history import latest_version, version_intervals
+from tidemark.operators.history import column_changes, latest_version, version_intervals
 from tidemark.operators.schema import apply_mapping, require_schema
 from tidemark.plans.declarations import MEMBER_COLUMNS, MEMBER_SHA, mapping, names
 from tidemark.sources.tables import RawTables
@@ -63,3 +63,17 @@ def member_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity intervals, one per stored member version."""
     history = RawTables(spark, source_dir)("member_list_history")
     return version_intervals(history, "member_identifier", MEMBER_SHA, "insert_date")
+
+
+def member_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per member in the current staff list, the declared columns whose value differs from the
+    member's latest stored version, as (member_identifier, column, old text, new text).
+
+    Copies of a member in the list are one row. Shows exactly which fields a load will record
+    as a new version (for instance whether only ``last_login`` moved).
+    """
+    tables = RawTables(spark, source_dir)
+    current = mapped(tables("member_list")).distinct()
+    stored = latest_version(tables("member_list_history").select(*COLUMNS, "insert_date", MEMBER_SHA),
+                            ["member_identifier"], ["insert_date", MEMBER_SHA])
+    return column_changes(current, stored, "member_identifier", [c for c in COLUMNS if c != "member_identifier"])

@@ -268,3 +268,16 @@ def estimate_new_project_time_rows(spark: SparkSession, source_dir: str,
     return missing.agg(
         F.lit(total).cast("bigint").alias("source_rows"),
         (F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("est_new_rows"))
+
+
+def pending_project_time_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Before a load: per project, how many source rows the incremental load would append and
+    how many distinct fingerprints they carry; a volume check on the next load, by project.
+
+    The delta is aggregated per project inside each task before the shuffle, so a project with a
+    large share of the rows does not load one reducer.
+    """
+    tables = RawTables(spark, source_dir)
+    delta = new_project_time_rows(tables("project_time"), tables("project_time_history"), DEFAULT_AT)
+    return delta.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("n_new_rows"), F.count_distinct(PROJECT_TIME_SHA).alias("n_new_fingerprints"))

@@ -208,3 +208,18 @@ def timesheet_refresh_report(spark: SparkSession, source_dir: str, out_dir: str
     _, report = refresh(spark, RawTables(spark, source_dir)("timesheet_entries"), _targets(out_dir),
                         f"{out_dir}/_staged")
     return report
+
+
+def timesheet_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries whose id was loaded again with different hours: per such entry, the number of
+    distinct hours values, the first and the latest hours by load time, and when each was
+    loaded. Exact repeats are not corrections and are not listed."""
+    raw = RawTables(spark, source_dir)("timesheet_entries").select("time_entry_id", "loaded_at", "hours")
+    per_entry = raw.groupBy("time_entry_id").agg(
+        F.count_distinct(F.coalesce(F.col("hours"), F.lit("\u0000null"))).alias("n_hours_values"),
+        F.min(F.struct("loaded_at", "hours")).alias("_first"),
+        F.max(F.struct("loaded_at", "hours")).alias("_last"))
+    return (per_entry.where(F.col("n_hours_values") >= 2)
+            .select("time_entry_id", "n_hours_values",
+                    F.col("_first.hours").alias("first_hours"), F.col("_first.loaded_at").alias("first_loaded_at"),
+                    F.col("_last.hours").alias("latest_hours"), F.col("_last.loaded_at").alias("latest_loaded_at")))
