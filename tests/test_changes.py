@@ -83,3 +83,26 @@ def test_result_does_not_depend_on_partitioning(spark, scratch):
     src = spark.createDataFrame(rows, SCHEMA).repartition(13)
     b = append_new_rows(spark, src, Target(f"{scratch}/b"), "sha", AT, create_if_missing=True)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_hours_pattern_rejects_trailing_line_break(spark):
+    from tidemark.functions.text import hours_problem, is_iso_date
+
+    df = spark.createDataFrame([("1.5",), ("1.5\n",), (" 2.00",), ("",), ("-1",), ("n/a",), (None,)], "h string")
+    got = [r[0] for r in df.select(hours_problem("h")).collect()]
+    assert got == [None, "padded", "padded", "blank", "negative", "not_a_number", "null"]
+    dates = spark.createDataFrame([("2023-01-05",), ("2023-01-05\n",), ("2023-02-30",), ("01/05/2023",)], "d string")
+    assert [r[0] for r in dates.select(is_iso_date("d")).collect()] == [True, False, False, False]
+
+
+def test_initial_load_refuses_an_existing_target(spark, scratch):
+    from tidemark.plans import project_time
+
+    raw = spark.createDataFrame([], "report_row_id bigint, hours string, billabe string, member_name string, "
+                                    "work_type string, work_role string, agreement_id bigint, agreement_name string, "
+                                    "project_id bigint, project_name string, phase_name string, "
+                                    "refresh_date_time string, extracted_at timestamp")
+    target = Target(f"{scratch}/pt")
+    project_time.initial_load(spark, raw, target, AT, target_absent=True)
+    with pytest.raises(ValueError):
+        project_time.initial_load(spark, raw, target, AT, target_absent=True)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain non-negative decimal: ASCII digits, optionally a point and more digits.
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+# A plain non-negative decimal: ASCII digits, optionally a point and more digits. The patterns
+# end in \z (end of input), not $, which would also match before a trailing line break.
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 # An ISO calendar date written exactly as yyyy-MM-dd.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -27,13 +28,13 @@ def hours_problem(c: str | Column) -> Column:
     value), ``not_a_number``.
     """
     v = _col(c)
-    stripped = F.regexp_replace(v, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(v, r"^\s+|\s+\z", "")
     return (
         F.when(v.isNull(), F.lit("null"))
         .when(v.rlike(PLAIN_DECIMAL), F.lit(None).cast("string"))
-        .when(v.rlike(r"^\s*$"), F.lit("blank"))
+        .when(v.rlike(r"^\s*\z"), F.lit("blank"))
         .when(stripped.rlike(PLAIN_DECIMAL), F.lit("padded"))
-        .when(v.rlike(r"^-[0-9]+(\.[0-9]+)?$"), F.lit("negative"))
+        .when(v.rlike(r"^-[0-9]+(\.[0-9]+)?\z"), F.lit("negative"))
         .otherwise(F.lit("not_a_number"))
     )
 

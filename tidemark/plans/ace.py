@@ -24,7 +24,7 @@ from tidemark.plans.declarations import (
     names,
 )
 from tidemark.sources.tables import RawTables
-from tidemark.sources.targets import Target, append_table, stage
+from tidemark.sources.targets import Target, append_table, read_target, stage
 
 COLUMNS = names(ACE_COLUMNS)
 DEFAULT_AT = "2024-01-01T00:00:00+00:00"
@@ -80,6 +80,9 @@ def load(spark: SparkSession, configs: DataFrame, questions: DataFrame, target:
     rows = flatten(configs, questions)
     if only_new:
         return append_new_rows(spark, rows, target, ACE_SHA, at)
+    # The target must already be a history target (hold the fingerprint column), even though
+    # this mode does not compare against it.
+    read_target(spark, target, [ACE_SHA])
     staged = stage(as_written_rows(rows, at), "ace")
     append_table(staged, target)
     return staged

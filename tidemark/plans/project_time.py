@@ -18,7 +18,7 @@ from tidemark.operators.schema import apply_mapping, require_schema
 from tidemark.plans.declarations import PROJECT_TIME_COLUMNS, PROJECT_TIME_SHA, mapping, names
 from tidemark.sources.marks import instant_lit, max_instant
 from tidemark.sources.tables import RawTables
-from tidemark.sources.targets import Target, append_table, read_target, stage
+from tidemark.sources.targets import Target, append_table, read_target, stage, target_exists
 
 COLUMNS = names(PROJECT_TIME_COLUMNS)
 # Load instant the reports use when none is given.
@@ -54,11 +54,7 @@ def initial_load(spark: SparkSession, source: DataFrame, target: Target, at=None
     """
     if not target_absent:
         raise ValueError("initial_load needs target_absent=True; use load() for an existing target")
-    try:
-        read_target(spark, target)
-    except Exception:
-        pass
-    else:
+    if target_exists(spark, target):
         raise ValueError(f"target {target.location!r} already exists; use load()")
     rows = mapped(source)
     out = with_load_time(rows.select(fingerprint(rows).alias(PROJECT_TIME_SHA), *COLUMNS), "insert_date", at)

@@ -75,6 +75,19 @@ def read_target(spark: SparkSession, target: Target, columns: Sequence[str] | No
     return df
 
 
+def target_exists(spark: SparkSession, target: Target) -> bool:
+    """True when the target can be read, False when it is confirmed missing; any other failure
+    (an unreachable database, missing credentials) raises :class:`TargetUnavailable`."""
+    try:
+        read_target(spark, target)
+        return True
+    except TargetUnavailable as err:
+        cause = err.__cause__
+        if isinstance(cause, AnalysisException) and _is_missing(cause):
+            return False
+        raise
+
+
 def append_table(df: DataFrame, target: Target) -> None:
     """Insert the rows of ``df`` into ``target``; existing rows are never changed."""
     if target.format == "jdbc":
