@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans.timesheets import read_since
+from tidemark.sources.marks import read_incremental as read_since
 from tidemark.sources.files import land_files
 from tidemark.sources.marks import MarkStore
 
@@ -68,3 +68,17 @@ def test_land_files_byte_for_byte(spark, scratch):
     missing = receipts[f"{dest}/missing.csv"]
     assert missing["error"] and missing["n_bytes"] is None and missing["sha256"] is None
     assert not [n for n in os.listdir(dest) if n.startswith(".landing-")]
+
+
+def test_process_new_files_runs_each_file_once(spark, scratch):
+    from tidemark.sources.marks import process_new_files
+
+    seen = []
+    schema = "id bigint"
+    spark.createDataFrame([(1,), (2,)], schema).write.parquet(f"{scratch}/in/a")
+    handle = lambda df, batch_id: seen.extend(r[0] for r in df.collect())
+    process_new_files(spark, f"{scratch}/in/a", spark.read.parquet(f"{scratch}/in/a").schema, f"{scratch}/ck", handle)
+    process_new_files(spark, f"{scratch}/in/a", spark.read.parquet(f"{scratch}/in/a").schema, f"{scratch}/ck", handle)
+    spark.createDataFrame([(3,)], schema).write.mode("append").parquet(f"{scratch}/in/a")
+    process_new_files(spark, f"{scratch}/in/a", spark.read.parquet(f"{scratch}/in/a").schema, f"{scratch}/ck", handle)
+    assert sorted(seen) == [1, 2, 3]

@@ -57,3 +57,14 @@ def test_refresh_sorts_clears_empty_routes_and_reports_failures(spark, scratch):
     bank = spark.read.parquet(f"{scratch}/bank_timesheet")
     assert [r[0] for r in bank.orderBy(F.col("member_name").asc_nulls_first()).collect()] == [None, "B", "a", "b"]
     assert spark.read.parquet(f"{scratch}/us_csp_timesheet").count() == 0
+
+
+def test_flatten_as_sql_equals_dataframe_form(spark, data_root):
+    from tidemark.plans import ace
+    from tidemark.sources.tables import RawTables
+
+    t = RawTables(spark, str(data_root / "odd"))
+    a = ace.flatten(t("configurations"), t("configuration_questions"))
+    b = ace.flatten_sql(spark, t("configurations"), t("configuration_questions"))
+    assert a.columns == b.columns
+    assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)

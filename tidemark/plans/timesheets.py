@@ -31,7 +31,7 @@ from tidemark.plans.declarations import (
     mapping,
 )
 from tidemark.session import work_folder
-from tidemark.sources.marks import instant_lit, max_instant
+from tidemark.sources.marks import instant_lit, read_incremental
 from tidemark.sources.tables import RawTables
 from tidemark.sources.targets import Target, replace_table, stage
 
@@ -112,26 +112,11 @@ def unknown_timesheet_members(spark: SparkSession, source_dir: str) -> DataFrame
     return per_member.join(known, "member_id", "left_anti")
 
 
-def read_since(source: DataFrame, column: str, mark) -> tuple[DataFrame, object]:
-    """Rows with ``column`` greater than ``mark`` (all rows when NULL), and the next mark.
-
-    The next mark is the greatest value read, or ``mark`` when nothing is new. The read is also
-    capped at that value, so rows arriving while the job runs are left for the next run and
-    consecutive runs partition the table exactly.
-    """
-    if mark is not None:
-        source = source.where(F.col(column) > instant_lit(mark))
-    upper = max_instant(source, column)
-    if upper is None:
-        return source.where(F.lit(False)), mark
-    return source.where(F.col(column) <= instant_lit(upper)), upper
-
-
 def bookmarked_timesheet_read(spark: SparkSession, source_dir: str, mark=None) -> DataFrame:
     """Entries loaded after ``mark`` (every entry before the first run), all columns unchanged,
     with ``next_mark`` for the caller to store once its downstream write has succeeded."""
     raw = RawTables(spark, source_dir)("timesheet_entries")
-    rows, nxt = read_since(raw, "loaded_at", mark)
+    rows, nxt = read_incremental(raw, "loaded_at", mark)
     next_col = instant_lit(nxt) if nxt is not None else F.lit(None).cast("timestamp")
     return rows.withColumn("next_mark", next_col)
 

@@ -66,3 +66,33 @@ class MarkStore:
         now = to_micros(dt.datetime.now(dt.timezone.utc))
         value = None if mark is None else to_micros(mark)
         self.spark.createDataFrame([(name, value, now)], _SCHEMA).coalesce(1).write.mode("append").parquet(self.location)
+
+
+def read_incremental(source: DataFrame, column: str, after: dt.datetime | None) -> tuple[DataFrame, dt.datetime | None]:
+    """Rows with ``column`` greater than ``after`` (all rows when NULL), and the next mark.
+
+    The next mark is the greatest value read, or ``after`` when nothing is new. The read is also
+    capped at that value, so rows arriving while the job runs are left for the next run and
+    consecutive runs partition the table exactly. The bounds are literals, so the scan prunes
+    files and row groups by their statistics. Store the next mark only after the write that
+    consumes the rows has succeeded.
+    """
+    if after is not None:
+        source = source.where(F.col(column) > instant_lit(after))
+    upper = max_instant(source, column)
+    if upper is None:
+        return source.where(F.lit(False)), after
+    return source.where(F.col(column) <= instant_lit(upper)), upper
+
+
+def process_new_files(spark: SparkSession, folder: str, schema: T.StructType, checkpoint: str, handle_batch,
+                      file_glob: str | None = None, file_format: str = "parquet") -> None:
+    """Run ``handle_batch(frame, batch_id)`` over the files added to ``folder`` since the last
+    run, then stop. The stream checkpoint is the mark: a run that fails is repeated from the same
+    files next time, and a completed run is never repeated."""
+    reader = spark.readStream.schema(schema).format(file_format)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    query = (reader.load(folder).writeStream.foreachBatch(handle_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
