@@ -25,7 +25,7 @@ def test_route_result_independent_of_partitioning(spark, data_root):
     source = str(data_root / "odd")
     a = timesheets.route_timesheet_rows(spark, source)
     raw = RawTables(spark, source)("timesheet_entries").repartition(11)
-    b = route_rows(raw, "vertical", VERTICAL_ROUTES, ["time_entry_id", "loaded_at", "vertical"])
+    b = route_rows(raw, "vertical", VERTICAL_ROUTES, ["time_entry_id", "loaded_at", "vertical"]).select(*a.columns)
     assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
     total = raw.count()
     assert a.count() + timesheets.unrouted(raw).count() == total

@@ -1,3 +1,3 @@
 -- Routed timesheet entries labelled with their table.
-SELECT r.target_table, t.time_entry_id, t.loaded_at, t.vertical
+SELECT t.time_entry_id, t.loaded_at, t.vertical, r.target_table
   FROM timesheet_entries t JOIN (VALUES ('APAC Continuous Compliance', 'apac_continuous_compliance_timesheet'), ('US Tech/BPO/Payments/Retail', 'us_tech_bpo_payments_retail_timesheet'), ('APAC Bank/Payments/BPO/Tech/Retail', 'apac_bank_payments_bpo_tech_retail_timesheet'), ('Bank', 'bank_timesheet'), ('SOC-ISO', 'soc_iso_timesheet'), ('HITRUST', 'hittrust_timesheet'), ('Pro Services', 'pro_services_timesheet'), ('US CSP', 'us_csp_timesheet')) AS r(route_vertical, target_table) ON t.vertical = r.route_vertical

@@ -66,7 +66,8 @@ def split_custom_field_types(spark: SparkSession, source_dir: str) -> DataFrame:
 def route_timesheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each routed entry labelled with its vertical table; nothing is written."""
     raw = RawTables(spark, source_dir)("timesheet_entries")
-    return route_rows(raw, "vertical", VERTICAL_ROUTES, ["time_entry_id", "loaded_at", "vertical"], LABEL)
+    routed = route_rows(raw, "vertical", VERTICAL_ROUTES, ["time_entry_id", "loaded_at", "vertical"], LABEL)
+    return routed.select("time_entry_id", "loaded_at", "vertical", LABEL)
 
 
 def unrouted(source: DataFrame) -> DataFrame:
