@@ -34,3 +34,24 @@ def test_jdbc_round_trip(spark):
     assert read_target(spark, target).count() == 4
     replace_table(empty, target)
     assert read_target(spark, target).count() == 0
+
+
+def test_jdbc_target_options():
+    import pytest
+
+    t = Target.jdbc("jdbc:derby:memory:x", "H", partition_column="id", lower_bound=0, upper_bound=100,
+                    num_partitions=4, batch_size=500)
+    assert t.format == "jdbc" and t.location == "H"
+    assert t.options["partitionColumn"] == "id" and t.options["numPartitions"] == "4"
+    assert t.options["batchsize"] == "500"
+    with pytest.raises(ValueError):
+        Target.jdbc("jdbc:derby:memory:x", "H", partition_column="id")
+
+
+def test_sized_conf():
+    from tidemark.session import sized_conf
+
+    small = sized_conf(10 * 1024 * 1024, cores=8)
+    big = sized_conf(100 * 1024 ** 4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 * 1024)

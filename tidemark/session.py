@@ -17,6 +17,29 @@ RECOMMENDED_CONF = {
 }
 
 
+# Bytes of input per shuffle partition the sizing below aims for: large enough that task overhead
+# stays small, small enough that a partition sorts and aggregates in executor memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, cores: int, max_partitions: int = 100_000) -> dict[str, str]:
+    """Session settings for a load over ``input_bytes`` of input on ``cores`` executor cores.
+
+    Shuffle partitions start at about one per ``TARGET_PARTITION_BYTES`` of input (at least two
+    waves of the cores), and adaptive execution merges the ones that turn out small. Scans split
+    files into 256 MiB pieces. Call it from a job's entry point and apply the result with
+    ``spark.conf.set``; library functions never change session settings themselves.
+    """
+    partitions = max(2 * cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    conf = dict(RECOMMENDED_CONF)
+    conf.update({
+        "spark.sql.shuffle.partitions": str(min(partitions, max_partitions)),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    })
+    return conf
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and staged data.
 

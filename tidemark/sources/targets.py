@@ -34,6 +34,29 @@ class Target:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def jdbc(cls, url: str, table: str, user: str | None = None, password: str | None = None,
+             partition_column: str | None = None, lower_bound: int | None = None,
+             upper_bound: int | None = None, num_partitions: int | None = None,
+             batch_size: int = 10_000, **options: str) -> "Target":
+        """A JDBC table. With ``partition_column`` and its bounds, reads use ``num_partitions``
+        connections in parallel, each reading one range (a history's fingerprint column is then
+        not pulled through a single connection); ``num_partitions`` also caps the connections
+        a write opens, and ``batch_size`` rows go into each insert batch."""
+        opts = {"url": url, "batchsize": str(batch_size), **options}
+        if user is not None:
+            opts["user"] = user
+        if password is not None:
+            opts["password"] = password
+        if partition_column is not None:
+            if lower_bound is None or upper_bound is None or num_partitions is None:
+                raise ValueError("a partitioned JDBC read needs lower_bound, upper_bound and num_partitions")
+            opts.update({"partitionColumn": partition_column, "lowerBound": str(lower_bound),
+                         "upperBound": str(upper_bound)})
+        if num_partitions is not None:
+            opts["numPartitions"] = str(num_partitions)
+        return cls(table, "jdbc", opts)
+
     def child(self, name: str) -> "Target":
         """A sibling target in the same store, named ``name`` (a sub-folder for files)."""
         if self.format in ("jdbc", "table"):
