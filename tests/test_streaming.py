@@ -28,3 +28,30 @@ def test_restart_neither_loses_nor_repeats(spark, scratch, data_root):
                                               "Pro Services", "US CSP"))
     assert got.count() == routed.count()
     assert got.select("time_entry_id", "loaded_at").exceptAll(routed.select("time_entry_id", "loaded_at")).count() == 0
+
+
+def test_streaming_load_appends_each_row_once_across_replays(spark, scratch, data_root):
+    import shutil
+
+    from tidemark.plans.declarations import PROJECT_TIME_SHA
+    from tidemark.streaming import project_time as streaming_project_time
+    from tidemark.sources.targets import Target
+
+    source = str(data_root / "sf0.001")
+    raw = spark.read.parquet(f"{source}/project_time.parquet")
+    spark.read.parquet(f"{source}/project_time_history.parquet").write.parquet(f"{scratch}/target")
+    target = Target(f"{scratch}/target")
+    before = spark.read.parquet(target.location).count()
+    raw.write.parquet(f"{scratch}/in")
+    q = streaming_project_time.start(spark, f"{scratch}/in", raw.schema, target, f"{scratch}/ck", f"{scratch}/deltas",
+                                     "2024-01-01T00:00:00+00:00")
+    q.awaitTermination()
+    appended = streaming_project_time.appended(spark, f"{scratch}/deltas").count()
+    assert spark.read.parquet(target.location).count() == before + appended
+    # Replay the last batch as after a failure before its commit: the checkpoint forgets it.
+    shutil.rmtree(f"{scratch}/ck/commits")
+    q = streaming_project_time.start(spark, f"{scratch}/in", raw.schema, target, f"{scratch}/ck", f"{scratch}/deltas",
+                                     "2024-01-01T00:00:00+00:00")
+    q.awaitTermination()
+    assert spark.read.parquet(target.location).count() == before + appended
+    assert streaming_project_time.appended(spark, f"{scratch}/deltas").count() == appended

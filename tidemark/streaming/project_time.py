@@ -2,9 +2,10 @@
 
 Each micro-batch is fingerprinted and anti-joined against the fingerprints the target holds at
 that moment (so it sees earlier batches' appends), staged under a folder named by its batch id,
-and appended. The stream's checkpoint records which source files each batch read; a batch that
-is replayed after a failure re-stages into the same folder and finds its own rows already in
-the target, so nothing is appended twice.
+and appended. The stream's checkpoint records which source files each batch read. A batch that
+is replayed after a failure reuses its committed staged delta and appends only the staged rows
+whose fingerprint the target still lacks, so nothing is appended twice and the staged folders
+remain the record of what each batch loaded.
 """
 
 from __future__ import annotations
@@ -13,12 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.changes import new_rows
+from tidemark.operators.changes import anti_join, new_rows
 from tidemark.plans.declarations import PROJECT_TIME_SHA
 from tidemark.plans.project_time import mapped
+from tidemark.sources.files import filesystem_for
 from tidemark.sources.targets import Target, append_table, read_target, stage
 
 
+def committed(folder: str) -> bool:
+    """True when a Spark write into ``folder`` completed (its ``_SUCCESS`` marker exists)."""
+    from pyarrow import fs as pafs
+
+    filesystem, path = filesystem_for(f"{folder.rstrip('/')}/_SUCCESS")
+    return filesystem.get_file_info(path).type != pafs.FileType.NotFound
+
+
 def start(spark: SparkSession, source_folder: str, schema: T.StructType, target: Target, checkpoint: str,
           deltas: str, at=None, available_now: bool = True, processing_time: str | None = None,
           max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
@@ -36,10 +46,14 @@ def start(spark: SparkSession, source_folder: str, schema: T.StructType, target:
     stream = reader.parquet(source_folder)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = read_target(spark, target, [PROJECT_TIME_SHA])
-        delta = stage(new_rows(mapped(batch), stored, PROJECT_TIME_SHA, at), "stream",
-                      folder=f"{deltas}/batch_id={batch_id}")
-        append_table(delta, target)
+        folder = f"{deltas}/batch_id={batch_id}"
+        if committed(folder):
+            delta = spark.read.parquet(folder)
+        else:
+            stored = read_target(spark, target, [PROJECT_TIME_SHA])
+            delta = stage(new_rows(mapped(batch), stored, PROJECT_TIME_SHA, at), "stream", folder=folder)
+        pending = anti_join(delta, read_target(spark, target, [PROJECT_TIME_SHA]), [PROJECT_TIME_SHA])
+        append_table(pending, target)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
