@@ -3,11 +3,9 @@ import hashlib
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from tidemark.sources.marks import read_incremental as read_since
 from tidemark.sources.files import land_files
-from tidemark.sources.marks import MarkStore
+from tidemark.sources.marks import MarkStore, read_incremental
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -16,13 +14,13 @@ def test_marks_read_only_new_rows(spark, scratch):
     rows = [(i, T0 + dt.timedelta(hours=i)) for i in range(3)]
     store = MarkStore(spark, f"{scratch}/marks")
     df = spark.createDataFrame(rows, "id bigint, at timestamp")
-    got, nxt = read_since(df, "at", store.get("t"))
+    got, nxt = read_incremental(df, "at", store.get("t"))
     assert got.count() == 3
     store.put("t", nxt)
-    got, nxt2 = read_since(df, "at", store.get("t"))
+    got, nxt2 = read_incremental(df, "at", store.get("t"))
     assert got.count() == 0 and nxt2 == nxt
     more = spark.createDataFrame(rows + [(i, T0 + dt.timedelta(hours=i)) for i in (3, 4)], "id bigint, at timestamp")
-    got, nxt3 = read_since(more, "at", store.get("t"))
+    got, nxt3 = read_incremental(more, "at", store.get("t"))
     assert sorted(r[0] for r in got.collect()) == [3, 4]
     assert nxt3 == T0 + dt.timedelta(hours=4)
 
@@ -31,7 +29,7 @@ def test_mark_stays_when_write_fails(spark, scratch):
     store = MarkStore(spark, f"{scratch}/marks")
     store.put("t", T0)
     df = spark.createDataFrame([(1, T0 + dt.timedelta(days=1))], "id bigint, at timestamp")
-    rows, nxt = read_since(df, "at", store.get("t"))
+    rows, nxt = read_incremental(df, "at", store.get("t"))
     with pytest.raises(Exception):
         rows.write.parquet(f"{scratch}/no\0good")
         store.put("t", nxt)

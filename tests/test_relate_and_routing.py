@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.relate import attach_children, childless_parents, unmatched_children

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import types as T
 
 from tidemark.operators.schema import apply_mapping, resolve_choice, schema_report
 

@@ -1,5 +1,3 @@
-import os
-
 from pyspark.sql import functions as F
 
 from tidemark.streaming import timesheets as streaming_timesheets
@@ -33,7 +31,6 @@ def test_restart_neither_loses_nor_repeats(spark, scratch, data_root):
 def test_streaming_load_appends_each_row_once_across_replays(spark, scratch, data_root):
     import shutil
 
-    from tidemark.plans.declarations import PROJECT_TIME_SHA
     from tidemark.streaming import project_time as streaming_project_time
     from tidemark.sources.targets import Target
 
