@@ -57,3 +57,22 @@ def test_sized_conf():
     assert big["spark.sql.shuffle.partitions"] == "100000"  # capped
     mid = sized_conf(1024 ** 4, cores=800)
     assert mid["spark.sql.shuffle.partitions"] == "4096"
+
+
+def test_read_helpers_and_source_gate(spark, data_root, scratch):
+    import pytest
+
+    from tidemark.plans.quality import check_sources
+    from tidemark.sources.tables import read_jdbc, read_table
+
+    src = str(data_root / "sf0.001")
+    check_sources(spark, src)
+    assert read_table(spark, f"{src}/nation.parquet", "parquet").count() == 25
+    target = derby("READ_T")
+    replace_table(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], SCHEMA), target)
+    df = read_jdbc(spark, target.options["url"], "READ_T", driver=target.options["driver"],
+                   partitionColumn="n", lowerBound="1", upperBound="3", numPartitions="2")
+    assert df.rdd.getNumPartitions() == 2 and df.count() == 3
+    spark.createDataFrame([(1,)], "hours bigint").write.parquet(f"{scratch}/bad/project_time.parquet")
+    with pytest.raises(ValueError):
+        check_sources(spark, f"{scratch}/bad")

@@ -7,7 +7,6 @@ from tidemark.functions.text import (
     is_iso_date,
     is_plain_decimal,
     normalize_label,
-    as_text,
 )
 
 __all__ = [
@@ -21,5 +20,4 @@ __all__ = [
     "is_iso_date",
     "is_plain_decimal",
     "normalize_label",
-    "as_text",
 ]

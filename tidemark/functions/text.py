@@ -31,7 +31,7 @@ def hours_problem(c: str | Column) -> Column:
     stripped = F.regexp_replace(v, r"^\s+|\s+\z", "")
     return (
         F.when(v.isNull(), F.lit("null"))
-        .when(v.rlike(PLAIN_DECIMAL), F.lit(None).cast("string"))
+        .when(is_plain_decimal(v), F.lit(None).cast("string"))
         .when(v.rlike(r"^\s*\z"), F.lit("blank"))
         .when(stripped.rlike(PLAIN_DECIMAL), F.lit("padded"))
         .when(v.rlike(r"^-[0-9]+(\.[0-9]+)?\z"), F.lit("negative"))
@@ -49,8 +49,3 @@ def is_iso_date(c: str | Column) -> Column:
 def normalize_label(c: str | Column) -> Column:
     """Surrounding white space removed and upper-cased; NULL stays NULL."""
     return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
-
-
-def as_text(c: str | Column) -> Column:
-    """A value as the fingerprint renders it: integers in decimal, dates as yyyy-MM-dd."""
-    return _col(c).cast("string")
