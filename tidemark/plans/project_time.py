@@ -66,9 +66,7 @@ def initial_load(spark: SparkSession, source: DataFrame, target: Target, at=None
 def _with_day(source: DataFrame) -> DataFrame:
     """Mapped rows with their UTC extraction day and fingerprint (independent of session zone)."""
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("extracted_at")) / F.lit(86_400_000_000)).cast("int"))
-    rows = source.select(day.alias("_day"), *[F.col(c) for c in COLUMNS if c in source.columns],
-                         *[F.col(c) for c in source.columns if c not in COLUMNS])
-    rows = apply_mapping(rows, [("_day", "date", "_day", "date")] + mapping(PROJECT_TIME_COLUMNS))
+    rows = apply_mapping(source.withColumn("_day", day), [("_day", "date", "_day", "date")] + mapping(PROJECT_TIME_COLUMNS))
     return rows.withColumn(PROJECT_TIME_SHA, fingerprint(rows, COLUMNS))
 
 
