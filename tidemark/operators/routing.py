@@ -78,7 +78,7 @@ def stage_routes(df: DataFrame, key: str, routes: Routes, columns: Sequence[str]
     folders, so a value containing ``/`` does not add a level.
     """
     labelled = df.select(route_label(key, routes).alias(label), *columns)
-    obs = Observation("routing")
+    obs = Observation()
     metrics = [F.count(F.lit(1)).alias("n_input"), F.count_if(F.col(label).isNull()).alias("n_dropped")]
     targets = [t for _, t in routes]
     metrics += [F.count_if(F.col(label) == F.lit(t)).alias(f"n_{i}") for i, t in enumerate(targets)]

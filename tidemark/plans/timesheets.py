@@ -179,13 +179,16 @@ def refresh_vertical_timesheets(spark: SparkSession, source_dir: str, out_dir: s
     labelled with its table."""
     out_dir = out_dir or work_folder(spark, "timesheets")
     targets = _targets(out_dir)
-    refresh(spark, RawTables(spark, source_dir)("timesheet_entries"), targets, f"{out_dir}/_staged")
-    frames = [spark.read.parquet(t.location).select(F.lit(name).alias(LABEL), *TIMESHEET_REPORT_COLUMNS)
-              for name, t in targets.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    staged, _ = refresh(spark, RawTables(spark, source_dir)("timesheet_entries"), targets, f"{out_dir}/_staged")
+    return read_tables(spark, targets, staged.drop(LABEL).schema)
+
+
+def read_tables(spark: SparkSession, targets: Mapping[str, Target], schema: T.StructType) -> DataFrame:
+    """The contents of several file targets in one scan, each row labelled with its target
+    (the name of the folder its file lies in)."""
+    df = spark.read.schema(schema).parquet(*[t.location for t in targets.values()])
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+    return df.select(name.alias(LABEL), *schema.names)
 
 
 def timesheet_refresh_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
