@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tidemark.operators.history import latest_version
 from tidemark.operators.routing import (
     near_misses,
+    route_label,
     refresh_routes,
     route_rows,
     stage_routes,
@@ -212,3 +213,37 @@ def timesheet_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("time_entry_id", "n_hours_values",
                     F.col("_first.hours").alias("first_hours"), F.col("_first.loaded_at").alias("first_loaded_at"),
                     F.col("_last.hours").alias("latest_hours"), F.col("_last.loaded_at").alias("latest_loaded_at")))
+
+
+def inactive_member_timesheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time booked by members the staff list marks inactive (``inactive`` is ``true`` in any
+    case): per member id, the entries, the first and last entry date and the staff identifier.
+
+    Timesheet rows are aggregated per member first (partial aggregation, so a member with a
+    large share of the entries is reduced inside each task), then joined to the distinct
+    inactive staff records.
+    """
+    tables = RawTables(spark, source_dir)
+    per_member = tables("timesheet_entries").groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    inactive = (tables("member_list").where(F.lower(F.col("inactive")) == F.lit("true"))
+                .groupBy(F.col("member_recid").alias("member_id"))
+                .agg(F.min("member_identifier").alias("member_identifier")))
+    return per_member.join(inactive, "member_id").select(
+        "member_id", "member_identifier", "n_rows", "first_date", "last_date")
+
+
+# Entries loaded more than this many days after the day they record count as late.
+LATE_AFTER_DAYS = 14
+
+
+def late_timesheet_entries(spark: SparkSession, source_dir: str, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Entries loaded more than ``after_days`` days after their date, with the vertical table
+    they belong to (NULL when unrouted): late entries change tables that were already refreshed.
+    Days are counted between the entry date and the UTC day of the load."""
+    raw = RawTables(spark, source_dir)("timesheet_entries")
+    load_day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    late = F.datediff(load_day, F.col("date"))
+    return (raw.select("time_entry_id", "date", "loaded_at", late.alias("days_late"),
+                       route_label("vertical", VERTICAL_ROUTES).alias(LABEL))
+            .where(F.col("days_late") > F.lit(after_days)))
