@@ -106,3 +106,25 @@ def test_initial_load_refuses_an_existing_target(spark, scratch):
     project_time.initial_load(spark, raw, target, AT, target_absent=True)
     with pytest.raises(ValueError):
         project_time.initial_load(spark, raw, target, AT, target_absent=True)
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+CELL = st.one_of(st.none(), st.sampled_from(["", "a", "b", "a||b", "Ä", " a"]))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(CELL, CELL, CELL), min_size=0, max_size=12),
+       st.lists(st.tuples(CELL, CELL, CELL), min_size=0, max_size=12))
+def test_second_run_appends_nothing(spark, first, second):
+    import hashlib
+    import tempfile
+
+    target = Target(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t")
+    sha = lambda r: hashlib.sha256("||".join(v for v in r if v is not None).encode()).hexdigest()
+    assert run(spark, target, first).count() == len(first)
+    stored = {sha(r) for r in first}
+    want = [r for r in second if sha(r) not in stored]
+    assert run(spark, target, second).count() == len(want)
+    assert run(spark, target, second).count() == 0

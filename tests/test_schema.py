@@ -29,3 +29,14 @@ def test_schema_report_statuses(spark):
     df = spark.createDataFrame([], "a string, b bigint, z date")
     report = {r[0]: r[3] for r in schema_report(df, [("a", "string"), ("b", "string"), ("c", "bigint")])}
     assert report == {"a": "ok", "b": "type_mismatch", "c": "missing", "z": "extra"}
+
+
+def test_mapping_picks_the_declared_branch_of_a_mixed_column(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([('1',), ('"1"',), ('null',), ('true',)], "j string")
+    df = df.select(F.parse_json("j").alias("v"))
+    as_int = apply_mapping(df, [("v", "int", "v", "bigint")]).collect()
+    as_text = apply_mapping(df, [("v", "string", "v", "string")]).collect()
+    assert [r[0] for r in as_int] == [1, None, None, None]
+    assert [r[0] for r in as_text] == [None, "1", None, None]

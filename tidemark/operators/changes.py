@@ -4,6 +4,11 @@ A source row is new when its fingerprint is stored nowhere in the target. New ro
 with a load instant; older versions stay, deletes are not carried over, and a row that changes
 A -> B -> A is not appended the second time. Identical new rows in one batch are all appended;
 once their fingerprint is stored, later copies never are.
+
+Each target must have a single writer: two loads running at once can both append the same new
+rows. Appends are not atomic across the whole job on every store (JDBC commits per partition);
+rerunning the load after a failure fills the gap, except that identical new rows split by the
+failure are then appended only once.
 """
 
 from __future__ import annotations

@@ -49,23 +49,50 @@ def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]])
 
     Each entry is (source name, source type, target name, target type). A column already of the
     target type is copied unchanged; otherwise the value is converted with ``try_cast``, so a
-    value that cannot be read as the target type becomes NULL instead of failing the job. A
-    listed column missing from ``df`` is an error.
+    value that cannot be read as the target type becomes NULL instead of failing the job. For a
+    VARIANT column (a field holding several types), the source type picks the branch: only
+    values of that type are kept, the others become NULL. A listed column missing from ``df``
+    is an error.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [src for src, _, _, _ in mappings if src not in present]
     if missing:
         raise ValueError(f"declared columns missing from the source: {missing}")
     cols = []
-    for src, _src_type, dst, dst_type in mappings:
+    for src, src_type, dst, dst_type in mappings:
         want = spark_type(dst_type)
         c = F.col(src)
-        if present[src] != want:
+        if isinstance(present[src], T.VariantType):
+            c = variant_branch(c, src_type).try_cast(want)
+        elif present[src] != want:
             c = c.try_cast(want)
         cols.append(c.alias(dst))
     return df.select(*cols)
 
 
+# Variant type tags that belong to each declared type name.
+_VARIANT_TAGS = {
+    "bigint": ("BIGINT", "INT", "SMALLINT", "TINYINT"),
+    "int": ("BIGINT", "INT", "SMALLINT", "TINYINT"),
+    "string": ("STRING",),
+    "boolean": ("BOOLEAN",),
+    "date": ("DATE",),
+    "timestamp": ("TIMESTAMP",),
+}
+
+
+def variant_branch(v, declared: str):
+    """The value of a VARIANT when its type tag matches ``declared``, else NULL."""
+    kind = _spark_type(declared)
+    if kind == "double":
+        tag = F.schema_of_variant(v)
+        return F.when(tag.startswith("DECIMAL") | tag.isin("DOUBLE", "FLOAT", *_VARIANT_TAGS["bigint"]),
+                      F.try_variant_get(v, "$", "double"))
+    if kind not in _VARIANT_TAGS:
+        raise ValueError(f"unsupported type {declared!r} for a mixed-type column")
+    return F.when(F.schema_of_variant(v).isin(*_VARIANT_TAGS[kind]), F.try_variant_get(v, "$", kind))
+
+
 def resolve_choice(df: DataFrame, column: str, choices: Sequence[str], path: str = "$",
                    name: str | None = None) -> DataFrame:
     """Split a field of mixed JSON type into one ``<name>_<type>`` column per wanted type.

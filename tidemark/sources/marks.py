@@ -76,6 +76,9 @@ def read_incremental(source: DataFrame, column: str, after: dt.datetime | None)
     consecutive runs partition the table exactly. The bounds are literals, so the scan prunes
     files and row groups by their statistics. Store the next mark only after the write that
     consumes the rows has succeeded.
+
+    Use it only in front of incremental appends. A full refresh fed by it would keep just the
+    newest increment, and a join fed by it on one side would miss the other side's earlier rows.
     """
     if after is not None:
         source = source.where(F.col(column) > instant_lit(after))
