@@ -36,3 +36,43 @@ def test_spans_and_resume_equal_one_pass(spark, scratch, data_root):
     assert _rows(first.unionByName(second)) == _rows(one)
     stamps = {r[0] for r in one.selectExpr("date_format(insert_date, 'HH:mm:ss')").collect()}
     assert stamps == {"00:00:00"}
+
+
+def test_one_pass_equals_sequential_daily_loads(spark, scratch, data_root):
+    """Brute force: load the days one after the other in plain Python and compare."""
+    import hashlib
+
+    import pandas as pd
+
+    source = str(data_root / "odd")
+    raw = spark.read.parquet(f"{source}/project_time.parquet")
+    got = project_time.replay_by_day(spark, raw, _copy(spark, scratch, "seq", source),
+                                     MarkStore(spark, f"{scratch}/m"), days_per_append=None)
+    cols = project_time.COLUMNS
+    pdf = raw.select(F.unix_micros("extracted_at").alias("us"), *cols).toPandas()
+    stored = set(spark.read.parquet(f"{source}/project_time_history.parquet")
+                 .select("Project_time_Data_sha").toPandas()["Project_time_Data_sha"])
+
+    def sha(row):
+        parts = [str(int(v)) if isinstance(v, float) else str(v) for v in row if v is not None and not pd.isna(v)]
+        return hashlib.sha256("||".join(parts).encode("utf-8")).hexdigest()
+
+    pdf["day"] = pdf["us"] // 86_400_000_000
+    pdf["sha"] = [sha(r) for r in pdf[cols].astype(object).itertuples(index=False)]
+    want = []
+    for day in sorted(pdf["day"].unique()):
+        batch = pdf[pdf["day"] == day]
+        new = batch[~batch["sha"].isin(stored)]
+        want += [(s, int(day) + 1) for s in new["sha"]]
+        stored |= set(new["sha"])
+    have = sorted((r[0], r[1] // 86_400_000_000) for r in
+                  got.select("Project_time_Data_sha", F.unix_micros("insert_date")).collect())
+    assert have == sorted(want)
+
+
+def test_estimate_sampling_branch_is_close(spark, data_root):
+    source = str(data_root / "sf0.01")
+    exact = project_time.estimate_new_project_time_rows(spark, source).first()
+    sampled = project_time.estimate_new_project_time_rows(spark, source, sample_rows=1900).first()
+    assert sampled["source_rows"] == exact["source_rows"]
+    assert abs(sampled["est_new_rows"] - exact["est_new_rows"]) <= 0.1 * exact["est_new_rows"]
