@@ -13,10 +13,13 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    logs = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (SparkSession.builder.master("local[*]")
+               .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={logs}/derby.log")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):

@@ -116,7 +116,9 @@ def append_table(df: DataFrame, target: Target) -> None:
     if target.format == "jdbc":
         df.write.format("jdbc").options(**target.options).option("dbtable", target.location).mode("append").save()
     elif target.format == "table":
-        df.write.mode("append").saveAsTable(target.location)
+        # insertInto keeps the table's layout (bucketing included) and matches by position, so
+        # the columns are first put in the table's own order.
+        df.select(*df.sparkSession.table(target.location).columns).write.insertInto(target.location)
     else:
         df.write.format(target.format).options(**target.options).mode("append").save(target.location)
 
@@ -132,13 +134,25 @@ def replace_table(df: DataFrame, target: Target) -> None:
          .option("truncate", "true").mode("overwrite").save())
     elif target.format == "table":
         if df.sparkSession.catalog.tableExists(target.location):
-            df.write.insertInto(target.location, overwrite=True)
+            df.select(*df.sparkSession.table(target.location).columns).write.insertInto(target.location, overwrite=True)
         else:
             df.write.saveAsTable(target.location)
     else:
         df.write.format(target.format).options(**target.options).mode("overwrite").save(target.location)
 
 
+def create_bucketed_table(df: DataFrame, name: str, bucket_col: str, buckets: int) -> Target:
+    """Create catalog table ``name`` from ``df``, bucketed and sorted by ``bucket_col``.
+
+    For a history target bucketed by its fingerprint column, every later load reads the stored
+    fingerprints already hash-partitioned: the anti join shuffles only the (new) source rows,
+    never the history, whose size grows with every load. Pick ``buckets`` so that one bucket of
+    the history stays around a few hundred MiB; the load's shuffle then uses the same count.
+    """
+    df.write.bucketBy(buckets, bucket_col).sortBy(bucket_col).saveAsTable(name)
+    return Target(name, "table")
+
+
 def stage(df: DataFrame, purpose: str, partition_by: Sequence[str] = (), folder: str | None = None) -> DataFrame:
     """Write ``df`` once to shared storage and return the frame read back from the files.
 
