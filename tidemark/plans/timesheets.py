@@ -171,8 +171,14 @@ def refresh(spark: SparkSession, source: DataFrame, targets: Mapping[str, Target
     return staged, report
 
 
+def vertical_targets(root: Target) -> dict[str, Target]:
+    """The eight vertical tables in the store of ``root`` (folders under it for files, tables of
+    the same database or catalog otherwise)."""
+    return {name: root.child(name) for _, name in VERTICAL_ROUTES}
+
+
 def _targets(out_dir: str) -> dict[str, Target]:
-    return {name: Target(f"{out_dir}/{name}") for _, name in VERTICAL_ROUTES}
+    return vertical_targets(Target(out_dir))
 
 
 def refresh_vertical_timesheets(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
