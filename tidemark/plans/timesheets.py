@@ -127,9 +127,13 @@ def vertical_rows(source: DataFrame, vertical: str) -> DataFrame:
     """One vertical's entries (exact match), 13 reporting columns, ordered by member name
     ascending with NULLs first (by code point). The other columns break ties, so one very busy
     member still spreads over several range partitions of the sort."""
-    keys = ["member_name"] + [c for c in TIMESHEET_REPORT_COLUMNS if c != "member_name"]
     return (source.where(F.col("vertical") == F.lit(vertical)).select(*TIMESHEET_REPORT_COLUMNS)
-            .orderBy(*[F.col(c).asc_nulls_first() for c in keys]))
+            .orderBy(*_sort_keys()))
+
+
+def _sort_keys():
+    keys = ["member_name"] + [c for c in TIMESHEET_REPORT_COLUMNS if c != "member_name"]
+    return [F.col(c).asc_nulls_first() for c in keys]
 
 
 def vertical_timesheet_extract(spark: SparkSession, source_dir: str, vertical: str = "Bank",
@@ -141,7 +145,7 @@ def vertical_timesheet_extract(spark: SparkSession, source_dir: str, vertical: s
     raw = RawTables(spark, source_dir)("timesheet_entries")
     target = Target(f"{out_dir}/{name}")
     replace_table(vertical_rows(raw, vertical), target)
-    return spark.read.parquet(target.location).orderBy(F.col("member_name").asc_nulls_first())
+    return spark.read.parquet(target.location).orderBy(*_sort_keys())
 
 
 def stage_routed(source: DataFrame, folder: str | None = None):
