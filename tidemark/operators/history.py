@@ -56,16 +56,19 @@ def version_intervals(df: DataFrame, entity: str, version: str, time_col: str) -
     A version is a distinct (entity, version) pair; ``valid_from`` is its least ``time_col``;
     ``valid_to`` is the next greater ``valid_from`` among the entity's versions (NULL for the
     latest), so versions starting together end together; ``n_rows`` counts stored copies.
-    Rows are first reduced to one per version; the window then orders only versions, one entity
-    per group, streaming through a spillable buffer.
+
+    Rows are first reduced to one per version (partial aggregation before the shuffle). The
+    window then sees only versions, one entity per group: ordered by start descending, the
+    least start among the strictly later versions is a running minimum over a frame that only
+    grows, which Spark evaluates in one pass through a spillable buffer.
     """
     versions = df.groupBy(entity, version).agg(
         F.min(time_col).alias("valid_from"), F.count(F.lit(1)).alias("n_rows"))
-    starts = versions.select(entity, "valid_from").distinct()
-    w = Window.partitionBy(entity).orderBy("valid_from")
-    nexts = starts.withColumn("valid_to", F.lead("valid_from").over(w))
-    return (versions.join(nexts, [entity, "valid_from"], "inner")
-            .select(entity, version, "valid_from", "valid_to", F.col("n_rows").cast("bigint")))
+    start = F.unix_micros("valid_from")
+    later = (Window.partitionBy(entity).orderBy(start.desc())
+             .rangeBetween(Window.unboundedPreceding, -1))
+    return versions.select(entity, version, "valid_from", F.min("valid_from").over(later).alias("valid_to"),
+                           F.col("n_rows").cast("bigint"))
 
 
 def change_steps(df: DataFrame, entity: str, time_col: str, tie_break: str, value: str) -> DataFrame:
