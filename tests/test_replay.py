@@ -76,3 +76,11 @@ def test_estimate_sampling_branch_is_close(spark, data_root):
     sampled = project_time.estimate_new_project_time_rows(spark, source, sample_rows=1900).first()
     assert sampled["source_rows"] == exact["source_rows"]
     assert abs(sampled["est_new_rows"] - exact["est_new_rows"]) <= 0.1 * exact["est_new_rows"]
+
+
+def test_incremental_load_after_initial_load_appends_nothing(spark, scratch, data_root):
+    raw = spark.read.parquet(str(data_root / "odd" / "project_time.parquet"))
+    target = Target(f"{scratch}/fresh")
+    first = project_time.initial_load(spark, raw, target, project_time.DEFAULT_AT, target_absent=True)
+    assert first.count() == raw.count()
+    assert project_time.load(spark, raw, target, project_time.DEFAULT_AT).count() == 0
