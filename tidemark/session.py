@@ -47,7 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     machine-local folder: it uses the folder in ``spark.checkpoint.dir`` (or the one set with
     ``SparkContext.setCheckpointDir``) and fails if there is none.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -58,6 +61,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Task slots of the session's cluster, or the shuffle partition count where unknown."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run's staged data."""
     return f"{checkpoint_dir(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"

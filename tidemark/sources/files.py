@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tidemark.session import default_parallelism
 from tidemark.sources.targets import stage
 
 CHUNK_BYTES = 8 * 1024 * 1024
@@ -103,7 +104,7 @@ def land_files(manifest: DataFrame, num_partitions: int | None = None) -> DataFr
     repeats the copies.
     """
     spark = manifest.sparkSession
-    n = num_partitions or max(1, spark.sparkContext.defaultParallelism * 2)
+    n = num_partitions or max(1, default_parallelism(spark) * 2)
     out_schema = T.StructType(list(manifest.schema.fields) + RECEIPT_FIELDS)
     from pyspark.sql.pandas.types import to_arrow_schema
 
