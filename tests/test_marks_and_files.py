@@ -80,3 +80,27 @@ def test_process_new_files_runs_each_file_once(spark, scratch):
     spark.createDataFrame([(3,)], schema).write.mode("append").parquet(f"{scratch}/in/a")
     process_new_files(spark, f"{scratch}/in/a", spark.read.parquet(f"{scratch}/in/a").schema, f"{scratch}/ck", handle)
     assert sorted(seen) == [1, 2, 3]
+
+
+def test_land_new_exports_advances_mark_only_after_success(spark, scratch):
+    from tidemark.plans.exports import land_new_exports
+
+    src = f"{scratch}/exports"
+    os.makedirs(src)
+    rows = []
+    for i, name in enumerate(["a b.csv", "_c.csv"]):
+        with open(f"{src}/{i}", "wb") as fh:
+            fh.write(b"x,y\r\n" * (i + 1))
+        rows.append((i, name, T0 + dt.timedelta(days=i), f"{src}/{i}"))
+    schema = "export_id bigint, export_name string, modified_at timestamp, source_uri string"
+    marks = MarkStore(spark, f"{scratch}/marks")
+    first = land_new_exports(spark.createDataFrame(rows, schema), f"{scratch}/landing", marks=marks)
+    assert first.count() == 2 and first.where("error IS NOT NULL").count() == 0
+    assert marks.get("report_exports") == T0 + dt.timedelta(days=1)
+    again = land_new_exports(spark.createDataFrame(rows, schema), f"{scratch}/landing", marks=marks)
+    assert again.count() == 0
+    # A new export whose source file is missing: reported, and the mark stays where it was.
+    broken = rows + [(9, "gone.csv", T0 + dt.timedelta(days=5), f"{src}/missing")]
+    out = land_new_exports(spark.createDataFrame(broken, schema), f"{scratch}/landing", marks=marks)
+    assert [r["export_id"] for r in out.where("error IS NOT NULL").collect()] == [9]
+    assert marks.get("report_exports") == T0 + dt.timedelta(days=1)
