@@ -67,3 +67,11 @@ def test_flatten_as_sql_equals_dataframe_form(spark, data_root):
     b = ace.flatten_sql(spark, t("configurations"), t("configuration_questions"))
     assert a.columns == b.columns
     assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+
+
+def test_rebalanced_staging_holds_the_same_rows(spark, scratch):
+    df = spark.createDataFrame([(i, ["Bank", "US CSP", "x", None][i % 4]) for i in range(40)], "id bigint, vertical string")
+    plain, counts, dropped = stage_routes(df, "vertical", ROUTES, ["id"], folder=f"{scratch}/a")
+    balanced, counts2, dropped2 = stage_routes(df, "vertical", ROUTES, ["id"], folder=f"{scratch}/b", rebalance=True)
+    assert counts == counts2 and dropped == dropped2 == 20
+    assert sorted(plain.collect()) == sorted(balanced.collect())

@@ -68,7 +68,7 @@ def near_misses(df: DataFrame, key: str, routes: Routes) -> DataFrame:
 
 
 def stage_routes(df: DataFrame, key: str, routes: Routes, columns: Sequence[str], folder: str | None = None,
-                 label: str = "target_table") -> tuple[DataFrame, dict[str, int], int]:
+                 label: str = "target_table", rebalance: bool = False) -> tuple[DataFrame, dict[str, int], int]:
     """Route once and write the routed rows to shared storage, split into one folder per target.
 
     The source is read a single time for all targets. Row counts per target and the number of
@@ -76,6 +76,12 @@ def stage_routes(df: DataFrame, key: str, routes: Routes, columns: Sequence[str]
     staged frame (read back with the declared schema, so a target with no rows still reads as
     empty), the per-target counts and the dropped count. Target names, not key values, name the
     folders, so a value containing ``/`` does not add a level.
+
+    By default the staging write does not shuffle: each scan task writes one file per target it
+    saw, so a large input yields up to (tasks x targets) files. ``rebalance`` adds one shuffle
+    (Spark's ``REBALANCE`` hint on the target column) so that adaptive execution writes files of
+    the advisory size, splitting a large target over several tasks; worth it when the staged
+    data is read many times, not for a single refresh.
     """
     labelled = df.select(route_label(key, routes).alias(label), *columns)
     obs = Observation()
@@ -83,6 +89,8 @@ def stage_routes(df: DataFrame, key: str, routes: Routes, columns: Sequence[str]
     targets = [t for _, t in routes]
     metrics += [F.count_if(F.col(label) == F.lit(t)).alias(f"n_{i}") for i, t in enumerate(targets)]
     observed = labelled.observe(obs, *metrics).where(F.col(label).isNotNull())
+    if rebalance:
+        observed = observed.hint("rebalance", label)
     staged = stage(observed, "routes", partition_by=[label], folder=folder)
     got = obs.get
     counts = {t: int(got[f"n_{i}"]) for i, t in enumerate(targets)}
