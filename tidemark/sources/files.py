@@ -30,8 +30,13 @@ RECEIPT_FIELDS = [
 ]
 
 
+# Hadoop's names for S3 -> the scheme pyarrow understands.
+_SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
+
+
 def filesystem_for(uri: str):
-    """(pyarrow filesystem, path) for a plain path, a ``file:`` URI or an object-store URI."""
+    """(pyarrow filesystem, path) for a plain path, a ``file:`` URI or an object-store URI
+    (``s3://``, and Hadoop's ``s3a://``/``s3n://``, ``gs://``, ``hdfs://``, ...)."""
     from urllib.parse import unquote, urlparse
 
     from pyarrow import fs as pafs
@@ -39,6 +44,9 @@ def filesystem_for(uri: str):
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):
         return pafs.LocalFileSystem(), unquote(parsed.path) if parsed.scheme else uri
+    scheme = _SCHEME_ALIASES.get(parsed.scheme)
+    if scheme is not None:
+        uri = scheme + uri[len(parsed.scheme):]
     return pafs.FileSystem.from_uri(uri)
 
 
