@@ -45,6 +45,7 @@ def test_land_files_byte_for_byte(spark, scratch):
         "with space.csv": b"a,b\r\n1,2\r\n",
         "_leading.csv": b"\xef\xbb\xbfx\r\n",
         "bad utf8.csv": b"\xff\xfe\x00bad\r\n",
+        "100%20 done#1.csv": b"z\r\n",
     }
     for name, data in contents.items():
         with open(f"{src}/{name}", "wb") as fh:
@@ -53,8 +54,11 @@ def test_land_files_byte_for_byte(spark, scratch):
     os.makedirs(dest)
     with open(f"{dest}/empty.csv", "wb") as fh:
         fh.write(b"old contents")
+    # Half the rows name their files as file: URIs, the way Spark prints local paths.
+    uri = lambda path, i: f"file:{path}" if i % 2 else path
     manifest = spark.createDataFrame(
-        [(f"{src}/{n}", f"{dest}/{n}") for n in contents] + [(f"{src}/missing.csv", f"{dest}/missing.csv")],
+        [(uri(f"{src}/{n}", i), f"{dest}/{n}") for i, n in enumerate(contents)]
+        + [(f"{src}/missing.csv", f"file:{dest}/missing.csv")],
         "source_uri string, dest_uri string")
     receipts = {r["dest_uri"]: r for r in land_files(manifest, num_partitions=3).collect()}
     for name, data in contents.items():
@@ -63,7 +67,7 @@ def test_land_files_byte_for_byte(spark, scratch):
         assert r["sha256"] == hashlib.sha256(data).hexdigest()
         with open(f"{dest}/{name}", "rb") as fh:
             assert fh.read() == data
-    missing = receipts[f"{dest}/missing.csv"]
+    missing = receipts[f"file:{dest}/missing.csv"]
     assert missing["error"] and missing["n_bytes"] is None and missing["sha256"] is None
     assert not [n for n in os.listdir(dest) if n.startswith(".landing-")]
 

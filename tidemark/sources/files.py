@@ -37,17 +37,18 @@ _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 def filesystem_for(uri: str):
     """(pyarrow filesystem, path) for a plain path, a ``file:`` URI or an object-store URI
     (``s3://``, and Hadoop's ``s3a://``/``s3n://``, ``gs://``, ``hdfs://``, ...)."""
-    from urllib.parse import unquote, urlparse
-
     from pyarrow import fs as pafs
 
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), unquote(parsed.path) if parsed.scheme else uri
-    scheme = _SCHEME_ALIASES.get(parsed.scheme)
-    if scheme is not None:
-        uri = scheme + uri[len(parsed.scheme):]
-    return pafs.FileSystem.from_uri(uri)
+    # Paths are taken verbatim (Spark does not percent-encode them), so names holding "%20",
+    # "#" or "?" keep them; only the scheme is looked at.
+    if uri.startswith("file://"):
+        return pafs.LocalFileSystem(), uri[len("file://"):]
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), uri[len("file:"):]
+    scheme, sep, rest = uri.partition("://")
+    if not sep:
+        return pafs.LocalFileSystem(), uri
+    return pafs.FileSystem.from_uri(f"{_SCHEME_ALIASES.get(scheme, scheme)}://{rest}")
 
 
 def copy_file(source_uri: str, dest_uri: str) -> tuple[int, str]:
