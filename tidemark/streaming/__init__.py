@@ -1,0 +1 @@
+"""Loads and routing over raw tables read as streams."""
