@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 from tidemark.streaming import timesheets as streaming_timesheets
@@ -52,3 +54,37 @@ def test_streaming_load_appends_each_row_once_across_replays(spark, scratch, dat
     q.awaitTermination()
     assert spark.read.parquet(target.location).count() == before + appended
     assert streaming_project_time.appended(spark, f"{scratch}/deltas").count() == appended
+
+
+def test_streaming_batches_equal_sequential_loads(spark, scratch, data_root):
+    from tidemark.plans import project_time
+    from tidemark.sources.targets import Target
+    from tidemark.streaming import project_time as streaming_project_time
+
+    source = str(data_root / "odd")
+    raw = spark.read.parquet(f"{source}/project_time.parquet")
+    history = spark.read.parquet(f"{source}/project_time_history.parquet")
+    cuts = ["2023-01-01", "2024-01-01"]
+    parts = [raw.where(F.col("extracted_at") < cuts[0]),
+             raw.where((F.col("extracted_at") >= cuts[0]) & (F.col("extracted_at") < cuts[1])),
+             raw.where(F.col("extracted_at") >= cuts[1])]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    files = sorted(str(p) for p in __import__("pathlib").Path(f"{scratch}/in").glob("*/part-*.parquet"))
+    for i, f in enumerate(files):
+        os.rename(f, f"{scratch}/in/batch-{i}.parquet")
+
+    history.write.parquet(f"{scratch}/streamed")
+    q = streaming_project_time.start(spark, f"{scratch}/in", raw.schema, Target(f"{scratch}/streamed"),
+                                     f"{scratch}/ck", f"{scratch}/deltas", "2024-01-01T00:00:00+00:00",
+                                     max_files_per_trigger=1, file_glob="batch-*.parquet")
+    q.awaitTermination()
+    got = streaming_project_time.appended(spark, f"{scratch}/deltas")
+
+    history.write.parquet(f"{scratch}/sequential")
+    want = None
+    for i in range(3):
+        step = project_time.load(spark, spark.read.parquet(f"{scratch}/in/batch-{i}.parquet"),
+                                 Target(f"{scratch}/sequential"), "2024-01-01T00:00:00+00:00")
+        want = step if want is None else want.unionByName(step)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
