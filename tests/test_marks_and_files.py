@@ -3,6 +3,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.sources.files import land_files
 from tidemark.sources.marks import MarkStore, read_incremental
@@ -108,3 +109,26 @@ def test_land_new_exports_advances_mark_only_after_success(spark, scratch):
     out = land_new_exports(spark.createDataFrame(broken, schema), f"{scratch}/landing", marks=marks)
     assert [r["export_id"] for r in out.where("error IS NOT NULL").collect()] == [9]
     assert marks.get("report_exports") == T0 + dt.timedelta(days=1)
+
+
+def test_route_new_entries_moves_the_mark_after_the_append(spark, scratch, data_root):
+    from tidemark.plans import timesheets
+
+    raw = spark.read.parquet(str(data_root / "sf0.001" / "timesheet_entries.parquet"))
+    marks = MarkStore(spark, f"{scratch}/marks")
+    cut = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    early = raw.where(F.col("loaded_at") < F.lit(cut))
+    first = timesheets.route_new_entries(spark, early, f"{scratch}/tables", marks).count()
+    assert marks.get("timesheet_entries") < cut
+    second = timesheets.route_new_entries(spark, raw, f"{scratch}/tables", marks).count()
+    assert timesheets.route_new_entries(spark, raw, f"{scratch}/tables", marks).count() == 0
+    routed = timesheets.route_rows(raw, "vertical", timesheets.VERTICAL_ROUTES, ["time_entry_id"]).count()
+    assert first + second == routed == spark.read.parquet(f"{scratch}/tables").count()
+    before = marks.get("timesheet_entries")
+    # An unwritable tables folder (a plain file stands in its place): the mark stays.
+    with open(f"{scratch}/blocked", "w") as fh:
+        fh.write("not a folder")
+    later = raw.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 3650 DAYS"))
+    with pytest.raises(Exception):
+        timesheets.route_new_entries(spark, later, f"{scratch}/blocked", marks)
+    assert marks.get("timesheet_entries") == before

@@ -257,3 +257,23 @@ def late_timesheet_entries(spark: SparkSession, source_dir: str, after_days: int
     return (raw.select("time_entry_id", "date", "loaded_at", late.alias("days_late"),
                        route_label("vertical", VERTICAL_ROUTES).alias(LABEL))
             .where(F.col("days_late") > F.lit(after_days)))
+
+
+def route_new_entries(spark: SparkSession, source: DataFrame, tables_root: str, marks,
+                      mark_name: str = "timesheet_entries") -> DataFrame:
+    """Append the entries loaded since the stored mark to their vertical tables, then advance
+    the mark; returns the rows appended.
+
+    The batch counterpart of the streaming routing: each ``target_table=<name>`` folder under
+    ``tables_root`` is one vertical table. The routed rows are staged first, so the append and
+    the returned frame are the same rows, and the mark moves only once the append has
+    succeeded: a failed run is repeated in full by the next one.
+    """
+    mark = marks.get(mark_name)
+    rows, nxt = read_incremental(source, "loaded_at", mark)
+    columns = ["time_entry_id", "loaded_at", *TIMESHEET_REPORT_COLUMNS]
+    staged = stage(route_rows(rows, "vertical", VERTICAL_ROUTES, columns, LABEL), "routed")
+    staged.write.mode("append").partitionBy(LABEL).parquet(tables_root)
+    if nxt is not None and nxt != mark:
+        marks.put(mark_name, nxt)
+    return staged
