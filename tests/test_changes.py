@@ -128,3 +128,30 @@ def test_second_run_appends_nothing(spark, first, second):
     want = [r for r in second if sha(r) not in stored]
     assert run(spark, target, second).count() == len(want)
     assert run(spark, target, second).count() == 0
+
+
+def _python_hours_problem(h):
+    import re
+
+    plain = re.compile(r"[0-9]+(\.[0-9]+)?")
+    if h is None:
+        return "null"
+    if plain.fullmatch(h):
+        return None
+    if h.strip(" \t\n\x0b\f\r") == "":
+        return "blank"
+    if plain.fullmatch(h.strip(" \t\n\x0b\f\r")):
+        return "padded"
+    if h.startswith("-") and plain.fullmatch(h[1:]):
+        return "negative"
+    return "not_a_number"
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789. -\t\nab,", max_size=7)), min_size=1, max_size=20))
+def test_hours_reasons_match_brute_force(spark, values):
+    from tidemark.functions.text import hours_problem
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i bigint, h string")
+    got = [r[0] for r in df.orderBy("i").select(hours_problem("h")).collect()]
+    assert got == [_python_hours_problem(v) for v in values]
