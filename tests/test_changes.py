@@ -155,3 +155,33 @@ def test_hours_reasons_match_brute_force(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i bigint, h string")
     got = [r[0] for r in df.orderBy("i").select(hours_problem("h")).collect()]
     assert got == [_python_hours_problem(v) for v in values]
+
+
+def _python_is_iso_date(v):
+    import datetime as pydt
+    import re
+
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+        return False
+    try:
+        pydt.date.fromisoformat(v)
+        return True
+    except ValueError:
+        return False
+
+
+DATEISH = st.one_of(
+    st.dates(min_value=__import__("datetime").date(1, 1, 1)).map(lambda d: d.isoformat()),
+    st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32)).map(
+        lambda t: f"{t[0]:04d}-{t[1]:02d}-{t[2]:02d}"),
+    st.text(alphabet="0123456789-/ T:", max_size=12))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(DATEISH, min_size=1, max_size=20))
+def test_iso_dates_match_brute_force(spark, values):
+    from tidemark.functions.text import is_iso_date
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i bigint, d string")
+    got = [r[0] for r in df.orderBy("i").select(is_iso_date("d")).collect()]
+    assert got == [_python_is_iso_date(v) for v in values]
