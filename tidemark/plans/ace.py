@@ -143,7 +143,12 @@ def repair_ace_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repair_history(spark: SparkSession, history: DataFrame, target: Target) -> DataFrame:
-    """Replace ``target`` with the deduplicated ACE history; returns the rows written."""
+    """Replace ``target`` with the deduplicated ACE history; returns the rows written.
+
+    The deduplicated rows are staged before the target is touched, so ``history`` may be a read
+    of ``target`` itself, and if the replace fails part way the staged rows (the returned frame)
+    can be written again with :func:`~tidemark.sources.targets.replace_table`.
+    """
     from tidemark.sources.targets import replace_table
 
     first = first_version(history.select(ACE_SHA, *COLUMNS, "insert_date"), [ACE_SHA], ["insert_date"])

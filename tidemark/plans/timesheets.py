@@ -162,15 +162,16 @@ def stage_routed_timesheets(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 def refresh(spark: SparkSession, source: DataFrame, targets: Mapping[str, Target],
-            stage_folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+            stage_folder: str | None = None, parallelism: int = 8) -> tuple[DataFrame, DataFrame]:
     """Run the refresh; return (staged rows, report).
 
     The report has one row per configured route (target, vertical, rows routed, error) and one
-    row with NULL target and vertical holding the number of dropped rows.
+    row with NULL target and vertical holding the number of dropped rows. ``parallelism`` caps
+    how many targets are replaced at the same time.
     """
     require_schema(source, TIMESHEET_COLUMNS, "timesheet_entries")
     staged, counts, dropped = stage_routed(source, stage_folder)
-    results = refresh_routes(spark, staged, VERTICAL_ROUTES, targets, ORDER_BY, LABEL, counts)
+    results = refresh_routes(spark, staged, VERTICAL_ROUTES, targets, ORDER_BY, LABEL, counts, parallelism)
     report = spark.createDataFrame(results + [(None, None, dropped, None)], REPORT_SCHEMA)
     return staged, report
 
