@@ -76,3 +76,22 @@ def test_read_helpers_and_source_gate(spark, data_root, scratch):
     spark.createDataFrame([(1,)], "hours bigint").write.parquet(f"{scratch}/bad/project_time.parquet")
     with pytest.raises(ValueError):
         check_sources(spark, f"{scratch}/bad")
+
+
+def test_missing_and_unreachable_targets(spark, scratch):
+    import pytest
+
+    from tidemark.sources.targets import TargetUnavailable, target_exists
+
+    schema = T.StructType([T.StructField("sha", T.StringType())])
+    missing = Target(f"{scratch}/never_written")
+    assert read_target(spark, missing, missing_schema=schema).count() == 0
+    assert target_exists(spark, missing) is False
+    with pytest.raises(TargetUnavailable):
+        read_target(spark, missing)
+    # A database that does not exist (made up for the test): never read as empty.
+    unreachable = Target("H", "jdbc", {"url": "jdbc:derby:memory:no_such_db", "driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    with pytest.raises(TargetUnavailable):
+        read_target(spark, unreachable, missing_schema=schema)
+    with pytest.raises(TargetUnavailable):
+        target_exists(spark, unreachable)
