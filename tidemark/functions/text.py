@@ -48,4 +48,4 @@ def is_iso_date(c: str | Column) -> Column:
 
 def normalize_label(c: str | Column) -> Column:
     """Surrounding white space removed and upper-cased; NULL stays NULL."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+\z", ""))

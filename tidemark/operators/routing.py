@@ -3,7 +3,8 @@
 Routes are configuration: an ordered list of (value, target name) pairs matched exactly
 (case-sensitive, untrimmed; NULL never matches). The label is a ``CASE`` expression built from
 the routes, so routing is a projection inside the scan's code-generated stage: no join, no
-broadcast and no shuffle.
+broadcast and no shuffle. That suits route lists of configuration size (a handful to a few
+dozen entries); a list of thousands would be better joined as a broadcast table.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import normalize_label
 from tidemark.sources.targets import Target, replace_table, stage
 
 Routes = Sequence[tuple[str, str]]
@@ -56,7 +58,7 @@ def near_misses(df: DataFrame, key: str, routes: Routes) -> DataFrame:
     values = [v for v, _ in routes]
     counts = df.where(F.col(key).isNotNull() & ~F.col(key).isin(values)).groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"))
-    folded = F.upper(F.regexp_replace(F.col(key), r"^\s+|\s+$", ""))
+    folded = normalize_label(key)
     route_value = None
     for value, _ in routes:
         test = folded == F.lit(value.upper())
