@@ -185,3 +185,18 @@ def test_iso_dates_match_brute_force(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i bigint, d string")
     got = [r[0] for r in df.orderBy("i").select(is_iso_date("d")).collect()]
     assert got == [_python_is_iso_date(v) for v in values]
+
+
+def test_release_removes_only_own_work_folders(spark, scratch):
+    import os
+
+    from tidemark.session import checkpoint_dir, release_work_folders
+
+    release_work_folders()
+    target = Target(f"{scratch}/t")
+    out = run(spark, target, [("a", "b", "1")])
+    assert out.count() == 1
+    assert release_work_folders() >= 1
+    assert os.path.isdir(f"{scratch}/t")
+    assert spark.read.parquet(target.location).count() == 1
+    assert checkpoint_dir(spark)

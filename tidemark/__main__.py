@@ -18,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tidemark.plans import ace, histories, members, project_time, quality, scorecard, timesheets
+from tidemark.session import release_work_folders
 from tidemark.sources.files import land_files
 from tidemark.sources.tables import RawTables
 from tidemark.sources.targets import Target, replace_table
@@ -108,6 +109,7 @@ def main(argv: list[str] | None = None) -> int:
         result = {"report": args.name, "rows": spark.read.format(args.format).load(args.out).count()
                   if args.format not in ("table", "jdbc") else None}
     print(json.dumps(result, default=str))
+    release_work_folders()
     return 1 if result.get("failed") else 0
 
 

@@ -69,6 +69,29 @@ def default_parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+# Work folders this process has handed out, so that it can remove them (and only them) later.
+_CREATED: list[str] = []
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run's staged data."""
-    return f"{checkpoint_dir(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_dir(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
+    _CREATED.append(folder)
+    return folder
+
+
+def release_work_folders() -> int:
+    """Remove the work folders this process created, once nothing reads them any more (frames
+    returned by the loads read their staged rows from there). Returns how many were removed.
+    Folders made by other processes, and any path passed in by a caller, are left alone."""
+    from pyarrow import fs as pafs
+
+    from tidemark.sources.files import filesystem_for
+
+    removed = 0
+    while _CREATED:
+        filesystem, path = filesystem_for(_CREATED.pop())
+        if filesystem.get_file_info(path).type == pafs.FileType.Directory:
+            filesystem.delete_dir(path)
+            removed += 1
+    return removed
