@@ -132,3 +132,18 @@ def test_route_new_entries_moves_the_mark_after_the_append(spark, scratch, data_
     with pytest.raises(Exception):
         timesheets.route_new_entries(spark, later, f"{scratch}/blocked", marks)
     assert marks.get("timesheet_entries") == before
+
+
+def test_export_names_cannot_leave_the_landing_folder(spark, scratch):
+    from tidemark.plans.exports import land_exports
+
+    with open(f"{scratch}/src.csv", "wb") as fh:
+        fh.write(b"a\r\n")
+    # Made-up hostile export names for the test.
+    names = ["fine name.csv", "../../escape.csv", "a/b.csv", "..", ""]
+    rows = [(i, n, T0, f"{scratch}/src.csv") for i, n in enumerate(names)]
+    exports = spark.createDataFrame(rows, "export_id bigint, export_name string, modified_at timestamp, source_uri string")
+    receipts = {r["export_id"]: r for r in land_exports(exports, f"{scratch}/landing").collect()}
+    assert receipts[0]["error"] is None and receipts[0]["n_bytes"] == 3
+    assert all(receipts[i]["error"] and receipts[i]["dest_uri"] is None for i in range(1, 5))
+    assert not os.path.exists(f"{scratch}/escape.csv") and sorted(os.listdir(f"{scratch}/landing")) == ["0"]

@@ -16,9 +16,15 @@ from tidemark.sources.marks import instant_lit, max_instant
 
 
 def manifest(exports: DataFrame, landing: str) -> DataFrame:
-    """(export_id, modified_at, source_uri, dest_uri) for exports that carry a ``source_uri``."""
-    dest = F.concat(F.lit(landing.rstrip("/") + "/"), F.col("export_id").cast("string"), F.lit("/"),
-                    F.col("export_name"))
+    """(export_id, modified_at, source_uri, dest_uri) for exports that carry a ``source_uri``.
+
+    A name that would leave its export's folder (holding a path separator, or empty, ``.`` or
+    ``..``) gets no destination, so that row is reported as failed instead of being copied.
+    """
+    name = F.col("export_name")
+    unsafe = (name.isNull() | name.contains("/") | name.contains("\\") | name.isin("", ".", ".."))
+    dest = F.when(~unsafe, F.concat(F.lit(landing.rstrip("/") + "/"), F.col("export_id").cast("string"),
+                                    F.lit("/"), name))
     return exports.select("export_id", "modified_at", "source_uri", dest.alias("dest_uri"))
 
 

@@ -87,8 +87,10 @@ def _copy_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Itera
         sizes, digests, errors = [], [], []
         for src, dst in zip(sources, dests):
             try:
-                if src is None or dst is None:
-                    raise ValueError("source_uri and dest_uri are required")
+                if src is None:
+                    raise ValueError("no source_uri")
+                if dst is None:
+                    raise ValueError("no dest_uri (missing or unsafe destination name)")
                 n, h = copy_file(src, dst)
                 sizes.append(n)
                 digests.append(h)
