@@ -95,3 +95,9 @@ def test_missing_and_unreachable_targets(spark, scratch):
         read_target(spark, unreachable, missing_schema=schema)
     with pytest.raises(TargetUnavailable):
         target_exists(spark, unreachable)
+
+
+def test_target_repr_hides_options():
+    # The password is made up for the test.
+    t = Target.jdbc("jdbc:derby:memory:x", "H", user="u", password="not-a-real-secret")
+    assert "not-a-real-secret" not in repr(t) and "not-a-real-secret" not in str(t)

@@ -32,7 +32,8 @@ class Target:
 
     location: str
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    # Left out of the repr: options can carry credentials, and targets end up in logs.
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def jdbc(cls, url: str, table: str, user: str | None = None, password: str | None = None,
