@@ -39,3 +39,25 @@ def test_column_changes_null_aware(spark):
     old = spark.createDataFrame([(1, "a", "was", 5), (2, "B", "x", 7)], "id bigint, s string, t string, n bigint")
     got = sorted(tuple(r) for r in column_changes(cur, old, "id", ["s", "t", "n"]).collect())
     assert got == [(1, "t", "was", None), (2, "n", "7", "6"), (2, "s", "B", "b")]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 4), st.sampled_from(["a", "b", "c"]),
+                          st.one_of(st.none(), st.sampled_from(["x", "y"]))), min_size=1, max_size=30),
+       st.integers(1, 7))
+def test_latest_version_independent_of_partitioning(spark, rows, parts):
+    df = spark.createDataFrame([(k, ts(d), s, v) for k, d, s, v in rows], "id bigint, at timestamp, sha string, v string")
+    a = latest_version(df, ["id"], ["at", "sha"], count_distinct="sha").collect()
+    b = latest_version(df.repartition(parts), ["id"], ["at", "sha"], count_distinct="sha").collect()
+    assert sorted(a) == sorted(b)
+    # Brute force: greatest (at, sha, v) per id, NULL smallest.
+    best = {}
+    for k, d, s, v in rows:
+        key = (d, s, (v is not None, v or ""))
+        if k not in best or key > best[k][0]:
+            best[k] = (key, (d, s, v))
+    assert {r["id"]: (r["at"].astimezone(dt.timezone.utc).day, r["sha"], r["v"]) for r in a} == {k: t for k, (_, t) in best.items()}
