@@ -104,7 +104,8 @@ def column_changes(current: DataFrame, stored: DataFrame, key: str, columns: Seq
                  F.col(f"_new_{c}").cast("string").alias("new_value"),
                  (~F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}"))).alias("_diff"))
         for c in columns])
-    return (joined.select(key, F.explode(F.filter(cells, lambda s: s["_diff"])).alias("_c"))
+    # Explode, then filter: both stay in generated code (a lambda over the array would not).
+    return (joined.select(key, F.explode(cells).alias("_c")).where(F.col("_c._diff"))
             .select(key, "_c.column_name", "_c.old_value", "_c.new_value"))
 
 
