@@ -75,3 +75,20 @@ def test_rebalanced_staging_holds_the_same_rows(spark, scratch):
     balanced, counts2, dropped2 = stage_routes(df, "vertical", ROUTES, ["id"], folder=f"{scratch}/b", rebalance=True)
     assert counts == counts2 and dropped == dropped2 == 20
     assert sorted(plain.collect()) == sorted(balanced.collect())
+
+
+def test_large_and_small_targets_are_sorted_alike(spark, scratch):
+    df = spark.createDataFrame([(f"m{i % 7}" if i % 5 else None, "Bank", i) for i in range(60)],
+                               "member_name string, vertical string, n bigint")
+    staged, counts, _ = stage_routes(df, "vertical", ROUTES, ["member_name", "vertical", "n"], folder=f"{scratch}/s")
+    for limit, name in ((10 ** 6, "one_task"), (0, "global")):
+        targets = {t: Target(f"{scratch}/{name}/{t}") for _, t in ROUTES}
+        refresh_routes(spark, staged, ROUTES, targets, ["member_name"], counts=counts, single_task_rows=limit)
+        got = spark.read.parquet(f"{scratch}/{name}/bank_timesheet")
+        ordered = got.orderBy(F.col("member_name").asc_nulls_first(), "n").collect()
+        assert sorted(got.collect(), key=str) == sorted(ordered, key=str) and len(ordered) == 60
+    one = spark.read.parquet(f"{scratch}/one_task/bank_timesheet")
+    assert len(one.inputFiles()) == 1
+    # One small file is read as one split, in stored order: it must already be sorted.
+    names = [r[0] for r in one.collect()]
+    assert names == sorted(names, key=lambda v: (v is not None, v or ""))

@@ -99,18 +99,26 @@ def stage_routes(df: DataFrame, key: str, routes: Routes, columns: Sequence[str]
     return staged, counts, int(got["n_dropped"])
 
 
+# Targets with at most this many rows are sorted by one task into one file; larger ones get a
+# global sort over range partitions.
+SINGLE_TASK_SORT_ROWS = 1_000_000
+
+
 def refresh_routes(spark: SparkSession, staged: DataFrame, routes: Routes, targets: Mapping[str, Target],
                    order_by: Sequence[str] = (), label: str = "target_table",
                    counts: Mapping[str, int] | None = None,
-                   parallelism: int = 8) -> list[tuple[str, str, int | None, str | None]]:
+                   parallelism: int = 8,
+                   single_task_rows: int = SINGLE_TASK_SORT_ROWS) -> list[tuple[str, str, int | None, str | None]]:
     """Replace every configured target with its staged rows, sorted by ``order_by`` (ascending,
     NULLs first), even a target that gets no rows.
 
     Each target reads only its own staged folder (partition pruning). The remaining columns
     follow ``order_by`` as tie-breakers: ties may come in any order, and the extra keys let the
-    range partitioner split one very frequent ``order_by`` value over several tasks. Targets are
-    replaced concurrently, up to ``parallelism`` Spark jobs at a time, so small targets do not
-    wait behind large ones. A failure is recorded and the remaining targets still load. Returns
+    range partitioner split one very frequent ``order_by`` value over several tasks. When
+    ``counts`` (from the staging pass) show a target has at most ``single_task_rows`` rows, one
+    task sorts it into one file instead, which skips the range partitioner's sampling job; the
+    size is checked before that path is taken. Targets are replaced concurrently, up to
+    ``parallelism`` Spark jobs at a time, so small targets do not wait behind large ones. A failure is recorded and the remaining targets still load. Returns
     one (target, route value, rows, error) tuple per route, in route order.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -120,7 +128,11 @@ def refresh_routes(spark: SparkSession, staged: DataFrame, routes: Routes, targe
         rows = staged.where(F.col(label) == F.lit(name)).drop(label)
         if order_by:
             keys = list(order_by) + [c for c in rows.columns if c not in order_by]
-            rows = rows.orderBy(*[F.col(c).asc_nulls_first() for c in keys])
+            sort_keys = [F.col(c).asc_nulls_first() for c in keys]
+            if n is not None and n <= single_task_rows:
+                rows = rows.coalesce(1).sortWithinPartitions(*sort_keys)
+            else:
+                rows = rows.orderBy(*sort_keys)
         try:
             replace_table(rows, targets[name])
             return (name, value, n, None)
