@@ -61,6 +61,7 @@ def _target(location: str, fmt: str) -> Target:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run one job and print what it did; nonzero exit if copies failed."""
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -17,6 +17,7 @@ def _col(c: str | Column) -> Column:
 
 
 def is_plain_decimal(c: str | Column) -> Column:
+    """True when the text is ASCII digits, optionally a point and more digits, nothing else."""
     return _col(c).rlike(PLAIN_DECIMAL)
 
 

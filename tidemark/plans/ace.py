@@ -64,6 +64,7 @@ def flatten_sql(spark: SparkSession, configs: DataFrame, questions: DataFrame,
 
 
 def new_ace_rows(configs: DataFrame, questions: DataFrame, stored: DataFrame, at=None) -> DataFrame:
+    """Flattened ACE rows whose fingerprint is not in ``stored``, hash first, stamped ``at``."""
     return new_rows(flatten(configs, questions), stored, ACE_SHA, at)
 
 
@@ -89,6 +90,7 @@ def load(spark: SparkSession, configs: DataFrame, questions: DataFrame, target:
 
 
 def as_written_rows(rows: DataFrame, at=None) -> DataFrame:
+    """Every flattened row with its fingerprint after the business columns, stamped ``at``."""
     return with_load_time(rows.withColumn(ACE_SHA, fingerprint(rows, COLUMNS)), "insert_date", at)
 
 

@@ -181,6 +181,7 @@ VERTICAL_ROUTES = [
 
 
 def names(columns: list[tuple[str, str]]) -> list[str]:
+    """The column names of a declaration, in order."""
     return [c for c, _ in columns]
 
 

@@ -23,6 +23,7 @@ def mapped(source: DataFrame) -> DataFrame:
 
 
 def new_member_rows(source: DataFrame, stored: DataFrame, at=None) -> DataFrame:
+    """Staff rows whose fingerprint is not in ``stored``, hash first, stamped ``at``."""
     return new_rows(mapped(source), stored, MEMBER_SHA, at)
 
 

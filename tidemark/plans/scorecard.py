@@ -29,6 +29,7 @@ def mapped(source: DataFrame) -> DataFrame:
 
 
 def new_scorecard_rows(source: DataFrame, stored: DataFrame, at=None) -> DataFrame:
+    """Scorecard rows whose fingerprint is not in ``stored``, hash first, stamped ``at``."""
     return new_rows(mapped(source), stored, SCORECARD_SHA, at)
 
 

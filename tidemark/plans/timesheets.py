@@ -72,6 +72,7 @@ def route_timesheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unrouted(source: DataFrame) -> DataFrame:
+    """Entries no route takes, with ``null_vertical`` or ``unlisted_vertical``."""
     return unrouted_rows(source, "vertical", VERTICAL_ROUTES, ["time_entry_id", "loaded_at", "vertical"])
 
 

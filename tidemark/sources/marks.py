@@ -23,6 +23,7 @@ _SCHEMA = T.StructType([
 
 
 def to_micros(at: dt.datetime) -> int:
+    """Microseconds since the epoch of a timezone-aware instant."""
     if at.tzinfo is None:
         raise ValueError("marks are instants; pass a timezone-aware datetime")
     delta = at - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -30,6 +31,7 @@ def to_micros(at: dt.datetime) -> int:
 
 
 def from_micros(micros: int | None) -> dt.datetime | None:
+    """The UTC instant for microseconds since the epoch (None stays None)."""
     if micros is None:
         return None
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
@@ -53,6 +55,7 @@ class MarkStore:
         self.location = location
 
     def get(self, name: str) -> dt.datetime | None:
+        """The latest committed mark of ``name``, or None before its first commit."""
         try:
             log = self.spark.read.schema(_SCHEMA).parquet(self.location)
         except AnalysisException:
@@ -63,6 +66,7 @@ class MarkStore:
         return None if row is None or row["n"] == 0 else from_micros(row["m"])
 
     def put(self, name: str, mark: dt.datetime | None) -> None:
+        """Commit ``mark`` as the current mark of ``name`` (one appended row)."""
         now = to_micros(dt.datetime.now(dt.timezone.utc))
         value = None if mark is None else to_micros(mark)
         self.spark.createDataFrame([(name, value, now)], _SCHEMA).coalesce(1).write.mode("append").parquet(self.location)

@@ -37,6 +37,7 @@ class RawTables:
         self.folder = folder.rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where table ``name`` lives."""
         return f"{self.folder}/{name}.parquet"
 
     def __call__(self, name: str) -> DataFrame:
