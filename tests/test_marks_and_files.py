@@ -147,3 +147,19 @@ def test_export_names_cannot_leave_the_landing_folder(spark, scratch):
     assert receipts[0]["error"] is None and receipts[0]["n_bytes"] == 3
     assert all(receipts[i]["error"] and receipts[i]["dest_uri"] is None for i in range(1, 5))
     assert not os.path.exists(f"{scratch}/escape.csv") and sorted(os.listdir(f"{scratch}/landing")) == ["0"]
+
+
+def test_process_new_files_repeats_a_failed_run(spark, scratch):
+    from tidemark.sources.marks import process_new_files
+
+    spark.createDataFrame([(1,), (2,)], "id bigint").write.parquet(f"{scratch}/in")
+    schema = spark.read.parquet(f"{scratch}/in").schema
+
+    def failing(df, batch_id):
+        raise RuntimeError("downstream write failed (simulated)")
+
+    with pytest.raises(Exception):
+        process_new_files(spark, f"{scratch}/in", schema, f"{scratch}/ck", failing)
+    seen = []
+    process_new_files(spark, f"{scratch}/in", schema, f"{scratch}/ck", lambda df, b: seen.extend(r[0] for r in df.collect()))
+    assert sorted(seen) == [1, 2]
