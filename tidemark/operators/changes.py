@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.fingerprint import fingerprint
 from tidemark.functions.loadtime import with_load_time
+from tidemark.session import describe
 from tidemark.sources.targets import Target, append_table, read_target, stage
 
 
@@ -74,6 +75,8 @@ def append_new_rows(spark: SparkSession, source: DataFrame, target: Target, hash
     """
     schema = T.StructType([T.StructField(hash_col, T.StringType())])
     stored = read_target(spark, target, [hash_col], missing_schema=schema if create_if_missing else None)
+    describe(spark, f"stage new rows for {target.location}")
     delta = stage(new_rows(source, stored, hash_col, at, cols, time_col), "delta")
+    describe(spark, f"append new rows to {target.location}")
     append_table(delta, target)
     return delta

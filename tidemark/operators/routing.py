@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalize_label
+from tidemark.session import describe
 from tidemark.sources.targets import Target, replace_table, stage
 
 Routes = Sequence[tuple[str, str]]
@@ -90,6 +91,7 @@ def stage_routes(df: DataFrame, key: str, routes: Routes, columns: Sequence[str]
     metrics = [F.count(F.lit(1)).alias("n_input"), F.count_if(F.col(label).isNull()).alias("n_dropped")]
     targets = [t for _, t in routes]
     metrics += [F.count_if(F.col(label) == F.lit(t)).alias(f"n_{i}") for i, t in enumerate(targets)]
+    describe(df.sparkSession, "stage routed rows")
     observed = labelled.observe(obs, *metrics).where(F.col(label).isNotNull())
     if rebalance:
         observed = observed.hint("rebalance", label)
@@ -124,6 +126,7 @@ def refresh_routes(spark: SparkSession, staged: DataFrame, routes: Routes, targe
     from concurrent.futures import ThreadPoolExecutor
 
     def replace_one(value: str, name: str):
+        describe(spark, f"replace {name}")
         n = counts[name] if counts is not None else None
         rows = staged.where(F.col(label) == F.lit(name)).drop(label)
         if order_by:

@@ -61,6 +61,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def describe(spark: SparkSession, text: str) -> None:
+    """Label the Spark jobs this thread starts next (shown in event logs and monitoring)."""
+    try:
+        spark.sparkContext.setJobDescription(text)
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        pass
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Task slots of the session's cluster, or the shuffle partition count where unknown."""
     try:

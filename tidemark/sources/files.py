@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tidemark.session import default_parallelism
+from tidemark.session import default_parallelism, describe
 from tidemark.sources.targets import stage
 
 CHUNK_BYTES = 8 * 1024 * 1024
@@ -120,5 +120,6 @@ def land_files(manifest: DataFrame, num_partitions: int | None = None) -> DataFr
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow_schema = to_arrow_schema(out_schema)
+    describe(spark, "land files")
     receipts = manifest.repartition(n).mapInArrow(lambda it: _copy_batches(it, arrow_schema), out_schema)
     return stage(receipts, "receipts")
