@@ -238,18 +238,24 @@ def load_project_time_ignoring_refresh(spark: SparkSession, source_dir: str, at=
 
 # Sources larger than this many rows are sampled by the estimate; smaller ones are counted.
 ESTIMATE_SAMPLE_ROWS = 2_000_000
+# Largest set of sampled fingerprints the estimate broadcasts (about 100 bytes per fingerprint in
+# the broadcast hash table); above it the stored side is joined with a shuffle instead.
+ESTIMATE_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def estimate_new_project_time_rows(spark: SparkSession, source_dir: str,
-                                   sample_rows: int = ESTIMATE_SAMPLE_ROWS, seed: int = 17) -> DataFrame:
+                                   sample_rows: int = ESTIMATE_SAMPLE_ROWS, seed: int = 17,
+                                   max_broadcast_bytes: int = ESTIMATE_BROADCAST_BYTES) -> DataFrame:
     """Before a large load: the exact source row count and an estimate of how many rows the
     load would append.
 
-    The estimate tests a Bernoulli sample of source rows (about ``sample_rows`` of them; the
-    whole table when it is smaller) for membership in the whole set of stored fingerprints and
-    scales the count up. Sampling rows, not fingerprints, keeps a heavily repeated row from
-    swinging the estimate; the stored side is reduced to distinct fingerprints before it
-    shuffles, and the planner can prune it with a runtime filter built from the small sample.
+    A Bernoulli sample of source rows (about ``sample_rows``; the whole table when smaller) is
+    fingerprinted and staged. Sampling rows, not fingerprints, keeps a heavily repeated row from
+    swinging the estimate. The distinct sampled fingerprints are counted; when they fit in
+    ``max_broadcast_bytes`` they are broadcast and the stored fingerprints are probed against
+    them inside the scan tasks, so neither the history nor the source is shuffled; above that
+    size the planner joins with a shuffle. The sampled rows whose fingerprint was not found,
+    scaled up by the sampling fraction, are the estimate (exact when nothing is sampled).
     """
     tables = RawTables(spark, source_dir)
     raw = tables("project_time")
@@ -257,8 +263,12 @@ def estimate_new_project_time_rows(spark: SparkSession, source_dir: str,
     fraction = 1.0 if total <= sample_rows else sample_rows / total
     sample = raw if fraction >= 1.0 else raw.sample(fraction=fraction, seed=seed)
     rows = mapped(sample)
-    hashed = rows.select(fingerprint(rows, COLUMNS).alias(PROJECT_TIME_SHA))
-    missing = anti_join(hashed, tables("project_time_history").select(PROJECT_TIME_SHA), [PROJECT_TIME_SHA])
+    sampled = stage(rows.select(fingerprint(rows, COLUMNS).alias(PROJECT_TIME_SHA)), "estimate")
+    keys = sampled.distinct()
+    n_keys = keys.count()
+    probe = F.broadcast(keys) if n_keys * 100 <= max_broadcast_bytes else keys
+    found = tables("project_time_history").select(PROJECT_TIME_SHA).join(probe, PROJECT_TIME_SHA, "left_semi")
+    missing = sampled.join(found.distinct(), PROJECT_TIME_SHA, "left_anti")
     return missing.agg(
         F.lit(total).cast("bigint").alias("source_rows"),
         (F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("est_new_rows"))
