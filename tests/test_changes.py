@@ -200,3 +200,17 @@ def test_release_removes_only_own_work_folders(spark, scratch):
     assert os.path.isdir(f"{scratch}/t")
     assert spark.read.parquet(target.location).count() == 1
     assert checkpoint_dir(spark)
+
+
+def test_probe_and_shuffle_paths_agree(spark, scratch, data_root):
+    from tidemark.operators.changes import new_rows, probed_new_rows
+    from tidemark.plans import project_time
+
+    source = str(data_root / "odd")
+    raw = project_time.mapped(spark.read.parquet(f"{source}/project_time.parquet"))
+    stored = spark.read.parquet(f"{source}/project_time_history.parquet")
+    sha = "Project_time_Data_sha"
+    a = probed_new_rows(raw, stored, sha, AT).collect()
+    b = probed_new_rows(raw, stored, sha, AT, max_broadcast_bytes=0).collect()
+    c = new_rows(raw, stored, sha, AT).collect()
+    assert sorted(a, key=str) == sorted(b, key=str) == sorted(c, key=str) and len(a) > 0

@@ -65,3 +65,18 @@ def test_estimate_broadcasts_only_a_checked_sample(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in small and "LeftSemi" in small
     assert "BroadcastHashJoin" not in large
+
+
+def test_small_batch_probes_the_history_without_shuffling_it(spark, data_root):
+    from tidemark.operators.changes import probed_new_rows
+
+    t = RawTables(spark, str(data_root / "sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        delta = probed_new_rows(project_time.mapped(t("project_time")), t("project_time_history"),
+                                "Project_time_Data_sha", project_time.DEFAULT_AT)
+        text = plan_text(delta)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in text
+    assert "LeftSemi" in text and "LeftAnti" in text and text.count("BroadcastExchange") >= 2

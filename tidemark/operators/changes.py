@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.fingerprint import fingerprint
@@ -62,21 +63,51 @@ def new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None,
     return with_load_time(delta.select(hash_col, *business), time_col, at)
 
 
+# Largest set of incoming fingerprints a load broadcasts to probe the target with (about 100 bytes
+# per fingerprint in the broadcast hash table). Beyond it the load shuffles both sides.
+PROBE_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def probed_new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None,
+                    cols: Sequence[str] | None = None, time_col: str = "insert_date",
+                    max_broadcast_bytes: int = PROBE_BROADCAST_BYTES) -> DataFrame:
+    """The same rows as :func:`new_rows`, planned for a small batch against a large target.
+
+    The batch's distinct fingerprints are staged and counted first (one job over the batch).
+    When they fit in ``max_broadcast_bytes`` they are broadcast, the target's fingerprints are
+    probed against them inside its scan tasks (the target is never shuffled, however large it
+    has grown), and the batch is anti-joined with the few fingerprints found, also broadcast
+    since they are a subset of the checked set. A larger batch takes the shuffle anti join of
+    :func:`new_rows`.
+    """
+    business = source.columns
+    hashed = with_fingerprint(source, hash_col, cols)
+    keys = stage(hashed.select(hash_col).distinct(), "keys")
+    if keys.count() * 100 > max_broadcast_bytes:
+        return new_rows(source, stored, hash_col, at, cols, time_col)
+    found = stored.select(hash_col).join(F.broadcast(keys), hash_col, "left_semi").distinct()
+    delta = hashed.join(F.broadcast(found), hash_col, "left_anti")
+    return with_load_time(delta.select(hash_col, *business), time_col, at)
+
+
 def append_new_rows(spark: SparkSession, source: DataFrame, target: Target, hash_col: str, at=None,
                     cols: Sequence[str] | None = None, time_col: str = "insert_date",
-                    create_if_missing: bool = False) -> DataFrame:
+                    create_if_missing: bool = False,
+                    max_broadcast_bytes: int = PROBE_BROADCAST_BYTES) -> DataFrame:
     """Run one incremental load: append to ``target`` the rows whose fingerprint it lacks.
 
     Reads only the fingerprint column of the target (an unreadable target stops the load; a
-    missing one counts as empty only with ``create_if_missing``), stages the delta once on
-    shared storage, appends it and returns the staged rows. Staging matters: the delta is
+    missing one counts as empty only with ``create_if_missing``), computes the delta with
+    :func:`probed_new_rows` (a broadcast probe for a batch whose fingerprints fit in
+    ``max_broadcast_bytes``, a shuffle anti join otherwise), stages it once on shared storage,
+    appends it and returns the staged rows. Staging matters: the delta is
     defined against the target it is appended to, so without it any later action would see its
     own appended rows and return nothing.
     """
     schema = T.StructType([T.StructField(hash_col, T.StringType())])
     stored = read_target(spark, target, [hash_col], missing_schema=schema if create_if_missing else None)
     describe(spark, f"stage new rows for {target.location}")
-    delta = stage(new_rows(source, stored, hash_col, at, cols, time_col), "delta")
+    delta = stage(probed_new_rows(source, stored, hash_col, at, cols, time_col, max_broadcast_bytes), "delta")
     describe(spark, f"append new rows to {target.location}")
     append_table(delta, target)
     return delta

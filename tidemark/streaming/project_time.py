@@ -1,8 +1,9 @@
 """The project-time incremental load run continuously over the raw table read as a stream.
 
-Each micro-batch is fingerprinted and anti-joined against the fingerprints the target holds at
-that moment (so it sees earlier batches' appends), staged under a folder named by its batch id,
-and appended. The stream's checkpoint records which source files each batch read. A batch that
+Each micro-batch is fingerprinted and compared with the fingerprints the target holds at that
+moment (so it sees earlier batches' appends), staged under a folder named by its batch id, and
+appended. A micro-batch is small next to the history, so its fingerprints are broadcast and the
+history is probed in its scan tasks rather than shuffled on every batch. The stream's checkpoint records which source files each batch read. A batch that
 is replayed after a failure reuses its committed staged delta and appends only the staged rows
 whose fingerprint the target still lacks, so nothing is appended twice and the staged folders
 remain the record of what each batch loaded.
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.changes import anti_join, new_rows
+from tidemark.operators.changes import anti_join, probed_new_rows
 from tidemark.plans.declarations import PROJECT_TIME_SHA
 from tidemark.plans.project_time import mapped
 from tidemark.sources.files import filesystem_for
@@ -51,7 +52,7 @@ def start(spark: SparkSession, source_folder: str, schema: T.StructType, target:
             delta = spark.read.parquet(folder)
         else:
             stored = read_target(spark, target, [PROJECT_TIME_SHA])
-            delta = stage(new_rows(mapped(batch), stored, PROJECT_TIME_SHA, at), "stream", folder=folder)
+            delta = stage(probed_new_rows(mapped(batch), stored, PROJECT_TIME_SHA, at), "stream", folder=folder)
         pending = anti_join(delta, read_target(spark, target, [PROJECT_TIME_SHA]), [PROJECT_TIME_SHA])
         append_table(pending, target)
 
