@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,7 +73,8 @@ def probed_new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None
                     max_broadcast_bytes: int = PROBE_BROADCAST_BYTES) -> DataFrame:
     """The same rows as :func:`new_rows`, planned for a small batch against a large target.
 
-    The batch's distinct fingerprints are staged and counted first (one job over the batch).
+    The batch's distinct fingerprints are staged first, counted by an observation on that same
+    write (one job over the batch).
     When they fit in ``max_broadcast_bytes`` they are broadcast, the target's fingerprints are
     probed against them inside its scan tasks (the target is never shuffled, however large it
     has grown), and the batch is anti-joined with the few fingerprints found, also broadcast
@@ -82,8 +83,9 @@ def probed_new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None
     """
     business = source.columns
     hashed = with_fingerprint(source, hash_col, cols)
-    keys = stage(hashed.select(hash_col).distinct(), "keys")
-    if keys.count() * 100 > max_broadcast_bytes:
+    counted = Observation()
+    keys = stage(hashed.select(hash_col).distinct().observe(counted, F.count(F.lit(1)).alias("n")), "keys")
+    if counted.get["n"] * 100 > max_broadcast_bytes:
         return new_rows(source, stored, hash_col, at, cols, time_col)
     found = stored.select(hash_col).join(F.broadcast(keys), hash_col, "left_semi").distinct()
     delta = hashed.join(F.broadcast(found), hash_col, "left_anti")

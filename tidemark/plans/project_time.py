@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import fingerprint
@@ -264,8 +264,9 @@ def estimate_new_project_time_rows(spark: SparkSession, source_dir: str,
     sample = raw if fraction >= 1.0 else raw.sample(fraction=fraction, seed=seed)
     rows = mapped(sample)
     sampled = stage(rows.select(fingerprint(rows, COLUMNS).alias(PROJECT_TIME_SHA)), "estimate")
-    keys = sampled.distinct()
-    n_keys = keys.count()
+    counted = Observation()
+    keys = stage(sampled.distinct().observe(counted, F.count(F.lit(1)).alias("n")), "estimate_keys")
+    n_keys = counted.get["n"]
     probe = F.broadcast(keys) if n_keys * 100 <= max_broadcast_bytes else keys
     found = tables("project_time_history").select(PROJECT_TIME_SHA).join(probe, PROJECT_TIME_SHA, "left_semi")
     missing = sampled.join(found.distinct(), PROJECT_TIME_SHA, "left_anti")
