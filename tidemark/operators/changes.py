@@ -83,13 +83,21 @@ def probed_new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None
     """
     business = source.columns
     hashed = with_fingerprint(source, hash_col, cols)
+    delta = unstored(hashed, stored, hash_col, max_broadcast_bytes)
+    return with_load_time(delta.select(hash_col, *business), time_col, at)
+
+
+def unstored(hashed: DataFrame, stored: DataFrame, hash_col: str,
+             max_broadcast_bytes: int = PROBE_BROADCAST_BYTES) -> DataFrame:
+    """Rows of ``hashed`` whose ``hash_col`` value is not in ``stored``, by broadcast probe when
+    the distinct incoming values fit in ``max_broadcast_bytes`` (checked by one staging write
+    with an observation), by :func:`anti_join` otherwise."""
     counted = Observation()
     keys = stage(hashed.select(hash_col).distinct().observe(counted, F.count(F.lit(1)).alias("n")), "keys")
     if counted.get["n"] * 100 > max_broadcast_bytes:
-        return new_rows(source, stored, hash_col, at, cols, time_col)
+        return anti_join(hashed, stored.select(hash_col), [hash_col])
     found = stored.select(hash_col).join(F.broadcast(keys), hash_col, "left_semi").distinct()
-    delta = hashed.join(F.broadcast(found), hash_col, "left_anti")
-    return with_load_time(delta.select(hash_col, *business), time_col, at)
+    return hashed.join(F.broadcast(found), hash_col, "left_anti")
 
 
 def append_new_rows(spark: SparkSession, source: DataFrame, target: Target, hash_col: str, at=None,

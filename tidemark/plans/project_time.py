@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import fingerprint
 from tidemark.functions.loadtime import load_instant, with_load_time
-from tidemark.operators.changes import anti_join, append_new_rows, new_rows
+from tidemark.operators.changes import anti_join, append_new_rows, new_rows, unstored
 from tidemark.operators.schema import apply_mapping, require_schema
 from tidemark.plans.declarations import PROJECT_TIME_COLUMNS, PROJECT_TIME_SHA, mapping, names
 from tidemark.sources.marks import instant_lit, max_instant
@@ -70,16 +70,18 @@ def _with_day(source: DataFrame) -> DataFrame:
     return rows.withColumn(PROJECT_TIME_SHA, fingerprint(rows, COLUMNS))
 
 
-def replay_new_rows(keyed: DataFrame, stored: DataFrame) -> DataFrame:
+def replay_new_rows(keyed: DataFrame, stored: DataFrame, probe: bool = False) -> DataFrame:
     """One set-based pass over a span of days: rows whose fingerprint is not in ``stored`` and
     whose day is the first day that fingerprint occurs, stamped with the next UTC midnight.
 
     This equals loading the days one by one in order, each seeing the earlier days' appends: a
     row is appended exactly when its fingerprint is in neither the target nor an earlier day, and
     copies within its own day are all appended. The first day per fingerprint is a grouped
-    minimum (partially aggregated before the shuffle), joined back on the fingerprint.
+    minimum (partially aggregated before the shuffle), joined back on the fingerprint. With
+    ``probe`` the stored side is probed by a size-checked broadcast (see
+    :func:`~tidemark.operators.changes.unstored`) instead of being shuffled.
     """
-    fresh = anti_join(keyed, stored, [PROJECT_TIME_SHA])
+    fresh = unstored(keyed, stored, PROJECT_TIME_SHA) if probe else anti_join(keyed, stored, [PROJECT_TIME_SHA])
     firsts = fresh.groupBy(PROJECT_TIME_SHA).agg(F.min("_day").alias("_first"))
     kept = fresh.join(firsts, PROJECT_TIME_SHA).where(F.col("_day") == F.col("_first"))
     stamp = F.timestamp_seconds((F.unix_date(F.col("_day")) + 1).cast("bigint") * 86_400)
@@ -112,7 +114,7 @@ def replay_by_day(spark: SparkSession, source: DataFrame, target: Target, marks,
             rows = source.where((F.col("extracted_at") >= instant_lit(_midnight(start)))
                                 & (F.col("extracted_at") < instant_lit(_midnight(end + dt.timedelta(days=1)))))
             stored_now = read_target(spark, target, [PROJECT_TIME_SHA])
-            staged = stage(replay_new_rows(_with_day(rows), stored_now), "replay")
+            staged = stage(replay_new_rows(_with_day(rows), stored_now, probe=True), "replay")
             append_table(staged, target)
             marks.put(mark_name, _midnight(end))
             outputs.append(staged)
