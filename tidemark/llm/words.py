@@ -77,12 +77,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def word_hashes(column: pa.Array, rule: WordRule) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and the number of words of each text."""
+def locate_words(column: pa.Array, rule: WordRule) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words in order, the number of words of each text, and the bytes at which
+    each word begins and ends, counted over all texts."""
     raw, offsets = text_bytes(column)
     inside = np.flatnonzero(rule.member[raw])
     if not len(inside):
-        return np.empty(0, np.uint64), np.zeros(len(column), np.int64)
+        none = np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(column), np.int64), none, none
     text_start = np.zeros(len(raw) + 1, dtype=bool)
     text_start[offsets[:-1]] = True
     is_start = text_start[inside]
@@ -94,7 +96,13 @@ def word_hashes(column: pa.Array, rule: WordRule) -> tuple[np.ndarray, np.ndarra
     weight = np.multiply.accumulate(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
     hashes = mix(np.add.reduceat(rule.code[raw[inside]] * weight[place], starts))
     owner = np.searchsorted(offsets[1:], inside[starts], side="right")
-    return hashes, np.bincount(owner, minlength=len(column)).astype(np.int64)
+    begins = inside[starts]
+    return hashes, np.bincount(owner, minlength=len(column)).astype(np.int64), begins, begins + lengths
+
+
+def word_hashes(column: pa.Array, rule: WordRule) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order, and the number of words of each text."""
+    return locate_words(column, rule)[:2]
 
 
 def window_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
