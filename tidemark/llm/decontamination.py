@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.words import ALPHANUMERIC, locate_words, slices, text_bytes, word_hashes
+from tidemark.llm.words import ALPHANUMERIC, cut_words, locate_words, slices, text_bytes, word_hashes
 
 WINDOW = 10
 # Words per automaton, which every Python worker holds (about 0.7 kB a word). A larger set of items
@@ -214,12 +214,7 @@ def _cleaner(text: str, names: list[str], max_coverage: float):
                 _, counts, begins, ends = locate_words(own, ALPHANUMERIC)
                 hit = np.unpackbits(np.frombuffer(hits, np.uint8))[:counts[0]]
                 kept[row] = hit.mean() <= max_coverage
-                edges = np.flatnonzero(np.diff(hit, prepend=0, append=0))
-                raw, at, rest = text_bytes(own)[0].tobytes(), 0, []
-                for first, after in zip(edges[::2], edges[1::2], strict=True):
-                    rest.append(raw[at:begins[first]])
-                    at = ends[after - 1]
-                texts[row] = b"".join([*rest, raw[at:]]).decode()
+                texts[row] = cut_words(text_bytes(own)[0], begins, ends, hit)
             columns = [pa.array(texts, batch.column(text).type) if n == text else batch.column(n) for n in names]
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(kept))
     return run

@@ -116,3 +116,13 @@ def window_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.
         combined += words[j:j + total] * weight
     ends = np.repeat(np.cumsum(counts), counts)[:total]
     return mix(combined[np.arange(total) + size <= ends]), n_windows
+
+
+def cut_words(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> str:
+    """One text (its bytes and words' places) without the runs of words marked in ``gone``."""
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+    data, at, rest = raw.tobytes(), 0, []
+    for first, after in zip(edges[::2], edges[1::2], strict=True):
+        rest.append(data[at:begins[first]])
+        at = ends[after - 1]
+    return b"".join([*rest, data[at:]]).decode()
