@@ -25,7 +25,8 @@ from tidemark.llm.joins import settled, sized
 from tidemark.llm.words import EXACT, cut_words, locate_words, slices, text_bytes, window_hashes, word_hashes
 
 WINDOW = 13
-PREFIX_WORDS = 5
+# Long enough that unrelated texts rarely share one, so that most texts are never shuffled.
+PREFIX_WORDS = 8
 
 
 def _windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,14 +104,20 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["id", "at"]).filter(pa.array(ids > least))
 
 
+def _only(docs: DataFrame, found: DataFrame, id: str, found_id: str) -> DataFrame:
+    """The rows of ``docs`` that have one in ``found``, picked before any text is shuffled."""
+    ids = found.select(F.col(found_id).alias("found id"))
+    return docs.join(sized(ids, ids.count()), F.col(id) == F.col("found id"), "left_semi")
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Per document (``id``, ``text``) with repeats, ``id`` and the first words of the windows that also
     start in a document with a smaller id."""
     docs = docs.filter("id is not null")
     shared = (docs.mapInArrow(_prefixes, "prefix long, id long").repartition("prefix")
               .sortWithinPartitions("prefix").mapInArrow(_shared, "prefix long, id long")
-              .groupBy("id").agg(F.collect_set("prefix").alias("prefixes")))
-    return (docs.join(shared, "id").select("id", "text", "prefixes")
+              .groupBy("id").agg(F.collect_set("prefix").alias("prefixes")).checkpoint())
+    return (_only(docs, shared, "id", "id").join(shared, "id").select("id", "text", "prefixes")
             .mapInArrow(_suffixes, "window long, id long, at int").repartition("window")
             .sortWithinPartitions("window", "id").mapInArrow(_later, "id long, at int")
             .groupBy("id").agg(F.collect_set("at").alias("windows")))
@@ -158,7 +165,7 @@ def _apart(docs: DataFrame, id: str, text: str) -> tuple[DataFrame, DataFrame]:
     found, n = settled(repeated_windows(docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")))
                        .withColumnsRenamed({"id": "id with repeats", "windows": WINDOWS}))
     same = F.col(id) == F.col("id with repeats")
-    return docs.join(found, same), docs.join(sized(found.select("id with repeats"), n), same, "left_anti")
+    return _only(docs, found, id, "id with repeats").join(found, same), docs.join(sized(found.select("id with repeats"), n), same, "left_anti")
 
 
 def repeated_words(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
