@@ -41,7 +41,7 @@ def docs():
     return rows + [(2001, None), (2002, ""), (2003, None), (2004, "One  two"), (2005, "one two"), (2006, "x " * 60_000)]
 
 
-@pytest.mark.parametrize(("group", "share"), [(64, 1 / 1000), (3, 1 / 2)])
+@pytest.mark.parametrize(("group", "share"), [(256, 1 / 1000), (3, 1 / 2)])
 def test_equals_a_comparison_of_all_pairs(spark, docs, monkeypatch, group, share):
     monkeypatch.setattr(N, "GROUP_DOCUMENTS", group)
     monkeypatch.setattr(N, "FREQUENT_SHARE", share)

@@ -9,9 +9,9 @@ indexes a prefix of each set under one global order, rare shingles first:
   neighbours in the order. A passage shared by many documents then brings together only those that
   consist of little else.
 
-Candidates are verified on whole sets, so no link is lost or invented. Documents with equal sets are
-one vertex of the graph. In a very common signature, documents are compared with one hub at a time,
-and pairs that earlier links already connect are left out.
+Candidates whose first parts differ too much are dropped; the others are verified on whole sets, so no
+link is lost or invented. Documents with equal sets are one vertex of the graph. Each set is first
+compared with a single candidate; after that, only pairs that no chain of links connects yet are.
 
 Null and empty texts have no shingles and link with nothing; a text of fewer than five words is one
 shingle. Repeated rows are copies of each other.
@@ -39,8 +39,9 @@ FREQUENT_SHARE = 1 / 1000
 # Documents whose shingles are counted together, in memory.
 BLOCK_DOCUMENTS = 8000
 # Signatures of more documents than this are joined hub by hub.
-GROUP_DOCUMENTS = 64
-HUB_ROUNDS = 2
+GROUP_DOCUMENTS = 256
+# The part of each set that is compared first, in the order of the hashes.
+FIRST_PART = 1 / 4
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -95,21 +96,23 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield frequent(block, kind)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The index entries of a set; two sets that link have one in common. ``frequent`` is ascending."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index entries of a set, and how many of its shingles come before each in the order (0 for
+    combinations). Two sets that link have an entry in common. ``frequent`` is ascending."""
     n = len(shingles)
     if n < 4:  # no other set can be similar enough
-        return shingles[:0]
+        return shingles[:0], np.empty(0, np.int64)
     place = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     common = frequent[place] == shingles if len(frequent) else np.zeros(n, dtype=bool)
     rare = shingles[~common]
     lacking = n * (100 - MIN_PERCENT) // 100
     if len(rare) > lacking:
-        return rare[:lacking + 1]
+        return rare[:lacking + 1], np.arange(lacking + 1)
     # A shingle that one side lacks breaks two pairs of neighbours, one that it adds breaks one.
     reach = 2 * n * (100 - MIN_PERCENT) // 100 - 2 * len(rare) + 2
     run = shingles[common][:reach]
-    return np.concatenate([rare, mix(run[:-1] * np.uint64(3) + mix(run[1:]))])
+    pairs = mix(run[:-1] * np.uint64(3) + mix(run[1:]))
+    return np.concatenate([rare, pairs]), np.append(np.arange(len(rare)), np.zeros(len(pairs), np.int64))
 
 
 def _index(frequent: np.ndarray):
@@ -118,18 +121,21 @@ def _index(frequent: np.ndarray):
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
-                found, keys, sizes = [np.empty(0, np.uint64)], [], []
+                found, places, keys, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], []
                 for own in shingle_sets(part.column("text")):
                     if (key := set_key(own)) not in seen:
                         seen.add(key)
-                        found.append(signatures(own, frequent))
+                        entries, before = signatures(own, frequent)
+                        found.append(entries)
+                        places.append(before)
                         keys.append(key)
                         sizes.append(len(own))
                 times = [len(f) for f in found[1:]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).astype(np.int64)),
                      pa.array(np.repeat(np.array(keys, np.int64), times)),
-                     pa.array(np.repeat(np.array(sizes, np.int32), times))], ["signature", "key", "n"])
+                     pa.array(np.repeat(np.array(sizes, np.int32), times)),
+                     pa.array(np.concatenate(places).astype(np.int32))], ["signature", "key", "n", "before"])
     return run
 
 
@@ -145,7 +151,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)], ["signature", "a", "b"])
 
     pairs: list[np.ndarray] = []
-    rest = np.empty((0, 3), np.int64)
+    rest = np.empty((0, 4), np.int64)
     large = None  # the large signature that the last batch ended in
 
     def work(rows: np.ndarray, last: bool) -> Iterator[pa.RecordBatch]:
@@ -171,7 +177,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not same.any():
                 break
             x, y = rows[:-step][same], rows[step:][same]
-            close = (x[:, 1] != y[:, 1]) & (100 * x[:, 2] >= MIN_PERCENT * y[:, 2])  # sorted by size
+            # What two sets share follows their first common shingle, so it must come early in both.
+            needed = -(-MIN_PERCENT * (x[:, 2] + y[:, 2]) // (100 + MIN_PERCENT))
+            close = (x[:, 1] != y[:, 1]) & (x[:, 3] + needed <= x[:, 2]) & (y[:, 3] + needed <= y[:, 2])
             pairs.append(np.stack([np.minimum(x[close, 1], y[close, 1]), np.maximum(x[close, 1], y[close, 1])], axis=1))
         if pairs and (last or sum(map(len, pairs)) > 500_000):
             unique = np.unique(np.concatenate(pairs), axis=0)
@@ -180,26 +188,77 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield out(unique[:, 0], unique[:, 1])
 
     for batch in batches:
-        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)], axis=1)
+        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)], axis=1)
         yield from work(np.concatenate([rest, rows]), last=False)
     yield from work(rest, last=True)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set with its key and the hub to compare it with."""
+    yield from _with_sets(batches, lambda s: s.astype(np.int64), pa.int64())
+
+
+def _first_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same with the first part of each set only, and half of each hash."""
+    part = lambda s: (s[:int(len(s) * FIRST_PART) + 1] >> np.uint64(33)).astype(np.int32)
+    yield from _with_sets(batches, part, pa.int32())
+
+
+def _with_sets(batches: Iterator[pa.RecordBatch], of, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             sets = list(shingle_sets(part.column("text")))
+            keys = np.array([set_key(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(s) for s in sets], pa.int64()),
-                 pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))], ["key", "shingles"])
+                [part.column("hub"), pa.array(keys), pa.array(keys != part.column("hub").to_numpy()),
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([of(s) for s in sets], pa.list_(kind))],
+                ["hub", "key", "member", "n", "shingles"])
+
+
+def similar(n_x: int, x: np.ndarray, n_y: int, y: np.ndarray) -> bool:
+    """Whether two whole sets link."""
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= MIN_PERCENT * (n_x + n_y - shared)
+
+
+def maybe_similar(n_x: int, x: np.ndarray, n_y: int, y: np.ndarray) -> bool:
+    """False only if the first parts of two sets differ by more than the whole sets may."""
+    until = min(x[-1], y[-1])
+    x, y = x[:np.searchsorted(x, until)], y[:np.searchsorted(y, until)]
+    differing = (~np.isin(x, y)).sum() + (~np.isin(y, x)).sum()
+    return differing * (100 + MIN_PERCENT) <= (100 - MIN_PERCENT) * (n_x + n_y)
+
 
+def _comparison(test):
+    """Compare each hub's set with those of its members, which follow it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, n_hub, own = None, 0, np.empty(0, np.int64)
+        for batch in batches:
+            passed, ends = [], batch.column(4).offsets.to_numpy()
+            shingles = batch.column(4).values.to_numpy()
+            for row, (to, key, member, n) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True)):
+                values = shingles[ends[row]:ends[row + 1]]
+                if not member:
+                    hub, n_hub, own = to, n, values
+                elif to == hub and test(n_hub, own, n, values):
+                    passed.append((to, key))
+            pairs = np.array(passed, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return run
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough."""
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("sb")), "b")
-            .filter(100 * shared >= MIN_PERCENT * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
+
+def _passing(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, whole: bool) -> DataFrame:
+    """The ``pairs`` whose sets, or else first parts of sets, pass the comparison. A set travels once for
+    every hub (``a``) it meets."""
+    meets = pairs.select(F.col("a").alias("hub"), F.col("b").alias("key")).union(pairs.select("a", "a")).distinct()
+    # One document stands for all with the same set.
+    stands = sizes.join(meets.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias("id"))
+    meets, n = settled(meets.join(stands, "key").select("id", "hub"))
+    kind = "long" if whole else "int"
+    return (texts.join(sized(meets, n), "id").select("hub", "text")
+            .mapInArrow(_sets if whole else _first_parts, f"hub long, key long, member boolean, n long, shingles array<{kind}>")
+            .repartition("hub").sortWithinPartitions("hub", "member")
+            .mapInArrow(_comparison(similar if whole else maybe_similar), "a long, b long").distinct().checkpoint())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -225,6 +284,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs that no chain of links connects yet."""
+    of = lambda side: labels.select(F.col("key").alias(side), F.col("label").alias(f"label_{side}"))
+    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+            .filter(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"))
+
+
 def _across(large: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of large signatures that still hold several components, with each row's component."""
     told = large.join(labels, "key", "left").select("signature", "key", F.coalesce("label", "key").alias("label"))
@@ -232,6 +298,13 @@ def _across(large: DataFrame, labels: DataFrame) -> DataFrame:
     return told.join(mixed.select("signature"), "signature")
 
 
+def _hub_pairs(large: DataFrame) -> DataFrame:
+    """Each key of a large signature with that signature's hub, its least key."""
+    hubs = large.groupBy("signature").agg(F.min("key").alias("hub"))
+    return (large.join(hubs, "signature").filter("key != hub")
+            .groupBy(F.col("key").alias("b")).agg(F.min("hub").alias("a")).select("a", "b"))
+
+
 def set_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """Per row of ``docs``: ``id``, its set's size ``n`` and ``key``; and the ``label`` of linked keys."""
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -244,34 +317,30 @@ def set_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> t
     frequent = counted.filter(F.col("documents") >= max(16, least)).select("shingle").toArrow()
     frequent = np.sort(frequent.column(0).to_numpy().astype(np.uint64))
 
-    entries = texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int")
+    entries = texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int, before int")
     found = (entries.repartition("signature").sortWithinPartitions("signature", "n", "key")
              .mapInArrow(_candidates, "signature long, a long, b long").checkpoint())
     pairs = found.filter("b is not null").select("a", "b").distinct().checkpoint()
     large = found.filter("b is null").select("signature", F.col("a").alias("key")).distinct().checkpoint()
 
-    keys = pairs.select("a").union(pairs.select("b")).union(large.select("key")).distinct().toDF("key")
-    one_each = sizes.join(keys, "key").groupBy("key").agg(F.min("id").alias("id")).select("id")
-    ids, n_ids = settled(one_each)
-    sets = (texts.join(sized(ids, n_ids), "id", "left_semi").select("text")
-            .mapInArrow(_sets, "key long, shingles array<long>").dropDuplicates(["key"]).checkpoint())
-
-    links = _linked(pairs, sets).checkpoint()
+    pairs = _passing(pairs, sizes, texts, whole=False)
+    # First one partner for each set: enough to connect most groups of copies.
+    chosen = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    any_large = not large.isEmpty()
+    if any_large:
+        chosen = chosen.union(_hub_pairs(large)).distinct()
+    links = _passing(chosen.checkpoint(), sizes, texts, whole=True)
     labels = connected_components(links)
-    if not large.isEmpty():
-        for turn in range(HUB_ROUNDS):
-            mixed = _across(large, labels).checkpoint()
-            hubs = mixed.groupBy("signature").agg(
-                F.min_by(F.struct("key", "label"), F.xxhash64("label", "key", F.lit(turn))).alias("hub"))
-            with_hub = (mixed.join(hubs, "signature").filter("label != hub.label")
-                        .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct())
-            links = links.unionByName(_linked(with_hub, sets)).checkpoint()
-            labels = connected_components(links)
+    left = _apart(pairs, labels)
+    if any_large:
         mixed = _across(large, labels).checkpoint()
         other = mixed.select("signature", F.col("key").alias("b"), F.col("label").alias("label_b"))
-        left = (mixed.withColumnRenamed("key", "a").join(other, "signature").filter("label < label_b")
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        labels = connected_components(links.unionByName(_linked(left, sets)))
+        crossing = (mixed.withColumnRenamed("key", "a").join(other, "signature").filter("label < label_b")
+                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+        left = left.union(_passing(crossing, sizes, texts, whole=False)).distinct()
+    left = left.join(chosen, ["a", "b"], "left_anti").checkpoint()
+    if not left.isEmpty():
+        labels = connected_components(links.union(_passing(left, sizes, texts, whole=True)))
     return sizes, labels
 
 
