@@ -54,7 +54,7 @@ def test_sized_conf():
     small = sized_conf(10 * 1024 * 1024, cores=8)
     big = sized_conf(100 * 1024 ** 4, cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert big["spark.sql.shuffle.partitions"] == "100000"  # capped
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
     mid = sized_conf(1024 ** 4, cores=800)
     assert mid["spark.sql.shuffle.partitions"] == "4096"
 

@@ -55,18 +55,6 @@ def test_routing_is_a_projection(spark, data_root):
     assert "Exchange" not in text and "Join" not in text
 
 
-def test_estimate_broadcasts_only_a_checked_sample(spark, data_root):
-    source = str(data_root / "sf0.001")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = plan_text(project_time.estimate_new_project_time_rows(spark, source))
-        large = plan_text(project_time.estimate_new_project_time_rows(spark, source, max_broadcast_bytes=0))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in small and "LeftSemi" in small
-    assert "BroadcastHashJoin" not in large
-
-
 def test_small_batch_probes_the_history_without_shuffling_it(spark, data_root):
     from tidemark.operators.changes import probed_new_rows
 

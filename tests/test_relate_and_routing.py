@@ -58,17 +58,6 @@ def test_refresh_sorts_clears_empty_routes_and_reports_failures(spark, scratch):
     assert spark.read.parquet(f"{scratch}/us_csp_timesheet").count() == 0
 
 
-def test_flatten_as_sql_equals_dataframe_form(spark, data_root):
-    from tidemark.plans import ace
-    from tidemark.sources.tables import RawTables
-
-    t = RawTables(spark, str(data_root / "odd"))
-    a = ace.flatten(t("configurations"), t("configuration_questions"))
-    b = ace.flatten_sql(spark, t("configurations"), t("configuration_questions"))
-    assert a.columns == b.columns
-    assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
-
-
 def test_rebalanced_staging_holds_the_same_rows(spark, scratch):
     df = spark.createDataFrame([(i, ["Bank", "US CSP", "x", None][i % 4]) for i in range(40)], "id bigint, vertical string")
     plain, counts, dropped = stage_routes(df, "vertical", ROUTES, ["id"], folder=f"{scratch}/a")

@@ -70,14 +70,6 @@ def test_one_pass_equals_sequential_daily_loads(spark, scratch, data_root):
     assert have == sorted(want)
 
 
-def test_estimate_sampling_branch_is_close(spark, data_root):
-    source = str(data_root / "sf0.01")
-    exact = project_time.estimate_new_project_time_rows(spark, source).first()
-    sampled = project_time.estimate_new_project_time_rows(spark, source, sample_rows=1900).first()
-    assert sampled["source_rows"] == exact["source_rows"]
-    assert abs(sampled["est_new_rows"] - exact["est_new_rows"]) <= 0.1 * exact["est_new_rows"]
-
-
 def test_incremental_load_after_initial_load_appends_nothing(spark, scratch, data_root):
     raw = spark.read.parquet(str(data_root / "odd" / "project_time.parquet"))
     target = Target(f"{scratch}/fresh")

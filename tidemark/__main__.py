@@ -98,7 +98,7 @@ def main(argv: list[str] | None = None) -> int:
         root = _target(args.targets_root, args.format)
         _, report = timesheets.refresh(spark, RawTables(spark, args.source_dir)("timesheet_entries"),
                                        timesheets.vertical_targets(root))
-        result = {"targets": [r.asDict() for r in report.collect()]}
+        result = {"targets": [r.asDict() for r in report.collect()], "failed": len(timesheets.failed_targets(report))}
     elif args.command == "land-files":
         receipts = land_files(spark.read.parquet(args.manifest))
         receipts.write.mode("overwrite").parquet(args.receipts)

@@ -30,24 +30,15 @@ def with_fingerprint(df: DataFrame, name: str, cols: Sequence[str] | None = None
     return df.withColumn(name, fingerprint(df, cols))
 
 
-def stored_keys(existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct key values of ``existing``.
-
-    History targets hold many copies of a fingerprint (re-appended loads). Deduplicating first
-    is a map-side partial aggregation, so the shuffle carries each key about once per task, no
-    key piles up on one reducer, and the anti join reuses the aggregation's hash partitioning.
-    """
-    return existing.select(*keys).distinct()
-
-
 def anti_join(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``incoming`` whose key equals no key of ``existing``; NULL keys never match.
 
     Incoming duplicates are all kept. The join strategy is left to the planner: it broadcasts the
-    existing keys only when their measured size is under the broadcast threshold, and adaptive
-    execution splits skewed incoming partitions.
+    existing keys only when their measured size is under the broadcast threshold. The existing keys
+    are joined as they are: an aggregation below the join would keep adaptive execution from
+    splitting the partition of a key that many incoming rows share.
     """
-    return incoming.join(stored_keys(existing, keys), list(keys), "left_anti")
+    return incoming.join(existing.select(*keys), list(keys), "left_anti")
 
 
 def new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None,
@@ -63,9 +54,11 @@ def new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None,
     return with_load_time(delta.select(hash_col, *business), time_col, at)
 
 
-# Largest set of incoming fingerprints a load broadcasts to probe the target with (about 100 bytes
-# per fingerprint in the broadcast hash table). Beyond it the load shuffles both sides.
+# Largest set of incoming fingerprints a load broadcasts to probe the target with. Beyond it the
+# load shuffles both sides.
 PROBE_BROADCAST_BYTES = 256 * 1024 * 1024
+# What one fingerprint takes in the broadcast hash table.
+PROBE_KEY_BYTES = 240
 
 
 def probed_new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None,
@@ -73,9 +66,9 @@ def probed_new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None
                     max_broadcast_bytes: int = PROBE_BROADCAST_BYTES) -> DataFrame:
     """The same rows as :func:`new_rows`, planned for a small batch against a large target.
 
-    The batch's distinct fingerprints are staged first, counted by an observation on that same
-    write (one job over the batch).
-    When they fit in ``max_broadcast_bytes`` they are broadcast, the target's fingerprints are
+    The fingerprinted batch is staged first, counted by an observation on that same write; the
+    source is read only then, so rows that reach it later wait for the next load. When its
+    fingerprints fit in ``max_broadcast_bytes`` they are broadcast, the target's fingerprints are
     probed against them inside its scan tasks (the target is never shuffled, however large it
     has grown), and the batch is anti-joined with the few fingerprints found, also broadcast
     since they are a subset of the checked set. A larger batch takes the shuffle anti join of
@@ -90,14 +83,15 @@ def probed_new_rows(source: DataFrame, stored: DataFrame, hash_col: str, at=None
 def unstored(hashed: DataFrame, stored: DataFrame, hash_col: str,
              max_broadcast_bytes: int = PROBE_BROADCAST_BYTES) -> DataFrame:
     """Rows of ``hashed`` whose ``hash_col`` value is not in ``stored``, by broadcast probe when
-    the distinct incoming values fit in ``max_broadcast_bytes`` (checked by one staging write
-    with an observation), by :func:`anti_join` otherwise."""
+    the incoming values fit in ``max_broadcast_bytes``, by :func:`anti_join` otherwise.
+
+    ``hashed`` is computed once, into a staged copy that both ways read."""
     counted = Observation()
-    keys = stage(hashed.select(hash_col).distinct().observe(counted, F.count(F.lit(1)).alias("n")), "keys")
-    if counted.get["n"] * 100 > max_broadcast_bytes:
-        return anti_join(hashed, stored.select(hash_col), [hash_col])
-    found = stored.select(hash_col).join(F.broadcast(keys), hash_col, "left_semi").distinct()
-    return hashed.join(F.broadcast(found), hash_col, "left_anti")
+    batch = stage(hashed.observe(counted, F.count(F.lit(1)).alias("n")), "batch")
+    if counted.get["n"] * PROBE_KEY_BYTES > max_broadcast_bytes:
+        return anti_join(batch, stored, [hash_col])
+    found = stored.select(hash_col).join(F.broadcast(batch.select(hash_col)), hash_col, "left_semi").distinct()
+    return batch.join(F.broadcast(found), hash_col, "left_anti")
 
 
 def append_new_rows(spark: SparkSession, source: DataFrame, target: Target, hash_col: str, at=None,

@@ -14,7 +14,7 @@ def attach_children(parent: DataFrame, child: DataFrame, keys: Sequence[str]) ->
     Children with no parent vanish and NULL keys never match. The key columns come first,
     followed by the remaining parent and then child columns.
 
-    It is written as an inner join (matched rows) plus an anti join against the distinct child
+    It is written as an inner join (matched rows) plus an anti join against the child
     keys (parents with no child), which is the same result as a left outer join. The reason is
     skew: when one parent has a large share of all children, adaptive execution can split the
     skewed partition of an inner join on either side, but a left outer join only on the parent
@@ -22,7 +22,7 @@ def attach_children(parent: DataFrame, child: DataFrame, keys: Sequence[str]) ->
     """
     keys = list(keys)
     matched = parent.join(child, keys, "inner")
-    lonely = parent.join(child.select(*keys).distinct(), keys, "left_anti")
+    lonely = parent.join(child.select(*keys), keys, "left_anti")
     extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in child.schema.fields if f.name not in keys]
     return matched.unionByName(lonely.select(*lonely.columns, *extra))
 
@@ -32,14 +32,13 @@ def unmatched_children(child: DataFrame, parent: DataFrame, keys: Sequence[str],
     """Children the flattening drops, with ``reason``.
 
     ``reasons[0]`` when no parent has the child's ``id_key``, else ``reasons[1]`` (the id agrees
-    but another key differs or is NULL). Both tests are anti/semi joins against distinct parent
-    keys, so parents shuffle once per key set and no pair of rows is ever built.
+    but another key differs or is NULL). The first test is an anti join on the plain keys, so
+    that a key many children share can be split; no pair of rows is ever built.
     """
     others = [k for k in keys if k != id_key]
     parent_keys = parent.select(*keys).where(F.col(id_key).isNotNull())
     for k in others:
         parent_keys = parent_keys.where(F.col(k).isNotNull())
-    parent_keys = parent_keys.distinct()
     parent_ids = parent.select(id_key).where(F.col(id_key).isNotNull()).distinct()
     unmatched = child.join(parent_keys, list(keys), "left_anti")
     known = parent_ids.withColumn("_known", F.lit(True))

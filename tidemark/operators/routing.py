@@ -114,9 +114,9 @@ def refresh_routes(spark: SparkSession, staged: DataFrame, routes: Routes, targe
     """Replace every configured target with its staged rows, sorted by ``order_by`` (ascending,
     NULLs first), even a target that gets no rows.
 
-    Each target reads only its own staged folder (partition pruning). The remaining columns
-    follow ``order_by`` as tie-breakers: ties may come in any order, and the extra keys let the
-    range partitioner split one very frequent ``order_by`` value over several tasks. When
+    Each target reads only its own staged folder (partition pruning). A hash of the row
+    follows ``order_by``: ties may come in any order, and it lets the range partitioner split one
+    very frequent ``order_by`` value over several tasks while its samples stay narrow. When
     ``counts`` (from the staging pass) show a target has at most ``single_task_rows`` rows, one
     task sorts it into one file instead, which skips the range partitioner's sampling job; the
     size is checked before that path is taken. Targets are replaced concurrently, up to
@@ -130,8 +130,7 @@ def refresh_routes(spark: SparkSession, staged: DataFrame, routes: Routes, targe
         n = counts[name] if counts is not None else None
         rows = staged.where(F.col(label) == F.lit(name)).drop(label)
         if order_by:
-            keys = list(order_by) + [c for c in rows.columns if c not in order_by]
-            sort_keys = [F.col(c).asc_nulls_first() for c in keys]
+            sort_keys = [*(F.col(c).asc_nulls_first() for c in order_by), F.xxhash64(*rows.columns)]
             if n is not None and n <= single_task_rows:
                 rows = rows.coalesce(1).sortWithinPartitions(*sort_keys)
             else:
@@ -140,7 +139,7 @@ def refresh_routes(spark: SparkSession, staged: DataFrame, routes: Routes, targe
             replace_table(rows, targets[name])
             return (name, value, n, None)
         except Exception as err:
-            return (name, value, n, f"{type(err).__name__}: {err}"[:2000])
+            return (name, value, n, f"{type(err).__name__}: {err}")
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(routes)))) as pool:
         futures = [pool.submit(replace_one, value, name) for value, name in routes]

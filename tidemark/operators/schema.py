@@ -105,8 +105,13 @@ def resolve_choice(df: DataFrame, column: str, choices: Sequence[str], path: str
     """
     name = name or column
     field_type = dict((f.name, f.dataType) for f in df.schema.fields)[column]
-    v = F.col(column) if isinstance(field_type, T.VariantType) else F.try_parse_json(F.col(column))
-    item = F.try_variant_get(v, path, "variant")
+    if isinstance(field_type, T.VariantType):
+        item = F.try_variant_get(F.col(column), path, "variant")
+    else:
+        # Inside an array, text after the value is an error or a second element.
+        v = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
+        alone = F.try_variant_get(v, "$[1]", "variant").isNull()
+        item = F.when(alone, F.try_variant_get(v, "$[0]" + path[1:], "variant"))
     tag = F.schema_of_variant(item)
     out = df
     for choice in choices:

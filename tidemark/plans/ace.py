@@ -29,17 +29,6 @@ from tidemark.sources.targets import Target, append_table, read_target, stage
 COLUMNS = names(ACE_COLUMNS)
 DEFAULT_AT = "2024-01-01T00:00:00+00:00"
 
-# The flattening, as SQL over two views: each configuration of the wanted types with its
-# questions of the same id and type.
-FLATTEN_SQL = """
-SELECT c.config_id, c.dash_config_name AS config_name, c.site_id, c.site_name, c.`status`,
-       c.additional_data, cq.question, cq.answer, c.config_type
-FROM {configs} c
-LEFT JOIN {questions} cq ON c.config_id = cq.config_id AND c.config_type = cq.config_type
-WHERE c.config_type IN ({types})
-"""
-
-
 def flatten(configs: DataFrame, questions: DataFrame, types: Sequence[str] | None = ACE_TYPES,
             keep: Sequence[str] = ()) -> DataFrame:
     """Configurations (of ``types``, exact match; all when None) left-joined to their questions on
@@ -55,14 +44,6 @@ def flatten(configs: DataFrame, questions: DataFrame, types: Sequence[str] | Non
     return joined.select(*COLUMNS, *keep)
 
 
-def flatten_sql(spark: SparkSession, configs: DataFrame, questions: DataFrame,
-                types: Sequence[str] = ACE_TYPES) -> DataFrame:
-    """The same flattening written as SQL over the two frames."""
-    type_list = ", ".join("'" + t.replace("'", "''") + "'" for t in types)
-    return spark.sql(FLATTEN_SQL.format(configs="{configs}", questions="{questions}", types=type_list),
-                     configs=configs, questions=questions)
-
-
 def new_ace_rows(configs: DataFrame, questions: DataFrame, stored: DataFrame, at=None) -> DataFrame:
     """Flattened ACE rows whose fingerprint is not in ``stored``, hash first, stamped ``at``."""
     return new_rows(flatten(configs, questions), stored, ACE_SHA, at)
@@ -136,14 +117,6 @@ def config_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(raw.isin(list(ACE_TYPES)), F.lit(False)).alias("used_by_ace_load"))
 
 
-def repair_ace_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ACE history with each stored fingerprint once: the copy with the least load instant,
-    and how many copies carried the fingerprint."""
-    history = RawTables(spark, source_dir)("ace_config_history").select(ACE_SHA, *COLUMNS, "insert_date")
-    first = first_version(history, [ACE_SHA], ["insert_date"])
-    return first.select(ACE_SHA, *COLUMNS, "insert_date", F.col("_n").cast("bigint").alias("n_copies"))
-
-
 def repair_history(spark: SparkSession, history: DataFrame, target: Target) -> DataFrame:
     """Replace ``target`` with the deduplicated ACE history; returns the rows written.
 

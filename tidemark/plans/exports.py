@@ -22,7 +22,7 @@ def manifest(exports: DataFrame, landing: str) -> DataFrame:
     ``..``) gets no destination, so that row is reported as failed instead of being copied.
     """
     name = F.col("export_name")
-    unsafe = (name.isNull() | name.contains("/") | name.contains("\\") | name.isin("", ".", ".."))
+    unsafe = (name.isNull() | name.contains("/") | name.isin("", ".", ".."))
     dest = F.when(~unsafe, F.concat(F.lit(landing.rstrip("/") + "/"), F.col("export_id").cast("string"),
                                     F.lit("/"), name))
     return exports.select("export_id", "modified_at", "source_uri", dest.alias("dest_uri"))

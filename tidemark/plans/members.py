@@ -40,7 +40,7 @@ def load_members_ignoring_last_login(spark: SparkSession, source_dir: str, at=DE
     stable = [c for c in COLUMNS if c != "last_login"]
     history = tables("member_list_history")
     stored = history.select(fingerprint(history, stable).alias("stable_sha"))
-    return new_rows(mapped(tables("member_list")), stored, "stable_sha", at, cols=stable)
+    return new_rows(mapped(require_schema(tables("member_list"), MEMBER_COLUMNS, "member_list")), stored, "stable_sha", at, cols=stable)
 
 
 def current_members_from_history(spark: SparkSession, source_dir: str) -> DataFrame:

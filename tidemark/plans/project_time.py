@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import fingerprint
@@ -56,6 +56,7 @@ def initial_load(spark: SparkSession, source: DataFrame, target: Target, at=None
         raise ValueError("initial_load needs target_absent=True; use load() for an existing target")
     if target_exists(spark, target):
         raise ValueError(f"target {target.location!r} already exists; use load()")
+    require_schema(source, PROJECT_TIME_COLUMNS, "project_time")
     rows = mapped(source)
     out = with_load_time(rows.select(fingerprint(rows).alias(PROJECT_TIME_SHA), *COLUMNS), "insert_date", at)
     staged = stage(out, "initial")
@@ -65,6 +66,7 @@ def initial_load(spark: SparkSession, source: DataFrame, target: Target, at=None
 
 def _with_day(source: DataFrame) -> DataFrame:
     """Mapped rows with their UTC extraction day and fingerprint (independent of session zone)."""
+    require_schema(source, PROJECT_TIME_COLUMNS, "project_time")
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("extracted_at")) / F.lit(86_400_000_000)).cast("int"))
     rows = apply_mapping(source.withColumn("_day", day), [("_day", "date", "_day", "date")] + mapping(PROJECT_TIME_COLUMNS))
     return rows.withColumn(PROJECT_TIME_SHA, fingerprint(rows, COLUMNS))
@@ -203,13 +205,6 @@ def bookmark_gap_project_time(spark: SparkSession, source_dir: str, mark=LATEST_
         "report_row_id", "extracted_at", PROJECT_TIME_SHA)
 
 
-def bookmarked_new_rows(source: DataFrame, stored: DataFrame, mark, at=None) -> DataFrame:
-    """The incremental load restricted to rows extracted after ``mark`` (all rows when NULL)."""
-    if mark is not None:
-        source = source.where(F.col("extracted_at") > instant_lit(mark))
-    return new_project_time_rows(source, stored, at)
-
-
 def bookmarked_load(spark: SparkSession, source: DataFrame, target: Target, marks, at=None,
                     mark_name: str = "project_time") -> DataFrame:
     """Incremental load that reads only rows extracted after the stored mark, then advances the
@@ -232,49 +227,23 @@ def load_project_time_ignoring_refresh(spark: SparkSession, source_dir: str, at=
     and, from their own columns, for the target rows, so refresh-only changes are not new."""
     tables = RawTables(spark, source_dir)
     stable = COLUMNS[:-1]
-    rows = mapped(tables("project_time"))
+    rows = mapped(require_schema(tables("project_time"), PROJECT_TIME_COLUMNS, "project_time"))
     history = tables("project_time_history")
     stored = history.select(fingerprint(history, stable).alias("stable_sha"))
     return new_rows(rows, stored, "stable_sha", at, cols=stable)
 
 
-# Sources larger than this many rows are sampled by the estimate; smaller ones are counted.
-ESTIMATE_SAMPLE_ROWS = 2_000_000
-# Largest set of sampled fingerprints the estimate broadcasts (about 100 bytes per fingerprint in
-# the broadcast hash table); above it the stored side is joined with a shuffle instead.
-ESTIMATE_BROADCAST_BYTES = 256 * 1024 * 1024
-
+def estimate_new_project_time_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Before a large load: how many rows the source has and how many of them the load would append.
 
-def estimate_new_project_time_rows(spark: SparkSession, source_dir: str,
-                                   sample_rows: int = ESTIMATE_SAMPLE_ROWS, seed: int = 17,
-                                   max_broadcast_bytes: int = ESTIMATE_BROADCAST_BYTES) -> DataFrame:
-    """Before a large load: the exact source row count and an estimate of how many rows the
-    load would append.
-
-    A Bernoulli sample of source rows (about ``sample_rows``; the whole table when smaller) is
-    fingerprinted and staged. Sampling rows, not fingerprints, keeps a heavily repeated row from
-    swinging the estimate. The distinct sampled fingerprints are counted; when they fit in
-    ``max_broadcast_bytes`` they are broadcast and the stored fingerprints are probed against
-    them inside the scan tasks, so neither the history nor the source is shuffled; above that
-    size the planner joins with a shuffle. The sampled rows whose fingerprint was not found,
-    scaled up by the sampling fraction, are the estimate (exact when nothing is sampled).
+    Both are counted, from the fingerprints alone; no other column leaves the scan.
     """
     tables = RawTables(spark, source_dir)
-    raw = tables("project_time")
-    total = raw.count()
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    sample = raw if fraction >= 1.0 else raw.sample(fraction=fraction, seed=seed)
-    rows = mapped(sample)
-    sampled = stage(rows.select(fingerprint(rows, COLUMNS).alias(PROJECT_TIME_SHA)), "estimate")
-    counted = Observation()
-    keys = stage(sampled.distinct().observe(counted, F.count(F.lit(1)).alias("n")), "estimate_keys")
-    n_keys = counted.get["n"]
-    probe = F.broadcast(keys) if n_keys * 100 <= max_broadcast_bytes else keys
-    found = tables("project_time_history").select(PROJECT_TIME_SHA).join(probe, PROJECT_TIME_SHA, "left_semi")
-    missing = sampled.join(found.distinct(), PROJECT_TIME_SHA, "left_anti")
-    return missing.agg(
-        F.lit(total).cast("bigint").alias("source_rows"),
-        (F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("est_new_rows"))
+    rows = mapped(tables("project_time"))
+    hashed = rows.select(fingerprint(rows, COLUMNS).alias(PROJECT_TIME_SHA))
+    missing = anti_join(hashed, tables("project_time_history"), [PROJECT_TIME_SHA])
+    return missing.agg(F.lit(hashed.count()).cast("bigint").alias("source_rows"),
+                       F.count(F.lit(1)).cast("double").alias("est_new_rows"))
 
 
 def pending_project_time_by_project(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -101,7 +101,8 @@ def latest_timesheet_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)("timesheet_entries")
     # Exact repeats count once: reduce to distinct rows first (a hash aggregation, partial before
     # the shuffle), then one row per entry from its distinct versions.
-    distinct_rows = raw.distinct()
+    # Dealing rows out by entry first lets both steps share one shuffle.
+    distinct_rows = raw.repartition("time_entry_id").distinct()
     latest = latest_version(distinct_rows, ["time_entry_id"], ["loaded_at"], count_rows="n_versions")
     return latest.select(*raw.columns, "n_versions")
 
@@ -126,15 +127,14 @@ def bookmarked_timesheet_read(spark: SparkSession, source_dir: str, mark=None) -
 
 def vertical_rows(source: DataFrame, vertical: str) -> DataFrame:
     """One vertical's entries (exact match), 13 reporting columns, ordered by member name
-    ascending with NULLs first (by code point). The other columns break ties, so one very busy
+    ascending with NULLs first (by code point). A hash of the row breaks ties, so one very busy
     member still spreads over several range partitions of the sort."""
     return (source.where(F.col("vertical") == F.lit(vertical)).select(*TIMESHEET_REPORT_COLUMNS)
             .orderBy(*_sort_keys()))
 
 
 def _sort_keys():
-    keys = ["member_name"] + [c for c in TIMESHEET_REPORT_COLUMNS if c != "member_name"]
-    return [F.col(c).asc_nulls_first() for c in keys]
+    return [F.col("member_name").asc_nulls_first(), F.xxhash64(*TIMESHEET_REPORT_COLUMNS)]
 
 
 def vertical_timesheet_extract(spark: SparkSession, source_dir: str, vertical: str = "Bank",
@@ -177,6 +177,15 @@ def refresh(spark: SparkSession, source: DataFrame, targets: Mapping[str, Target
     return staged, report
 
 
+class RefreshFailed(RuntimeError):
+    """Some targets of a refresh still hold their old rows."""
+
+
+def failed_targets(report: DataFrame) -> dict[str, str]:
+    """The targets that a refresh report lists as failed, with their errors."""
+    return {r[0]: r["error"] for r in report.where("error IS NOT NULL").collect()}
+
+
 def vertical_targets(root: Target) -> dict[str, Target]:
     """The eight vertical tables in the store of ``root`` (folders under it for files, tables of
     the same database or catalog otherwise)."""
@@ -189,10 +198,12 @@ def _targets(out_dir: str) -> dict[str, Target]:
 
 def refresh_vertical_timesheets(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the eight vertical tables under ``out_dir``; returns their new contents, each
-    labelled with its table."""
+    labelled with its table. Raises :class:`RefreshFailed` once all were tried if any failed."""
     out_dir = out_dir or work_folder(spark, "timesheets")
     targets = _targets(out_dir)
-    staged, _ = refresh(spark, RawTables(spark, source_dir)("timesheet_entries"), targets, f"{out_dir}/_staged")
+    staged, report = refresh(spark, RawTables(spark, source_dir)("timesheet_entries"), targets, f"{out_dir}/_staged")
+    if failed := failed_targets(report):
+        raise RefreshFailed(f"targets not replaced: {failed}")
     return read_tables(spark, targets, staged.drop(LABEL).schema)
 
 
@@ -269,7 +280,8 @@ def route_new_entries(spark: SparkSession, source: DataFrame, tables_root: str,
     The batch counterpart of the streaming routing: each ``target_table=<name>`` folder under
     ``tables_root`` is one vertical table. The routed rows are staged first, so the append and
     the returned frame are the same rows, and the mark moves only once the append has
-    succeeded: a failed run is repeated in full by the next one.
+    succeeded. A failed run is repeated in full by the next one; if it stopped between the append
+    and the mark, its rows are then appended twice.
     """
     mark = marks.get(mark_name)
     rows, nxt = read_incremental(source, "loaded_at", mark)

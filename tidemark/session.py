@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def sized_conf(input_bytes: int, cores: int, max_partitions: int = 100_000) -> dict[str, str]:
+def sized_conf(input_bytes: int, cores: int) -> dict[str, str]:
     """Session settings for a load over ``input_bytes`` of input on ``cores`` executor cores.
 
     Shuffle partitions start at about one per ``TARGET_PARTITION_BYTES`` of input (at least two
@@ -33,7 +33,7 @@ def sized_conf(input_bytes: int, cores: int, max_partitions: int = 100_000) -> d
     partitions = max(2 * cores, -(-input_bytes // TARGET_PARTITION_BYTES))
     conf = dict(RECOMMENDED_CONF)
     conf.update({
-        "spark.sql.shuffle.partitions": str(min(partitions, max_partitions)),
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     })

@@ -55,10 +55,10 @@ def copy_file(source_uri: str, dest_uri: str) -> tuple[int, str]:
     """Copy one file unchanged via a temporary name; return (bytes copied, SHA-256 hex)."""
     src_fs, src_path = filesystem_for(source_uri)
     dst_fs, dst_path = filesystem_for(dest_uri)
-    parent, base = posixpath.split(dst_path)
+    parent, _ = posixpath.split(dst_path)
     if parent:
         dst_fs.create_dir(parent, recursive=True)
-    tmp_path = posixpath.join(parent, f".landing-{uuid.uuid4().hex}-{base}")
+    tmp_path = posixpath.join(parent, f".landing-{uuid.uuid4().hex}")
     digest = hashlib.sha256()
     n = 0
     try:
@@ -98,7 +98,7 @@ def _copy_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Itera
             except Exception as err:
                 sizes.append(None)
                 digests.append(None)
-                errors.append(f"{type(err).__name__}: {err}"[:2000])
+                errors.append(f"{type(err).__name__}: {err}")
         cols = {name: batch.column(name) for name in batch.schema.names}
         cols["n_bytes"] = pa.array(sizes, pa.int64())
         cols["sha256"] = pa.array(digests, pa.string())

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.targets import is_missing
+
 _SCHEMA = T.StructType([
     T.StructField("name", T.StringType(), False),
     T.StructField("mark_micros", T.LongType(), True),
@@ -58,8 +60,10 @@ class MarkStore:
         """The latest committed mark of ``name``, or None before its first commit."""
         try:
             log = self.spark.read.schema(_SCHEMA).parquet(self.location)
-        except AnalysisException:
-            return None
+        except AnalysisException as err:
+            if is_missing(err):
+                return None
+            raise
         row = (log.where(F.col("name") == name)
                .agg(F.max_by("mark_micros", "committed_micros").alias("m"), F.count(F.lit(1)).alias("n"))
                .first())

@@ -65,7 +65,8 @@ class Target:
         return Target(f"{self.location.rstrip('/')}/{name}", self.format, self.options)
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def is_missing(err: AnalysisException) -> bool:
+    """Whether ``err`` says that a path or table does not exist, as opposed to being unreadable."""
     cond = (err.getCondition() or "") if hasattr(err, "getCondition") else ""
     return cond in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND") or "Path does not exist" in str(err)
 
@@ -86,7 +87,7 @@ def read_target(spark: SparkSession, target: Target, columns: Sequence[str] | No
         else:
             df = spark.read.format(target.format).options(**target.options).load(target.location)
     except AnalysisException as err:
-        if missing_schema is not None and _is_missing(err):
+        if missing_schema is not None and is_missing(err):
             return spark.createDataFrame([], missing_schema).select(*(columns or missing_schema.names))
         raise TargetUnavailable(f"cannot read target {target.location!r}: {err}") from err
     except Exception as err:
@@ -107,7 +108,7 @@ def target_exists(spark: SparkSession, target: Target) -> bool:
         return True
     except TargetUnavailable as err:
         cause = err.__cause__
-        if isinstance(cause, AnalysisException) and _is_missing(cause):
+        if isinstance(cause, AnalysisException) and is_missing(cause):
             return False
         raise
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.changes import anti_join, probed_new_rows
-from tidemark.plans.declarations import PROJECT_TIME_SHA
+from tidemark.operators.changes import probed_new_rows, unstored
+from tidemark.operators.schema import require_schema
+from tidemark.plans.declarations import PROJECT_TIME_COLUMNS, PROJECT_TIME_SHA
 from tidemark.plans.project_time import mapped
 from tidemark.sources.files import filesystem_for
 from tidemark.sources.targets import Target, append_table, read_target, stage
@@ -39,6 +40,7 @@ def start(spark: SparkSession, source_folder: str, schema: T.StructType, target:
     ``available_now`` processes what is there and stops; otherwise ``processing_time`` sets the
     trigger interval of a continuously running load.
     """
+    require_schema(spark.createDataFrame([], schema), PROJECT_TIME_COLUMNS, "project_time")
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -49,11 +51,12 @@ def start(spark: SparkSession, source_folder: str, schema: T.StructType, target:
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{deltas}/batch_id={batch_id}"
         if committed(folder):
-            delta = spark.read.parquet(folder)
+            # A replayed batch: some of its rows may have been appended before the failure.
+            replayed = spark.read.parquet(folder)
+            pending = unstored(replayed, read_target(spark, target, [PROJECT_TIME_SHA]), PROJECT_TIME_SHA)
         else:
             stored = read_target(spark, target, [PROJECT_TIME_SHA])
-            delta = stage(probed_new_rows(mapped(batch), stored, PROJECT_TIME_SHA, at), "stream", folder=folder)
-        pending = anti_join(delta, read_target(spark, target, [PROJECT_TIME_SHA]), [PROJECT_TIME_SHA])
+            pending = stage(probed_new_rows(mapped(batch), stored, PROJECT_TIME_SHA, at), "stream", folder=folder)
         append_table(pending, target)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
