@@ -3,8 +3,8 @@
 Documents link when their sets of five-word shingles have a similarity of 0.8 or more. The join
 indexes a prefix of each set under one global order, rare shingles first:
 
-- Rare shingles are indexed alone. A document that has more of them than it may lack in a partner
-  needs no more than that many plus one.
+- Rare shingles are indexed alone. A document indexes as many as it may lack in a partner plus a
+  twentieth of its set; partners then share at least that twentieth, and pairs with less are dropped.
 - Otherwise the prefix extends into the frequent shingles, which are indexed as combinations of two
   neighbours in the order. A passage shared by many documents then brings together only those that
   consist of little else.
@@ -40,6 +40,8 @@ FREQUENT_SHARE = 1 / 1000
 BLOCK_DOCUMENTS = 8000
 # Signatures of more documents than this are joined hub by hub.
 GROUP_DOCUMENTS = 256
+# One in so many shingles of a set must be shared within the index for a pair to be compared.
+SHARED_PART = 20
 # The part of each set that is compared first, in the order of the hashes.
 FIRST_PART = 1 / 4
 
@@ -96,23 +98,24 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield frequent(block, kind)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index entries of a set, and how many of its shingles come before each in the order (0 for
-    combinations). Two sets that link have an entry in common. ``frequent`` is ascending."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+    """The index entries of a set, and how many of them a set that links has at least, unless that
+    set's own number is smaller. ``frequent`` is ascending."""
     n = len(shingles)
     if n < 4:  # no other set can be similar enough
-        return shingles[:0], np.empty(0, np.int64)
+        return shingles[:0], 1
     place = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     common = frequent[place] == shingles if len(frequent) else np.zeros(n, dtype=bool)
     rare = shingles[~common]
     lacking = n * (100 - MIN_PERCENT) // 100
     if len(rare) > lacking:
-        return rare[:lacking + 1], np.arange(lacking + 1)
+        shared = min(max(1, n // SHARED_PART), len(rare) - lacking)
+        return rare[:lacking + shared], shared
     # A shingle that one side lacks breaks two pairs of neighbours, one that it adds breaks one.
     reach = 2 * n * (100 - MIN_PERCENT) // 100 - 2 * len(rare) + 2
     run = shingles[common][:reach]
     pairs = mix(run[:-1] * np.uint64(3) + mix(run[1:]))
-    return np.concatenate([rare, pairs]), np.append(np.arange(len(rare)), np.zeros(len(pairs), np.int64))
+    return np.concatenate([rare, pairs]), 1
 
 
 def _index(frequent: np.ndarray):
@@ -121,13 +124,13 @@ def _index(frequent: np.ndarray):
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
-                found, places, keys, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], []
+                found, keys, sizes, least = [np.empty(0, np.uint64)], [], [], []
                 for own in shingle_sets(part.column("text")):
                     if (key := set_key(own)) not in seen:
                         seen.add(key)
-                        entries, before = signatures(own, frequent)
+                        entries, shared = signatures(own, frequent)
                         found.append(entries)
-                        places.append(before)
+                        least.append(shared)
                         keys.append(key)
                         sizes.append(len(own))
                 times = [len(f) for f in found[1:]]
@@ -135,7 +138,7 @@ def _index(frequent: np.ndarray):
                     [pa.array(np.concatenate(found).astype(np.int64)),
                      pa.array(np.repeat(np.array(keys, np.int64), times)),
                      pa.array(np.repeat(np.array(sizes, np.int32), times)),
-                     pa.array(np.concatenate(places).astype(np.int32))], ["signature", "key", "n", "before"])
+                     pa.array(np.repeat(np.array(least, np.int32), times))], ["signature", "key", "n", "least"])
     return run
 
 
@@ -145,10 +148,10 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows of signatures with more than ``GROUP_DOCUMENTS`` keys come out as they are, with a null
     partner. At most one group of that size and a buffer of pairs are in memory.
     """
-    def out(a, b, signature=None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.nulls(len(a), pa.int64()) if signature is None else pa.array(signature), pa.array(a),
-             pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)], ["signature", "a", "b"])
+    def out(a, b=None, signature=None, least=None, shared=None) -> pa.RecordBatch:
+        columns = {"signature": signature, "a": a, "b": b, "least": least, "shared": shared}
+        return pa.RecordBatch.from_pydict(
+            {name: pa.nulls(len(a), pa.int64()) if c is None else pa.array(c) for name, c in columns.items()})
 
     pairs: list[np.ndarray] = []
     rest = np.empty((0, 4), np.int64)
@@ -170,22 +173,27 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, rows = rows[keep:], rows[:keep]
         flags = np.repeat(is_large, lengths)[:keep]
         if flags.any():
-            yield out(rows[flags, 1], None, rows[flags, 0])
+            yield out(rows[flags, 1], signature=rows[flags, 0])
         rows = rows[~flags]
         for step in range(1, GROUP_DOCUMENTS):
             same = rows[step:, 0] == rows[:-step, 0]
             if not same.any():
                 break
             x, y = rows[:-step][same], rows[step:][same]
-            # What two sets share follows their first common shingle, so it must come early in both.
-            needed = -(-MIN_PERCENT * (x[:, 2] + y[:, 2]) // (100 + MIN_PERCENT))
-            close = (x[:, 1] != y[:, 1]) & (x[:, 3] + needed <= x[:, 2]) & (y[:, 3] + needed <= y[:, 2])
-            pairs.append(np.stack([np.minimum(x[close, 1], y[close, 1]), np.maximum(x[close, 1], y[close, 1])], axis=1))
+            close = (x[:, 1] != y[:, 1]) & (100 * x[:, 2] >= MIN_PERCENT * y[:, 2])  # sorted by size
+            x, y = x[close], y[close]
+            pairs.append(np.stack([np.minimum(x[:, 1], y[:, 1]), np.maximum(x[:, 1], y[:, 1]),
+                                   np.minimum(x[:, 3], y[:, 3]), np.ones(len(x), np.int64)], axis=1))
         if pairs and (last or sum(map(len, pairs)) > 500_000):
-            unique = np.unique(np.concatenate(pairs), axis=0)
+            rows = np.concatenate(pairs)
+            rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+            starts = np.flatnonzero(np.append(True, (np.diff(rows[:, :2], axis=0) != 0).any(axis=1))[:len(rows)])
+            unique = rows[starts]
+            if len(unique):
+                unique[:, 3] = np.add.reduceat(rows[:, 3], starts)
             pairs = [] if last or len(unique) > 250_000 else [unique]
             if not pairs:
-                yield out(unique[:, 0], unique[:, 1])
+                yield out(unique[:, 0], unique[:, 1], least=unique[:, 2], shared=unique[:, 3])
 
     for batch in batches:
         rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)], axis=1)
@@ -317,10 +325,11 @@ def set_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> t
     frequent = counted.filter(F.col("documents") >= max(16, least)).select("shingle").toArrow()
     frequent = np.sort(frequent.column(0).to_numpy().astype(np.uint64))
 
-    entries = texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int, before int")
+    entries = texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int, least int")
     found = (entries.repartition("signature").sortWithinPartitions("signature", "n", "key")
-             .mapInArrow(_candidates, "signature long, a long, b long").checkpoint())
-    pairs = found.filter("b is not null").select("a", "b").distinct().checkpoint()
+             .mapInArrow(_candidates, "signature long, a long, b long, least long, shared long").checkpoint())
+    pairs = (found.filter("b is not null").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
+             .filter("shared >= least").select("a", "b").checkpoint())
     large = found.filter("b is null").select("signature", F.col("a").alias("key")).distinct().checkpoint()
 
     pairs = _passing(pairs, sizes, texts, whole=False)
