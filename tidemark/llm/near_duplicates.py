@@ -9,9 +9,10 @@ indexes a prefix of each set under one global order, rare shingles first:
   neighbours in the order. A passage shared by many documents then brings together only those that
   consist of little else.
 
-Candidates whose first parts differ too much are dropped; the others are verified on whole sets, so no
-link is lost or invented. Documents with equal sets are one vertex of the graph. Each set is first
-compared with a single candidate; after that, only pairs that no chain of links connects yet are.
+Sets that meet only in combinations share no rare shingle, so they share at most the frequent ones of
+either; pairs that cannot link under this bound are dropped. Documents with equal sets are one vertex of
+the graph. Each set is first compared with its most promising candidate; after that, only pairs that no
+chain of links connects yet are. Links are verified on whole sets, so none is lost or invented.
 
 Null and empty texts have no shingles and link with nothing; a text of fewer than five words is one
 shingle. Repeated rows are copies of each other.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,8 +43,6 @@ BLOCK_DOCUMENTS = 8000
 GROUP_DOCUMENTS = 256
 # One in so many shingles of a set must be shared within the index for a pair to be compared.
 SHARED_PART = 20
-# The part of each set that is compared first, in the order of the hashes.
-FIRST_PART = 1 / 4
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -98,24 +97,25 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield frequent(block, kind)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
-    """The index entries of a set, and how many of them a set that links has at least, unless that
-    set's own number is smaller. ``frequent`` is ascending."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
+    """The index entries of a set; how many of them a set that links has at least, unless that set's own
+    number is smaller; and per entry the most shingles that a set can share which has no entry before it.
+    ``frequent`` is ascending."""
     n = len(shingles)
     if n < 4:  # no other set can be similar enough
-        return shingles[:0], 1
+        return shingles[:0], 1, np.empty(0, np.int64)
     place = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     common = frequent[place] == shingles if len(frequent) else np.zeros(n, dtype=bool)
     rare = shingles[~common]
     lacking = n * (100 - MIN_PERCENT) // 100
     if len(rare) > lacking:
         shared = min(max(1, n // SHARED_PART), len(rare) - lacking)
-        return rare[:lacking + shared], shared
+        return rare[:lacking + shared], shared, np.full(lacking + shared, n)
     # A shingle that one side lacks breaks two pairs of neighbours, one that it adds breaks one.
     reach = 2 * n * (100 - MIN_PERCENT) // 100 - 2 * len(rare) + 2
     run = shingles[common][:reach]
     pairs = mix(run[:-1] * np.uint64(3) + mix(run[1:]))
-    return np.concatenate([rare, pairs]), 1
+    return np.concatenate([rare, pairs]), 1, np.repeat([n, n - len(rare)], [len(rare), len(pairs)])
 
 
 def _index(frequent: np.ndarray):
@@ -124,12 +124,13 @@ def _index(frequent: np.ndarray):
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
-                found, keys, sizes, least = [np.empty(0, np.uint64)], [], [], []
+                found, most, keys, sizes, least = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], [], []
                 for own in shingle_sets(part.column("text")):
                     if (key := set_key(own)) not in seen:
                         seen.add(key)
-                        entries, shared = signatures(own, frequent)
+                        entries, shared, bound = signatures(own, frequent)
                         found.append(entries)
+                        most.append(bound)
                         least.append(shared)
                         keys.append(key)
                         sizes.append(len(own))
@@ -138,7 +139,8 @@ def _index(frequent: np.ndarray):
                     [pa.array(np.concatenate(found).astype(np.int64)),
                      pa.array(np.repeat(np.array(keys, np.int64), times)),
                      pa.array(np.repeat(np.array(sizes, np.int32), times)),
-                     pa.array(np.repeat(np.array(least, np.int32), times))], ["signature", "key", "n", "least"])
+                     pa.array(np.repeat(np.array(least, np.int32), times)),
+                     pa.array(np.concatenate(most).astype(np.int32))], ["signature", "key", "n", "least", "most"])
     return run
 
 
@@ -148,13 +150,13 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows of signatures with more than ``GROUP_DOCUMENTS`` keys come out as they are, with a null
     partner. At most one group of that size and a buffer of pairs are in memory.
     """
-    def out(a, b=None, signature=None, least=None, shared=None) -> pa.RecordBatch:
-        columns = {"signature": signature, "a": a, "b": b, "least": least, "shared": shared}
+    def out(a, b=None, signature=None, least=None, shared=None, n=None, most=None) -> pa.RecordBatch:
+        columns = {"signature": signature, "a": a, "b": b, "least": least, "shared": shared, "n": n, "most": most}
         return pa.RecordBatch.from_pydict(
             {name: pa.nulls(len(a), pa.int64()) if c is None else pa.array(c) for name, c in columns.items()})
 
     pairs: list[np.ndarray] = []
-    rest = np.empty((0, 4), np.int64)
+    rest = np.empty((0, 5), np.int64)
     large = None  # the large signature that the last batch ended in
 
     def work(rows: np.ndarray, last: bool) -> Iterator[pa.RecordBatch]:
@@ -173,14 +175,15 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, rows = rows[keep:], rows[:keep]
         flags = np.repeat(is_large, lengths)[:keep]
         if flags.any():
-            yield out(rows[flags, 1], signature=rows[flags, 0])
+            yield out(rows[flags, 1], signature=rows[flags, 0], n=rows[flags, 2], most=rows[flags, 4])
         rows = rows[~flags]
         for step in range(1, GROUP_DOCUMENTS):
             same = rows[step:, 0] == rows[:-step, 0]
             if not same.any():
                 break
             x, y = rows[:-step][same], rows[step:][same]
-            close = (x[:, 1] != y[:, 1]) & (100 * x[:, 2] >= MIN_PERCENT * y[:, 2])  # sorted by size
+            close = (x[:, 1] != y[:, 1]) & (
+                (100 + MIN_PERCENT) * np.minimum(x[:, 4], y[:, 4]) >= MIN_PERCENT * (x[:, 2] + y[:, 2]))
             x, y = x[close], y[close]
             pairs.append(np.stack([np.minimum(x[:, 1], y[:, 1]), np.maximum(x[:, 1], y[:, 1]),
                                    np.minimum(x[:, 3], y[:, 3]), np.ones(len(x), np.int64)], axis=1))
@@ -196,77 +199,54 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield out(unique[:, 0], unique[:, 1], least=unique[:, 2], shared=unique[:, 3])
 
     for batch in batches:
-        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)], axis=1)
+        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(5)], axis=1)
         yield from work(np.concatenate([rest, rows]), last=False)
     yield from work(rest, last=True)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set with its key and the hub to compare it with."""
-    yield from _with_sets(batches, lambda s: s.astype(np.int64), pa.int64())
-
-
-def _first_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same with the first part of each set only, and half of each hash."""
-    part = lambda s: (s[:int(len(s) * FIRST_PART) + 1] >> np.uint64(33)).astype(np.int32)
-    yield from _with_sets(batches, part, pa.int32())
-
-
-def _with_sets(batches: Iterator[pa.RecordBatch], of, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             sets = list(shingle_sets(part.column("text")))
             keys = np.array([set_key(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("hub"), pa.array(keys), pa.array(keys != part.column("hub").to_numpy()),
-                 pa.array([len(s) for s in sets], pa.int64()), pa.array([of(s) for s in sets], pa.list_(kind))],
-                ["hub", "key", "member", "n", "shingles"])
+                 pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))], ["hub", "key", "member", "shingles"])
 
 
-def similar(n_x: int, x: np.ndarray, n_y: int, y: np.ndarray) -> bool:
-    """Whether two whole sets link."""
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets link."""
     shared = len(np.intersect1d(x, y, assume_unique=True))
-    return 100 * shared >= MIN_PERCENT * (n_x + n_y - shared)
-
+    return 100 * shared >= MIN_PERCENT * (len(x) + len(y) - shared)
 
-def maybe_similar(n_x: int, x: np.ndarray, n_y: int, y: np.ndarray) -> bool:
-    """False only if the first parts of two sets differ by more than the whole sets may."""
-    until = min(x[-1], y[-1])
-    x, y = x[:np.searchsorted(x, until)], y[:np.searchsorted(y, until)]
-    differing = (~np.isin(x, y)).sum() + (~np.isin(y, x)).sum()
-    return differing * (100 + MIN_PERCENT) <= (100 - MIN_PERCENT) * (n_x + n_y)
 
-
-def _comparison(test):
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each hub's set with those of its members, which follow it."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, n_hub, own = None, 0, np.empty(0, np.int64)
-        for batch in batches:
-            passed, ends = [], batch.column(4).offsets.to_numpy()
-            shingles = batch.column(4).values.to_numpy()
-            for row, (to, key, member, n) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True)):
-                values = shingles[ends[row]:ends[row + 1]]
-                if not member:
-                    hub, n_hub, own = to, n, values
-                elif to == hub and test(n_hub, own, n, values):
-                    passed.append((to, key))
-            pairs = np.array(passed, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-    return run
-
-
-def _passing(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, whole: bool) -> DataFrame:
-    """The ``pairs`` whose sets, or else first parts of sets, pass the comparison. A set travels once for
-    every hub (``a``) it meets."""
+    hub, own = None, np.empty(0, np.int64)
+    for batch in batches:
+        passed, ends = [], batch.column(3).offsets.to_numpy()
+        shingles = batch.column(3).values.to_numpy()
+        for row, (to, key, member) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True)):
+            values = shingles[ends[row]:ends[row + 1]]
+            if not member:
+                hub, own = to, values
+            elif to == hub and similar(own, values):
+                passed.append((to, key))
+        pairs = np.array(passed, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def _links(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` whose sets link. A set travels once for every hub (``a``) it meets."""
     meets = pairs.select(F.col("a").alias("hub"), F.col("b").alias("key")).union(pairs.select("a", "a")).distinct()
     # One document stands for all with the same set.
     stands = sizes.join(meets.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias("id"))
     meets, n = settled(meets.join(stands, "key").select("id", "hub"))
-    kind = "long" if whole else "int"
     return (texts.join(sized(meets, n), "id").select("hub", "text")
-            .mapInArrow(_sets if whole else _first_parts, f"hub long, key long, member boolean, n long, shingles array<{kind}>")
+            .mapInArrow(_sets, "hub long, key long, member boolean, shingles array<long>")
             .repartition("hub").sortWithinPartitions("hub", "member")
-            .mapInArrow(_comparison(similar if whole else maybe_similar), "a long, b long").distinct().checkpoint())
+            .mapInArrow(_linked, "a long, b long").distinct().checkpoint())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -299,18 +279,37 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
             .filter(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"))
 
 
+def _may_link(n_x: str, most_x: str, n_y: str, most_y: str) -> Column:
+    """Whether two sets of sizes ``n`` link if they share as many shingles as they can."""
+    return (100 + MIN_PERCENT) * F.least(most_x, most_y) >= MIN_PERCENT * (F.col(n_x) + F.col(n_y))
+
+
+def _with_partners(large: DataFrame) -> DataFrame:
+    """Rows of large signatures without those too different from all others to link."""
+    smallest = large.groupBy("signature").agg(F.min("n").alias("smallest"))
+    return large.join(smallest, "signature").filter(_may_link("n", "most", "smallest", "most")).drop("smallest")
+
+
 def _across(large: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of large signatures that still hold several components, with each row's component."""
-    told = large.join(labels, "key", "left").select("signature", "key", F.coalesce("label", "key").alias("label"))
+    told = large.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     mixed = told.groupBy("signature").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x != y")
     return told.join(mixed.select("signature"), "signature")
 
 
 def _hub_pairs(large: DataFrame) -> DataFrame:
-    """Each key of a large signature with that signature's hub, its least key."""
-    hubs = large.groupBy("signature").agg(F.min("key").alias("hub"))
-    return (large.join(hubs, "signature").filter("key != hub")
-            .groupBy(F.col("key").alias("b")).agg(F.min("hub").alias("a")).select("a", "b"))
+    """Each key of a large signature with a hub: the key with the fewest shingles of its own, which is
+    the most likely to link with the others."""
+    hubs = large.groupBy("signature").agg(F.max(F.struct("most", "key")).alias("hub"))
+    return (large.join(hubs, "signature").groupBy("key").agg(F.max("hub").alias("hub"))
+            .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).filter("a != b"))
+
+
+def _best_pairs(pairs: DataFrame) -> DataFrame:
+    """Each key with the candidate that it shares most of the index with."""
+    both = pairs.union(pairs.select("b", "a", "shared"))
+    return (both.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best"))
+            .select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct())
 
 
 def set_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -325,31 +324,24 @@ def set_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> t
     frequent = counted.filter(F.col("documents") >= max(16, least)).select("shingle").toArrow()
     frequent = np.sort(frequent.column(0).to_numpy().astype(np.uint64))
 
-    entries = texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int, least int")
+    entries = texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int, least int, most int")
     found = (entries.repartition("signature").sortWithinPartitions("signature", "n", "key")
-             .mapInArrow(_candidates, "signature long, a long, b long, least long, shared long").checkpoint())
+             .mapInArrow(_candidates, "signature long, a long, b long, least long, shared long, n long, most long").checkpoint())
     pairs = (found.filter("b is not null").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
-             .filter("shared >= least").select("a", "b").checkpoint())
-    large = found.filter("b is null").select("signature", F.col("a").alias("key")).distinct().checkpoint()
+             .filter("shared >= least").select("a", "b", "shared").checkpoint())
+    large = _with_partners(found.filter("b is null").select("signature", F.col("a").alias("key"), "n", "most").distinct()).checkpoint()
 
-    pairs = _passing(pairs, sizes, texts, whole=False)
     # First one partner for each set: enough to connect most groups of copies.
-    chosen = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    any_large = not large.isEmpty()
-    if any_large:
-        chosen = chosen.union(_hub_pairs(large)).distinct()
-    links = _passing(chosen.checkpoint(), sizes, texts, whole=True)
+    chosen = _best_pairs(pairs).union(_hub_pairs(large)).distinct().checkpoint()
+    links = _links(chosen, sizes, texts)
     labels = connected_components(links)
-    left = _apart(pairs, labels)
-    if any_large:
-        mixed = _across(large, labels).checkpoint()
-        other = mixed.select("signature", F.col("key").alias("b"), F.col("label").alias("label_b"))
-        crossing = (mixed.withColumnRenamed("key", "a").join(other, "signature").filter("label < label_b")
-                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
-        left = left.union(_passing(crossing, sizes, texts, whole=False)).distinct()
-    left = left.join(chosen, ["a", "b"], "left_anti").checkpoint()
+    mixed = _across(large, labels).checkpoint()
+    other = mixed.select("signature", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n", "most")))
+    crossing = (mixed.join(other, "signature").filter((F.col("label") < F.col("label_b")) & _may_link("n", "most", "n_b", "most_b"))
+                .select(F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")))
+    left = _apart(pairs, labels).union(crossing).distinct().join(chosen, ["a", "b"], "left_anti").checkpoint()
     if not left.isEmpty():
-        labels = connected_components(links.union(_passing(left, sizes, texts, whole=True)))
+        labels = connected_components(links.union(_links(left, sizes, texts)))
     return sizes, labels
 
 
