@@ -10,8 +10,9 @@ indexes a prefix of each set under one global order, rare shingles first:
   consist of little else.
 
 Sets that meet only in combinations share no rare shingle, so they share at most the frequent ones of
-either; pairs that cannot link under this bound are dropped. Documents with equal sets are one vertex of
-the graph. Each set is first compared with its most promising candidate; after that, only pairs that no
+either; pairs that cannot link under this bound are dropped. So are pairs whose parity bitmaps differ in
+more bits than linked sets can differ in shingles: most unrelated texts with a passage in common go here,
+before they become rows. Documents with equal sets are one vertex of the graph. Each set is first compared with its most promising candidate; after that, only pairs that no
 chain of links connects yet are. Links are verified on whole sets, so none is lost or invented.
 
 Null and empty texts have no shingles and link with nothing; a text of fewer than five words is one
@@ -43,6 +44,8 @@ BLOCK_DOCUMENTS = 8000
 GROUP_DOCUMENTS = 256
 # One in so many shingles of a set must be shared within the index for a pair to be compared.
 SHARED_PART = 20
+# Parity bitmaps have 64 bits in each of these columns.
+PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -118,6 +121,14 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate([rare, pairs]), 1, np.repeat([n, n - len(rare)], [len(rare), len(pairs)])
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle flips one bit, as signed 64-bit numbers. The bitmaps of two sets
+    differ in no more bits than the sets differ in shingles."""
+    bits = 64 * len(PARITY)
+    odd = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _index(frequent: np.ndarray):
     """The signatures of every distinct set of a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +136,7 @@ def _index(frequent: np.ndarray):
         for batch in batches:
             for part in slices(batch, "text"):
                 found, most, keys, sizes, least = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], [], []
+                bitmaps = [np.empty((0, len(PARITY)), np.int64)]
                 for own in shingle_sets(part.column("text")):
                     if (key := set_key(own)) not in seen:
                         seen.add(key)
@@ -134,13 +146,15 @@ def _index(frequent: np.ndarray):
                         least.append(shared)
                         keys.append(key)
                         sizes.append(len(own))
+                        bitmaps.append(np.tile(parity(own), (len(entries), 1)))
                 times = [len(f) for f in found[1:]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).astype(np.int64)),
                      pa.array(np.repeat(np.array(keys, np.int64), times)),
                      pa.array(np.repeat(np.array(sizes, np.int32), times)),
                      pa.array(np.repeat(np.array(least, np.int32), times)),
-                     pa.array(np.concatenate(most).astype(np.int32))], ["signature", "key", "n", "least", "most"])
+                     pa.array(np.concatenate(most).astype(np.int32)), *map(pa.array, np.concatenate(bitmaps).T.copy())],
+                    ["signature", "key", "n", "least", "most", *PARITY])
     return run
 
 
@@ -150,13 +164,15 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows of signatures with more than ``GROUP_DOCUMENTS`` keys come out as they are, with a null
     partner. At most one group of that size and a buffer of pairs are in memory.
     """
-    def out(a, b=None, signature=None, least=None, shared=None, n=None, most=None) -> pa.RecordBatch:
+    def out(a, b=None, signature=None, least=None, shared=None, n=None, most=None, bitmaps=None) -> pa.RecordBatch:
         columns = {"signature": signature, "a": a, "b": b, "least": least, "shared": shared, "n": n, "most": most}
+        columns |= {name: None if bitmaps is None else bitmaps[:, i].copy() for i, name in enumerate(PARITY)}
         return pa.RecordBatch.from_pydict(
             {name: pa.nulls(len(a), pa.int64()) if c is None else pa.array(c) for name, c in columns.items()})
 
     pairs: list[np.ndarray] = []
-    rest = np.empty((0, 5), np.int64)
+    width = 5 + len(PARITY)
+    rest = np.empty((0, width), np.int64)
     large = None  # the large signature that the last batch ended in
 
     def work(rows: np.ndarray, last: bool) -> Iterator[pa.RecordBatch]:
@@ -175,7 +191,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, rows = rows[keep:], rows[:keep]
         flags = np.repeat(is_large, lengths)[:keep]
         if flags.any():
-            yield out(rows[flags, 1], signature=rows[flags, 0], n=rows[flags, 2], most=rows[flags, 4])
+            yield out(rows[flags, 1], signature=rows[flags, 0], n=rows[flags, 2], most=rows[flags, 4],
+                      bitmaps=rows[flags, 5:])
         rows = rows[~flags]
         for step in range(1, GROUP_DOCUMENTS):
             same = rows[step:, 0] == rows[:-step, 0]
@@ -185,6 +202,10 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             close = (x[:, 1] != y[:, 1]) & (
                 (100 + MIN_PERCENT) * np.minimum(x[:, 4], y[:, 4]) >= MIN_PERCENT * (x[:, 2] + y[:, 2]))
             x, y = x[close], y[close]
+            differ = np.bitwise_count((x[:, 5:] ^ y[:, 5:]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+            total = x[:, 2] + y[:, 2]
+            close = (100 + MIN_PERCENT) * (total - differ) >= 2 * MIN_PERCENT * total
+            x, y = x[close], y[close]
             pairs.append(np.stack([np.minimum(x[:, 1], y[:, 1]), np.maximum(x[:, 1], y[:, 1]),
                                    np.minimum(x[:, 3], y[:, 3]), np.ones(len(x), np.int64)], axis=1))
         if pairs and (last or sum(map(len, pairs)) > 500_000):
@@ -199,7 +220,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield out(unique[:, 0], unique[:, 1], least=unique[:, 2], shared=unique[:, 3])
 
     for batch in batches:
-        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(5)], axis=1)
+        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(width)], axis=1)
         yield from work(np.concatenate([rest, rows]), last=False)
     yield from work(rest, last=True)
 
@@ -284,6 +305,13 @@ def _may_link(n_x: str, most_x: str, n_y: str, most_y: str) -> Column:
     return (100 + MIN_PERCENT) * F.least(most_x, most_y) >= MIN_PERCENT * (F.col(n_x) + F.col(n_y))
 
 
+def _alike(suffix: str) -> Column:
+    """Whether the parity bitmaps of two sets let them link; the other set's columns end in ``suffix``."""
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(c + suffix))) for c in PARITY), F.lit(0))
+    total = F.col("n") + F.col("n" + suffix)
+    return (100 + MIN_PERCENT) * (total - differ) >= 2 * MIN_PERCENT * total
+
+
 def _with_partners(large: DataFrame) -> DataFrame:
     """Rows of large signatures without those too different from all others to link."""
     smallest = large.groupBy("signature").agg(F.min("n").alias("smallest"))
@@ -324,20 +352,22 @@ def set_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> t
     frequent = counted.filter(F.col("documents") >= max(16, least)).select("shingle").toArrow()
     frequent = np.sort(frequent.column(0).to_numpy().astype(np.uint64))
 
-    entries = texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int, least int, most int")
+    bitmaps = "".join(f", {c} long" for c in PARITY)
+    entries = texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int, least int, most int" + bitmaps)
     found = (entries.repartition("signature").sortWithinPartitions("signature", "n", "key")
-             .mapInArrow(_candidates, "signature long, a long, b long, least long, shared long, n long, most long").checkpoint())
+             .mapInArrow(_candidates, "signature long, a long, b long, least long, shared long, n long, most long" + bitmaps).checkpoint())
     pairs = (found.filter("b is not null").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
              .filter("shared >= least").select("a", "b", "shared").checkpoint())
-    large = _with_partners(found.filter("b is null").select("signature", F.col("a").alias("key"), "n", "most").distinct()).checkpoint()
+    large = _with_partners(found.filter("b is null").select("signature", F.col("a").alias("key"), "n", "most", *PARITY).distinct()).checkpoint()
 
     # First one partner for each set: enough to connect most groups of copies.
     chosen = _best_pairs(pairs).union(_hub_pairs(large)).distinct().checkpoint()
     links = _links(chosen, sizes, texts)
     labels = connected_components(links)
     mixed = _across(large, labels).checkpoint()
-    other = mixed.select("signature", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n", "most")))
-    crossing = (mixed.join(other, "signature").filter((F.col("label") < F.col("label_b")) & _may_link("n", "most", "n_b", "most_b"))
+    other = mixed.select("signature", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n", "most", *PARITY)))
+    crossing = (mixed.join(other, "signature")
+                .filter((F.col("label") < F.col("label_b")) & _may_link("n", "most", "n_b", "most_b") & _alike("_b"))
                 .select(F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")))
     left = _apart(pairs, labels).union(crossing).distinct().join(chosen, ["a", "b"], "left_anti").checkpoint()
     if not left.isEmpty():
