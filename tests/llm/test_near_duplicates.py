@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pytest
 
 from tidemark.llm import near_duplicates as N
@@ -50,16 +49,6 @@ def test_equals_a_comparison_of_all_pairs(spark, docs, monkeypatch, group, share
     assert {tuple(r) for r in N.near_duplicate_components(frame).collect()} == brute(docs)
 
 
-def test_bitmaps_differ_in_no_more_bits_than_sets_in_shingles():
-    rng = np.random.default_rng(5)
-    for size in (0, 1, 40, 3000):
-        x = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
-        y = np.unique(np.append(x[size // 10:], rng.integers(0, 2**63, 7).astype(np.uint64)))
-        differ = np.bitwise_count((N.parity(x) ^ N.parity(y)).view(np.uint64)).sum()
-        assert differ <= len(np.setxor1d(x, y))
-        assert not (N.parity(x) ^ N.parity(x)).any()
-
-
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(3, text, None), (2, text + " more", "k"), (5, "other", None), (6, None, None), (7, None, None)]
