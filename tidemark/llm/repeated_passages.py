@@ -27,6 +27,8 @@ from tidemark.llm.words import EXACT, cut_words, locate_words, slices, text_byte
 WINDOW = 13
 # Long enough that unrelated texts rarely share one, so that most texts are never shuffled.
 PREFIX_WORDS = 8
+# Prefixes only choose what is compared, so 48 bits do: a chance match costs a little work and no result.
+PREFIX_BITS = np.uint64(2**48 - 1)
 
 
 def _windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,7 +43,7 @@ def _windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     prefix = short[first]
     for step in range(1, WINDOW - PREFIX_WORDS + 1):
         prefix = np.minimum(prefix, short[first + step])
-    return whole, prefix, n_windows
+    return whole, prefix & PREFIX_BITS, n_windows
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
