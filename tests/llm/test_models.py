@@ -46,6 +46,23 @@ def test_strict_spans():
         ("email", "a@b.co"), ("ip", "10.0.0.255"), ("phone", "+1 (017) 555-7713")]
 
 
+def test_secrets_with_a_card_inside_or_without_digits(spark):
+    # All secrets are made up for this test; the digits inside the first pass for a card.
+    holding = "ab4111111111111111cdef00aa11bb22cc33dd44"
+    assert [P.KINDS[k] for _, k, _ in P.strict_spans(holding)] == ["card"]
+    rng = random.Random(3)
+    texts = [f'the token = "{rng.getrandbits(160):040x}" and 9807915762804490 in' for _ in range(60)]
+    texts += [f'token = "{holding}"', 'password = "correct-horse-battery"', 'They said "something" of l\'universe, password protected',
+              "card 4111-1111-1111-1111 by some-body1@example.com", "Password: correct-horse-battery"]
+    rows = P.personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [(P.KINDS[s.kind], texts[r.doc_id][s.start:s.end]) for s in r.spans] for r in rows}
+    assert found[60] == [("secret", holding), ("card", "4111111111111111")]
+    assert found[61] == [("secret", "correct-horse-battery")]
+    assert found[62] == []
+    assert found[63] == [("card", "4111-1111-1111-1111"), ("email", "some-body1@example.com")]
+    assert found[64] == [("secret", "correct-horse-battery")]
+
+
 def test_urls(spark):
     urls = ["http://A.COM/x?q", "https://www.example.com/en/1", "http://m.example.com/en/2", "x.net/es/", None, "http://b.net/fr/3", "ftp://c.org"]
     rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()

@@ -6,6 +6,9 @@ them: their shape, a gazetteer of words before them, and the characters around t
 maximisation estimates how reliable each labeler is from how often they agree over all candidates, and
 a classifier of the span's own features, fitted to the resulting probabilities, takes the decision.
 
+Strings without digits are secrets if most labelers vote for them. They take no part in the fits: by its own
+features a password is a word like others, and the many quoted words would outweigh the strings with digits.
+
 Both fits see only counts per combination of votes and features, of which there are a few hundred.
 Null texts are empty ones. Positions are in characters, with an exclusive end.
 """
@@ -31,6 +34,12 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CANDIDATE = re.compile(r"[A-Za-z0-9_-]{8,}+")
 # Words that announce a secret or an identifier.
 GAZETTEER = re.compile(r"(?:token|secret|password|passwd|api[_ ]?key|key|passport|account|licen[cs]e no|ssn|iban|id)\W{0,4}$", re.I)
+# "id" at the end of a longer word, such as "said" or "valid", announces no string without digits.
+ENDS_IN_ID = re.compile(r"[a-z]id\W{0,4}$", re.I)
+DIGIT = re.compile(r"[0-9]")
+# The features of all strings without digits.
+NO_DIGITS = "no digits"
+OPENING = ("=", ":", '"', "'")
 HEXADECIMAL = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)")
 
 
@@ -64,21 +73,30 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, str, str]]:
-    """Other strings with digits: start, end, the labelers' votes and the span's features.
+    """Other strings with digits, and those without that most labelers vote for: start, end, the labelers'
+    votes and the span's features.
 
-    A vote is ``+`` (personal), ``-`` (not) or ``0`` (no opinion).
+    A vote is ``+`` (personal), ``-`` (not) or ``0`` (no opinion). Only strings wholly inside a strict span are
+    left out: a long key can hold digits that pass for a card.
     """
     busy = [(s, e) for s, _, e in taken]
     for m in CANDIDATE.finditer(text):
         span, start, end = m[0], m.start(), m.end()
-        n_digits = sum(c in "0123456789" for c in span)
-        if not n_digits or any(s < end and start < e for s, e in busy):
-            continue
+        has_digits = DIGIT.search(span) is not None
         is_hex = HEXADECIMAL.fullmatch(span) is not None
         before = text[max(0, start - 24):start]
+        assigned = before[-1:] in OPENING or before.rstrip()[-1:] in ("=", ":")
+        if not (has_digits or is_hex or assigned) or any(s <= start and end <= e for s, e in busy):
+            continue
+        n_digits = sum(c in "0123456789" for c in span)
         shape = "+" if is_hex and len(span) >= 16 and n_digits < len(span) else "-" if n_digits < 3 else "0"
         listed = "+" if GAZETTEER.search(before) else "-"
-        around = "+" if before[-1:] in ("=", ":", '"', "'") else "-" if before[-1:].isspace() else "0"
+        around = "+" if before[-1:] in OPENING else "-" if before[-1:].isspace() else "0"
+        if not has_digits:
+            around = "+" if assigned else around
+            if (shape + listed + around).count("+") > 1 and not ENDS_IN_ID.search(before):
+                yield start, end, shape + listed + around, NO_DIGITS
+            continue
         yield start, end, shape + listed + around, f"{min(len(span) // 8, 5)}{4 * n_digits // len(span)}{int(is_hex)}{int(text[end:end + 1] in (chr(34), chr(39)) and end < len(text))}"
 
 
@@ -86,17 +104,15 @@ FOUND = "array<struct<start: int, end: int, votes: string, features: string>>"
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    has_digit = re.compile(r"[0-9]")
     span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
     found = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("votes", pa.string()), ("features", pa.string())])
     for batch in batches:
         strict, others = [], []
         for value in batch.column(1):
             text = value.as_py() or ""
-            own = strict_spans(text) if "@" in text or has_digit.search(text) else []
+            own = strict_spans(text) if "@" in text or DIGIT.search(text) else []
             strict.append([{"start": s, "kind": k, "end": e} for s, k, e in own])
-            others.append([dict(zip(("start", "end", "votes", "features"), c, strict=True)) for c in candidates(text, own)]
-                          if has_digit.search(text) else [])
+            others.append([dict(zip(("start", "end", "votes", "features"), c, strict=True)) for c in candidates(text, own)])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(strict, pa.list_(span)), pa.array(others, pa.list_(found))],
                                          ["id", "strict", "others"])
 
@@ -134,12 +150,13 @@ def personal_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     schema = T.StructType([T.StructField("id", docs.schema[id].dataType),
                            *T._parse_datatype_string(f"strict {span}, others {FOUND}").fields])
     found = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(_find, schema).checkpoint()
-    combined = found.select(F.explode("others").alias("o")).groupBy("o.votes", "o.features").count().toPandas()
-    accepted: list[str] = []
+    combined = (found.select(F.explode("others").alias("o")).filter(F.col("o.features") != NO_DIGITS)
+                .groupBy("o.votes", "o.features").count().toPandas())
+    accepted = [NO_DIGITS]
     if len(combined):
         counts = combined["count"].to_numpy(dtype=float)
         p = vote_probabilities(combined["votes"].tolist(), counts)
-        accepted = sorted(fit_classifier(combined["features"].tolist(), p, counts))
+        accepted += sorted(fit_classifier(combined["features"].tolist(), p, counts))
     more = F.filter("others", lambda o: o.features.isin(accepted))
     more = F.transform(more, lambda o: F.struct(o.start.alias("start"), F.lit(KINDS.index("secret")).alias("kind"), o.end.alias("end")))
     return found.select(F.col("id").alias(id), F.array_sort(F.concat("strict", more)).alias("spans"))
