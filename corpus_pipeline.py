@@ -39,8 +39,8 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    """Place the token ids of every document in training sequences."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), keep_ids=True)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from corpus_pipeline import pack_sequences
 from tidemark.llm import packing as P
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), P.RANKS_FILE)
@@ -74,5 +75,15 @@ def test_ids_equal_the_tokenizer(docs):
     assert max(ends.values()) <= 64
 
 
+def test_the_corpus_ends_in_token_ids(spark, docs):
+    encoding = P.load_encoding(RANKS)
+    ids: dict[int, list[int]] = {}
+    for r in sorted(pack_sequences(spark, docs.filter("doc_id != 1"), "").collect(), key=lambda r: (r.doc_id, r.piece)):
+        ids.setdefault(r.doc_id, []).extend(r.ids)
+    assert all(own.pop() == P.END_OF_TEXT for own in ids.values())
+    assert {i: encoding.decode(own) for i, own in ids.items()} == {
+        r.doc_id: r.text or "" for r in docs.filter("doc_id != 1").collect()}
+
+
 def test_empty_table(spark):
     assert P.pack(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0
