@@ -1,10 +1,10 @@
-"""Removal of passages that repeat across documents, by partitioned suffix groups.
+"""Removal of passages that repeat across documents, by groups of equal windows.
 
 A suffix starts at every word. Suffixes are split into groups by a prefix that stands for a whole run
 of neighbouring windows: the least hash among the short word runs in a window, which equal windows
 share. Groups of a single document hold no repeat and are dropped at once. The others are told apart
-by longer prefixes, up to a whole window, in sorted order: neighbours with equal windows are the deep
-inner nodes of the group's suffix tree. Sorting spills to disk, so no group has to fit in memory.
+by the hash of a whole window, in sorted order: neighbours with equal hashes are repeats. No suffix tree
+is built. Sorting spills to disk, so no group has to fit in memory.
 
 A word goes when a window of ``WINDOW`` words that covers it also starts in a document with a smaller
 id; the smallest id keeps its text. Null texts have no words. Ids are whole numbers and identify a
