@@ -73,3 +73,9 @@ def test_urls(spark):
     assert got[3][:3] == got[4][:3] == ("", "", None)
     assert got[5][2:] == ("net/fr/", "block")
     assert got[6][:3] == ("c.org", "", None)
+
+
+def test_models_read_the_whole_url(spark):
+    urls = ["http://a.com/x?aaaaaaaa", "http://a.net/es/x?zzzzzzzz", "http://c.org/x?aaaaaaaa", "http://c.org/x#zzzzzzzz"]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {r.page_id: (r.path, r.verdict) for r in rows if r.page_id > 1} == {2: ("/x", "allow"), 3: ("/x", "block")}

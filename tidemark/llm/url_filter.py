@@ -29,12 +29,14 @@ RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/"
 
 
 def with_parts(pages: DataFrame, url: str) -> DataFrame:
-    """Add ``host`` (A-Z lower-cased) and ``path`` of a URL."""
+    """Add ``host`` (A-Z lower-cased) and ``path`` of a URL, and ``address``: the host and all that follows it."""
     at = F.coalesce(F.instr(F.col(url), "://"), F.lit(0))
     rest = F.when(at > 0, F.substr(F.col(url), at + 3)).otherwise("")
     host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return pages.withColumns({
-        "host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase),
+        "host": host,
+        "address": F.concat(host, F.regexp_extract(rest, r"(?s)^[^/?#]*(.*)$", 1)),
         "path": F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)})
 
 
@@ -84,7 +86,7 @@ def judge_urls(pages: DataFrame, id: str = "page_id", url: str = "url",
     log-likelihood difference per character."""
     rule, verdict = fitting_rule(rules)
     told = (with_parts(pages.select(F.col(id).alias("id"), F.col(url).alias("url")), "url")
-            .withColumns({"rule": rule, "ruled": verdict, "address": F.concat("host", "path")}))
+            .withColumns({"rule": rule, "ruled": verdict}))
     urls = told.groupBy("address").agg(F.count_if(F.col("ruled") == "allow").alias("allowed"),
                                        F.count_if(F.col("ruled") == "block").alias("blocked")).checkpoint()
     scores = (_grams(urls).join(character_models(urls), "gram")
