@@ -7,6 +7,7 @@ import pytest
 
 from tidemark.llm import word_tokens
 from tidemark.llm.word_tokens import VOCABULARY_FILE, decode, encode, load_tokenizer
+from tidemark.llm.words import slices
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 # Made-up texts with what splits or changes words in unusual ways.
@@ -23,6 +24,7 @@ def made_up(n):
 @pytest.mark.parametrize("block", [200, word_tokens.BLOCK_BYTES])
 def test_equals_the_tokenizer(spark, monkeypatch, block):
     monkeypatch.setattr(word_tokens, "BLOCK_BYTES", block)
+    monkeypatch.setattr(word_tokens, "slices", lambda batch, text: slices(batch, text, block))
     texts = ODD + made_up(300) + ODD
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, ids long").repartition(3)
     found = {r.doc_id: r for r in decode(encode(docs, PATH), PATH).collect()}

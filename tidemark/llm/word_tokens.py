@@ -3,9 +3,10 @@
 A byte-pair vocabulary that drops white space encodes the words between white space one by one, so each
 distinct word needs encoding only once, however often it occurs:
 
-1. Tasks split their texts. A block of documents becomes the list of its words and, per document, the places
-   of its words in that list.
-2. The words of all blocks form one table of distinct words, which is encoded and joined back to the lists.
+1. Tasks split their texts. A block of documents becomes the list of its words, the most frequent first,
+   and per document the places of its words in that list.
+2. The words of all blocks come together sorted, as one table of distinct words with the places of each.
+   Each is encoded once, and its ids go back to all its places.
 3. Each block's list of token ids meets its documents again, and the ids take their words' positions.
 
 No step depends on how many distinct words there are, and a word that is in every document has one row per
@@ -35,7 +36,10 @@ from tidemark.llm.words import slices
 from tidemark.session import work_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-BLOCK_BYTES = 16 * 1024 * 1024
+# Text whose words share a list. A larger block has fewer words for its size, but a task holds it in memory.
+BLOCK_BYTES = 64 * 1024 * 1024
+# Place of the documents among the rows of a block: behind all words.
+LAST = 2**31 - 1
 
 
 @lru_cache(1)
@@ -49,68 +53,100 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def pack_places(places: np.ndarray) -> bytes:
+    """Small integers compressed, their low bytes first."""
+    planes = np.ascontiguousarray(places.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_places(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` integers that ``pack_places`` packed."""
+    planes = np.frombuffer(pa.decompress(data, 4 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()
+
+
+def _one(value, kind: pa.DataType) -> pa.Array:
+    """A column of one value; an array is a list's items."""
+    if isinstance(value, (pa.Array, np.ndarray)):
+        return pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), pa.array(value).cast(kind.value_type))
+    return pa.array([value], kind)
+
+
 def _split(schema: pa.Schema):
-    """Per document its block and its words' places in the block's list; per block the list."""
+    """Per block its list of words; per run of documents in it their words' places in the list."""
+    def block_rows(key: int, pages: list[tuple]) -> Iterator[pa.RecordBatch]:
+        words = pa.concat_arrays([coded.dictionary for _, _, coded in pages]).dictionary_encode()
+        place = words.indices.to_numpy()
+        starts = np.cumsum([0, *(len(coded.dictionary) for _, _, coded in pages)])
+        pages = [(ids, n, place[start:][coded.indices.to_numpy()]) for start, (ids, n, coded) in zip(starts, pages, strict=False)]
+        order = np.argsort(-sum(np.bincount(p, minlength=len(words.dictionary)) for _, _, p in pages), kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        rows = [(key, ids, n, pack_places(rank[p]), None) for ids, n, p in pages]
+        rows.append((key, None, None, None, words.dictionary.take(pa.array(order))))
+        for row in rows:
+            yield pa.RecordBatch.from_arrays([_one(v, f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = 0
+        key, pages, size = None, [], 0
         for batch in batches:
-            for part in slices(batch, "text", BLOCK_BYTES):
-                words = pc.ascii_split_whitespace(pc.fill_null(part.column("text"), "").cast(pa.large_string()))
-                coded = words.flatten().dictionary_encode()
-                places = pa.ListArray.from_arrays(words.offsets.cast(pa.int32()), coded.indices)
-                key = part.column("task")[0].as_py() << 33 | block
-                n = part.num_rows
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * n, pa.int64()), part.column("id"), places, pa.nulls(n, schema.field("words").type)],
-                    schema=schema)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key], pa.int64()), pa.nulls(1, schema.field("id").type), pa.nulls(1, schema.field("places").type),
-                     pa.array([coded.dictionary.cast(schema.field("words").type.value_type)], schema.field("words").type)],
-                    schema=schema)
-                block += 1
+            for part in slices(batch, "text"):
+                if size >= BLOCK_BYTES:
+                    yield from block_rows(key, pages)
+                    key, pages, size = key + 1, [], 0
+                if key is None:
+                    key = part.column("task")[0].as_py() << 33
+                text = pc.fill_null(part.column("text"), "").cast(pa.large_string())
+                words = pc.ascii_split_whitespace(text)
+                pages.append((part.column("id"), pc.list_value_length(words).to_numpy(), words.flatten().dictionary_encode()))
+                size += pc.sum(pc.binary_length(text)).as_py()
+        if pages:
+            yield from block_rows(key, pages)
     return run
 
 
 def _encode(path: str):
-    """The token ids of each word."""
+    """The token ids of each word, from rows sorted by word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(path)
         for batch in batches:
-            ids = [e.ids for e in tokenizer.encode_batch(batch.column(0).to_pylist(), add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            words = batch.column("word").dictionary_encode()
+            ids = [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block"), batch.column("place"), pa.array(ids, pa.binary()).take(words.indices)], ["block", "place", "data"])
     return run
 
 
 def _positioned(schema: pa.Schema):
-    """Documents with their ids, from rows sorted so that each block's ids precede its documents."""
+    """Documents with their ids, from rows sorted so that each block's words precede its documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists: list[pa.Array] = []
-        block, lengths, starts, values = None, None, None, None
+        block, lists, values = None, [], None
         for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            is_text = batch.column("is_text").to_numpy(zero_copy_only=False)
-            edges = np.flatnonzero((np.diff(blocks) != 0) | np.diff(is_text)) + 1
+            blocks, places = batch.column("block").to_numpy(), batch.column("place").to_numpy()
+            edges = np.flatnonzero((np.diff(blocks) != 0) | np.diff(places == LAST)) + 1
             for first, last in zip([0, *edges], [*edges, len(blocks)], strict=True):
-                rows = batch.slice(first, last - first)
                 if first == last:
                     continue
                 if blocks[first] != block:
                     block, lists, values = blocks[first], [], None
-                if not is_text[first]:
-                    lists.append(rows.column("numbers"))
+                rows = batch.slice(first, last - first)
+                if places[first] != LAST:
+                    lists.append(rows.column("data"))
                     continue
                 if values is None:
-                    lengths = np.concatenate([pc.list_value_length(x).to_numpy() for x in lists]).astype(np.int64)
-                    values = np.concatenate([x.flatten().to_numpy() for x in lists])
+                    lengths = np.concatenate([pc.binary_length(x).to_numpy() for x in lists]).astype(np.int64) // 4
+                    values = np.frombuffer(b"".join(b"".join(x.to_pylist()) for x in lists), "<i4")
                     starts, lists = np.cumsum(lengths) - lengths, []
-                places = rows.column("numbers").flatten().to_numpy()
-                n = lengths[places]
-                ends = np.append(0, np.cumsum(n))
-                ids = values[np.repeat(starts[places] - ends[:-1], n) + np.arange(ends[-1])]
-                words = np.append(0, np.cumsum(pc.list_value_length(rows.column("numbers")).to_numpy()))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.ListArray.from_arrays(pa.array(ends[words], pa.int32()), pa.array(ids, pa.int32()))],
-                    schema=schema)
+                for page in range(len(rows)):
+                    n_words = rows.column("sizes")[page].values.to_numpy()
+                    own = unpack_places(rows.column("data")[page].as_py(), int(n_words.sum()))
+                    n = lengths[own]
+                    ends = np.append(0, np.cumsum(n))
+                    ids = values[np.repeat(starts[own] - ends[:-1], n) + np.arange(ends[-1])]
+                    cuts = ends[np.append(0, np.cumsum(n_words))]
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column("ids")[page].values, pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))],
+                        schema=schema)
     return run
 
 
@@ -118,22 +154,20 @@ def encode(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "te
     """One row per document: its id and its token ids (``ids``) by the vocabulary file, which must drop
     white space between words."""
     spark = docs.sparkSession
-    numbers = T.ArrayType(T.IntegerType())
-    key = T.StructField("id", docs.schema[id].dataType)
-    schema = T.StructType([T.StructField("block", T.LongType()), key, T.StructField("places", numbers),
-                           T.StructField("words", T.ArrayType(T.StringType()))])
+    numbers, key = T.ArrayType(T.IntegerType()), docs.schema[id].dataType
+    schema = (T.StructType().add("block", "long").add("ids", T.ArrayType(key)).add("sizes", numbers).add("data", "binary")
+              .add("words", T.ArrayType(T.StringType())))
     folder = work_folder(spark, "words")
     (docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.spark_partition_id().cast("long").alias("task"))
      .mapInArrow(_split(to_arrow_schema(schema)), schema).write.parquet(folder))
     blocks = spark.read.schema(schema).parquet(folder)
 
-    listed = blocks.filter("words is not null").select("block", F.posexplode("words").alias("place", "word"))
-    table = listed.select("word").distinct().mapInArrow(_encode(vocabulary), "word string, ids array<int>")
-    lists = listed.join(table, "word").select(
-        "block", F.lit(False).alias("is_text"), "place", F.lit(None).cast(key.dataType).alias("id"), F.col("ids").alias("numbers"))
-    texts = blocks.filter("words is null").select("block", F.lit(True), F.lit(0), "id", "places")
-    schema = T.StructType([key, T.StructField("ids", numbers)])
-    return (lists.union(texts).repartition("block").sortWithinPartitions("block", "is_text", "place")
+    words = (blocks.filter("words is not null").select("block", F.posexplode("words").alias("place", "word"))
+             .repartition("word").sortWithinPartitions("word")
+             .mapInArrow(_encode(vocabulary), "block long, place int, data binary"))
+    texts = blocks.filter("words is null").select("block", F.lit(LAST).alias("place"), "data", "ids", "sizes")
+    schema = T.StructType().add("id", key).add("ids", numbers)
+    return (texts.unionByName(words, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "place")
             .mapInArrow(_positioned(to_arrow_schema(schema)), schema).withColumnRenamed("id", id))
 
 
