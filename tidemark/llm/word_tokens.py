@@ -37,7 +37,7 @@ from tidemark.session import work_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Text whose words share a list. A larger block has fewer words for its size, but a task holds it in memory.
-BLOCK_BYTES = 64 * 1024 * 1024
+BLOCK_BYTES = 32 * 1024 * 1024
 # Place of the documents among the rows of a block: behind all words.
 LAST = 2**31 - 1
 
@@ -111,7 +111,7 @@ def _encode(path: str):
         tokenizer = load_tokenizer(path)
         for batch in batches:
             words = batch.column("word").dictionary_encode()
-            ids = [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)]
+            ids = [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("place"), pa.array(ids, pa.binary()).take(words.indices)], ["block", "place", "data"])
     return run
@@ -164,10 +164,12 @@ def encode(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "te
 
     words = (blocks.filter("words is not null").select("block", F.posexplode("words").alias("place", "word"))
              .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(_encode(vocabulary), "block long, place int, data binary"))
+             .mapInArrow(_encode(vocabulary), "block long, place int, data binary")
+             # Empty lists: Spark takes quadratic time to hand a batch of null ones to Python.
+             .withColumns({"ids": F.array().cast(T.ArrayType(key)), "sizes": F.array().cast(numbers)}))
     texts = blocks.filter("words is null").select("block", F.lit(LAST).alias("place"), "data", "ids", "sizes")
     schema = T.StructType().add("id", key).add("ids", numbers)
-    return (texts.unionByName(words, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "place")
+    return (texts.unionByName(words).repartition("block").sortWithinPartitions("block", "place")
             .mapInArrow(_positioned(to_arrow_schema(schema)), schema).withColumnRenamed("id", id))
 
 
