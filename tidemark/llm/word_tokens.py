@@ -45,6 +45,8 @@ LAST = 2**31 - 1
 @lru_cache(1)
 def load_tokenizer(path: str):
     """The tokenizer of a vocabulary file, without truncation and padding."""
+    # Spark runs a task per core; threads of their own would only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
