@@ -38,8 +38,8 @@ from tidemark.session import work_folder
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Text whose words share a list. A larger block has fewer words for its size, but a task holds it in memory.
 BLOCK_BYTES = 32 * 1024 * 1024
-# Place of the documents among the rows of a block: behind all words.
-LAST = 2**31 - 1
+# Encoded words that a task sorts by block before it hands them on.
+SENT_WORDS = 200_000
 
 
 @lru_cache(1)
@@ -84,7 +84,7 @@ def _split(schema: pa.Schema):
         order = np.argsort(-sum(np.bincount(p, minlength=len(words.dictionary)) for _, _, p in pages), kind="stable")
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
-        rows = [(key, ids, n, pack_places(rank[p]), None) for ids, n, p in pages]
+        rows = [(key, ids, n.astype("<i4").tobytes(), pack_places(rank[p]), None) for ids, n, p in pages]
         rows.append((key, None, None, None, words.dictionary.take(pa.array(order))))
         for row in rows:
             yield pa.RecordBatch.from_arrays([_one(v, f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
@@ -99,7 +99,8 @@ def _split(schema: pa.Schema):
                 if key is None:
                     key = part.column("task")[0].as_py() << 33
                 text = pc.fill_null(part.column("text"), "").cast(pa.large_string())
-                words = pc.ascii_split_whitespace(text)
+                # A stop or comma is never part of the word before it.
+                words = pc.ascii_split_whitespace(pc.replace_substring_regex(text, "([A-Za-z])([.,])", r"\1 \2"))
                 pages.append((part.column("id"), pc.list_value_length(words).to_numpy(), words.flatten().dictionary_encode()))
                 size += pc.sum(pc.binary_length(text)).as_py()
         if pages:
@@ -108,70 +109,85 @@ def _split(schema: pa.Schema):
 
 
 def _encode(path: str):
-    """The token ids of each word, from rows sorted by word."""
+    """The token ids of each word, from rows sorted by word. A row tells a block the place and the number of
+    ids of several words (``shape``), and the ids (``data``)."""
+    def sent(found: list[tuple]) -> pa.RecordBatch:
+        blocks, places, lengths = (np.concatenate([f[i] for f in found]) for i in range(3))
+        ids = [i for f in found for i in f[3]]
+        order = np.argsort(blocks, kind="stable")
+        cuts = np.flatnonzero(np.diff(blocks[order], prepend=-1))
+        parts = np.split(order, cuts[1:])
+        shapes = [np.stack([places[p], lengths[p]], axis=1).astype("<i4").tobytes() for p in parts]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(blocks[order][cuts]), pa.array(shapes, pa.binary()), pa.array([b"".join([ids[i] for i in p]) for p in parts], pa.binary())],
+            ["block", "shape", "data"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path)
+        tokenizer, found = load_tokenizer(path), []
         for batch in batches:
+            if not len(batch):
+                continue
             words = batch.column("word").dictionary_encode()
             ids = [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), pa.array(ids, pa.binary()).take(words.indices)], ["block", "place", "data"])
+            own = [ids[i] for i in words.indices.to_pylist()]
+            found.append((batch.column("block").to_numpy(), batch.column("place").to_numpy(), np.array([len(i) // 4 for i in own]), own))
+            if sum(len(f[3]) for f in found) >= SENT_WORDS:
+                yield sent(found)
+                found = []
+        if found:
+            yield sent(found)
     return run
 
 
 def _positioned(schema: pa.Schema):
     """Documents with their ids, from rows sorted so that each block's words precede its documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, lists, values = None, [], None
+        block, shapes, parts, values = None, [], [], None
         for batch in batches:
-            blocks, places = batch.column("block").to_numpy(), batch.column("place").to_numpy()
-            edges = np.flatnonzero((np.diff(blocks) != 0) | np.diff(places == LAST)) + 1
-            for first, last in zip([0, *edges], [*edges, len(blocks)], strict=True):
-                if first == last:
-                    continue
-                if blocks[first] != block:
-                    block, lists, values = blocks[first], [], None
-                rows = batch.slice(first, last - first)
-                if places[first] != LAST:
-                    lists.append(rows.column("data"))
+            for row, (key, is_text, shape, data) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True)):
+                if key != block:
+                    block, shapes, parts, values = key, [], [], None
+                shape = np.frombuffer(shape, "<i4")
+                if not is_text:
+                    shapes.append(shape)
+                    parts.append(data)
                     continue
                 if values is None:
-                    lengths = np.concatenate([pc.binary_length(x).to_numpy() for x in lists]).astype(np.int64) // 4
-                    values = np.frombuffer(b"".join(b"".join(x.to_pylist()) for x in lists), "<i4")
-                    starts, lists = np.cumsum(lengths) - lengths, []
-                for page in range(len(rows)):
-                    n_words = rows.column("sizes")[page].values.to_numpy()
-                    own = unpack_places(rows.column("data")[page].as_py(), int(n_words.sum()))
-                    n = lengths[own]
-                    ends = np.append(0, np.cumsum(n))
-                    ids = values[np.repeat(starts[own] - ends[:-1], n) + np.arange(ends[-1])]
-                    cuts = ends[np.append(0, np.cumsum(n_words))]
-                    yield pa.RecordBatch.from_arrays(
-                        [rows.column("ids")[page].values, pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))],
-                        schema=schema)
+                    places, sizes = np.concatenate(shapes).astype(np.int64).reshape(-1, 2).T
+                    lengths, starts = np.empty((2, len(places)), np.int64)
+                    lengths[places], starts[places] = sizes, np.cumsum(sizes) - sizes
+                    values, shapes, parts = np.frombuffer(b"".join(parts), "<i4"), [], []
+                own = unpack_places(data, int(shape.sum()))
+                n = lengths[own]
+                ends = np.append(0, np.cumsum(n))
+                ids = values[np.repeat(starts[own] - ends[:-1], n) + np.arange(ends[-1])]
+                cuts = ends[np.append(0, np.cumsum(shape))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("ids")[row].values, pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))],
+                    schema=schema)
     return run
 
 
 def encode(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id and its token ids (``ids``) by the vocabulary file, which must drop
-    white space between words."""
+    white space between words and part letters from stops and commas."""
     spark = docs.sparkSession
     numbers, key = T.ArrayType(T.IntegerType()), docs.schema[id].dataType
-    schema = (T.StructType().add("block", "long").add("ids", T.ArrayType(key)).add("sizes", numbers).add("data", "binary")
+    schema = (T.StructType().add("block", "long").add("ids", T.ArrayType(key)).add("shape", "binary").add("data", "binary")
               .add("words", T.ArrayType(T.StringType())))
     folder = work_folder(spark, "words")
     (docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.spark_partition_id().cast("long").alias("task"))
-     .mapInArrow(_split(to_arrow_schema(schema)), schema).write.parquet(folder))
+     .mapInArrow(_split(to_arrow_schema(schema)), schema).write.option("compression", "zstd").parquet(folder))
     blocks = spark.read.schema(schema).parquet(folder)
 
     words = (blocks.filter("words is not null").select("block", F.posexplode("words").alias("place", "word"))
              .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(_encode(vocabulary), "block long, place int, data binary")
-             # Empty lists: Spark takes quadratic time to hand a batch of null ones to Python.
-             .withColumns({"ids": F.array().cast(T.ArrayType(key)), "sizes": F.array().cast(numbers)}))
-    texts = blocks.filter("words is null").select("block", F.lit(LAST).alias("place"), "data", "ids", "sizes")
+             .mapInArrow(_encode(vocabulary), "block long, shape binary, data binary"))
+    # Empty lists: Spark takes quadratic time to hand a batch of null ones to Python.
+    words = words.select("block", F.lit(False).alias("is_text"), "shape", "data", F.array().cast(T.ArrayType(key)).alias("ids"))
+    texts = blocks.filter("words is null").select("block", F.lit(True), "shape", "data", "ids")
     schema = T.StructType().add("id", key).add("ids", numbers)
-    return (texts.unionByName(words).repartition("block").sortWithinPartitions("block", "place")
+    return (words.union(texts).repartition("block").sortWithinPartitions("block", "is_text")
             .mapInArrow(_positioned(to_arrow_schema(schema)), schema).withColumnRenamed("id", id))
 
 
