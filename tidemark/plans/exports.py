@@ -4,15 +4,25 @@ Exports are copied byte for byte from where they were written to a landing folde
 ``<landing>/<export_id>/<export_name>``, replacing what is there, and each copy yields a
 receipt (bytes, SHA-256, error). The incremental variant lands only exports modified after the
 last successful run's mark and stores the next mark once every copy succeeded.
+
+The records of the files load into one reporting table; records and files that are broken go to a
+side table with the reason, so that nothing disappears unseen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import work_folder
+from tidemark.sources.csv_records import read_csv_contents
 from tidemark.sources.files import land_files
 from tidemark.sources.marks import instant_lit, max_instant
+from tidemark.sources.tables import RawTables
+from tidemark.sources.targets import Target, replace_table, stage
+
+# The first record of every exported report.
+EXPORT_HEADER = ["ref", "company", "date", "hours"]
 
 
 def manifest(exports: DataFrame, landing: str) -> DataFrame:
@@ -57,3 +67,21 @@ def land_new_exports(exports: DataFrame, landing: str, marks=None, mark=None, ma
             marks.put(mark_name, nxt)
     next_col = instant_lit(nxt) if nxt is not None else F.lit(None).cast("timestamp")
     return receipts.select("export_id", "n_bytes", "sha256", "error", next_col.alias("next_mark"))
+
+
+def load_records(exports: DataFrame, records: Target, broken: Target) -> DataFrame:
+    """Replace ``records`` with the records of all exports and ``broken`` with what could not be read
+    (the bytes and a reason; see :func:`~tidemark.sources.csv_records.read_csv_contents`). Returns the
+    records: export_id, record_no and the fields as text, unchanged. The files are parsed once."""
+    parsed = stage(read_csv_contents(exports, "export_id", "content", EXPORT_HEADER), "export_records")
+    good = parsed.filter("reason is null").drop("reason", "record")
+    replace_table(good, records)
+    replace_table(parsed.filter("reason is not null").select("export_id", "record_no", "reason", "record"), broken)
+    return good
+
+
+def load_exported_rows(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The records of all exported report files, loaded into tables under ``out_dir`` (default: a fresh
+    folder in the session's shared work folder)."""
+    out_dir = out_dir or work_folder(spark, "export_records")
+    return load_records(RawTables(spark, source_dir)("report_exports"), Target(f"{out_dir}/records"), Target(f"{out_dir}/broken"))

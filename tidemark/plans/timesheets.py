@@ -10,11 +10,13 @@ reported and the others still load.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.fields import field_columns, field_values, with_field_columns
 from tidemark.operators.history import latest_version
 from tidemark.operators.routing import (
     near_misses,
@@ -33,6 +35,7 @@ from tidemark.plans.declarations import (
 )
 from tidemark.session import work_folder
 from tidemark.sources.marks import instant_lit, read_incremental
+from tidemark.sources.releases import Releases
 from tidemark.sources.tables import RawTables
 from tidemark.sources.targets import Target, replace_table, stage
 
@@ -291,3 +294,51 @@ def route_new_entries(spark: SparkSession, source: DataFrame, tables_root: str,
     if nxt is not None and nxt != mark:
         marks.put(mark_name, nxt)
     return staged
+
+
+def releases(spark: SparkSession, location: str, source: DataFrame) -> Releases:
+    """The vertical tables as releases under ``location``; ``source`` gives their columns' types."""
+    schema = source.select(*TIMESHEET_REPORT_COLUMNS).schema
+    return Releases(spark, location, {name: schema for _, name in VERTICAL_ROUTES})
+
+
+def release_tables(source: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each vertical table, ordered by member name. The source is read once, into a staged copy
+    split by table."""
+    staged, _, _ = stage_routed(source)
+    return {name: staged.where(F.col(LABEL) == name).drop(LABEL).orderBy(*_sort_keys()) for _, name in VERTICAL_ROUTES}
+
+
+def publish(published: Releases, source: DataFrame) -> int:
+    """Publish all eight vertical tables at once from the timesheet entries; returns the release's number.
+
+    Unlike :func:`refresh`, which replaces the tables one by one, readers never meet tables of two
+    refreshes, and a failed or stopped run changes nothing for them."""
+    require_schema(source, TIMESHEET_COLUMNS, "timesheet_entries")
+    return published.publish(release_tables(source))
+
+
+def published_tables(published: Releases) -> DataFrame:
+    """What readers find in the eight tables, each row labelled with its table."""
+    tables = [rows.select(F.lit(name).alias(LABEL), "*") for name, rows in published.read().items()]
+    return reduce(DataFrame.union, tables)
+
+
+def custom_fields(source: DataFrame, wide_table: Target) -> DataFrame:
+    """Replace ``wide_table`` with one row per timesheet row and one typed column per custom field and kind
+    of value, all found in the data; returns the values as rows: time_entry_id, loaded_at, column_name and
+    value (as text)."""
+    rows = source.select("time_entry_id", "loaded_at", "custom_fields")
+    values = stage(field_values(rows, "custom_fields", ["time_entry_id", "loaded_at"]), "fields")
+    columns = field_columns(values)
+    replace_table(with_field_columns(rows, "custom_fields", columns), wide_table)
+    mixed = sorted({f for f, _, c in columns if c != f})
+    name = F.when(F.col("field").isin(mixed), F.concat_ws("_", "field", "kind")).otherwise(F.col("field"))
+    return values.select("time_entry_id", "loaded_at", name.alias("column_name"), "value")
+
+
+def resolve_custom_fields(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The custom fields of timesheet entries, with names and types found in the data; the wide table goes
+    under ``out_dir`` (default: a fresh folder in the session's shared work folder)."""
+    out_dir = out_dir or work_folder(spark, "timesheets")
+    return custom_fields(RawTables(spark, source_dir)("timesheet_entries"), Target(f"{out_dir}/custom_fields"))
