@@ -53,6 +53,7 @@ def docs(spark):
     # Made-up rows, with null, empty and long texts and a repeated row.
     rows = [(i, "one two three " * (i + 1), None) for i in range(30)]
     rows += [(40, None, "x"), (41, "", "x"), (42, "don't  stop\n\n 12 é" * 900, None), (1, "one two three ", None)]
+    rows += [(43, "a<|endoftext|>b <|endoftext|", None), (44, "<|endoftext|>" * 3, None)]
     return spark.createDataFrame(rows, "doc_id long, text string, length string").repartition(4)
 
 

@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# Strings that the vocabulary adds to those of the rank file.
+SPECIAL = {"<|endoftext|>": 50256}
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -32,12 +34,12 @@ PIECE_TYPE = [("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.
 
 
 def load_encoding(ranks_path: str):
-    """The byte-level encoding of a rank file; strings of special tokens are ordinary text to it."""
+    """The byte-level encoding of a rank file; ``SPECIAL`` strings in a text are single tokens."""
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
@@ -52,7 +54,7 @@ def _pieces(ranks_path: str, capacity: int, keep_ids: bool):
         for batch in batches:
             rows, parts, ids_kept = [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_TEXT], dtype="<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], dtype="<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     own = ids[start:start + length]
                     rows.append(row)

@@ -9,7 +9,8 @@ version line that starts a record can also stand inside a payload. Reading there
    the logarithm of a file's ranges. Only ranges reached this way have an entry, and tasks read records
    from there. Whatever a payload contains is skipped as part of its record.
 
-Null payloads are empty and null URLs are left out. An empty folder holds no records.
+Null payloads are empty and null URLs are left out. An empty folder holds no records. Where a record should
+start but none can be read, reading fails and names the file and the offset, so that none is lost unseen.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ READ_BYTES = 1024 * 1024
 # Equal payloads from this size on are stored once.
 REVISIT_BYTES = 1000
 
+# Archives may follow any version 1.x of the format; all version lines are equally long.
+START = re.compile(rb"WARC/1\.[0-9]\r\n")
+# A version line and whole header lines, with lines that continue the one before.
+HEADER = re.compile(START.pattern + rb"(?:[^:\r\n \t][^:\r\n]*+:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)*+")
 LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]+)[ \t]*(?=\r\n)", re.I)
 FIELD = re.compile(rb"^([^:\r\n]+):[ \t]*([^\r\n]*)", re.M)
 
@@ -83,15 +88,20 @@ class _Reader:
         return self.data[start - self.start:start - self.start + n]
 
     def header(self, start: int) -> tuple[bytes, int, int] | None:
-        """The header of the record at ``start``, where its block starts, and where the next record does."""
+        """The header of the record at ``start``, where its block starts, and where the next record does;
+        None if no record starts there. A header may have any length."""
         n = 4096
         while True:
             data = self.read(start, n)
             end = data.find(END)
-            if end >= 0 or start + n >= self.size or n > READ_BYTES:
+            lines = (end if end >= 0 else data.rfind(b"\r\n")) + 2
+            found = HEADER.match(data, 0, lines)
+            if found is None or found.end() < lines or (end < 0 and start + n >= self.size):
+                return None
+            if end >= 0:
                 break
             n *= 4
-        length = LENGTH.search(data, 0, end + 2) if end >= 0 and data.startswith(VERSION) else None
+        length = LENGTH.search(data, 0, end + 2)
         if not length:
             return None
         block = start + end + len(END)
@@ -108,7 +118,7 @@ def _scan(range_bytes: int):
                 found, at = [], start
                 while at < end:
                     data = reader.read(at, min(READ_BYTES, end - at) + len(VERSION) - 1)
-                    found += [at + m.start() for m in re.finditer(re.escape(VERSION), data)]
+                    found += [at + m.start() for m in START.finditer(data)]
                     at += READ_BYTES
                 leads: dict[int, int] = {}
                 for offset in reversed(found):
@@ -132,7 +142,10 @@ def _records(range_bytes: int):
             for path, at in zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True):
                 reader, rows, size = _Reader(path), [], 0
                 end = min((at // range_bytes + 1) * range_bytes, reader.size)
-                while at < end and (header := reader.header(at)) is not None:
+                while at < end:
+                    header = reader.header(at)
+                    if header is None or header[2] - len(END) > reader.size:
+                        raise ValueError(f"{path}: no whole WARC record at offset {at}")
                     text, block, following = header
                     fields = {k.strip().lower(): v.strip() for k, v in FIELD.findall(text)}
                     content = reader.read(block, following - len(END) - block)
