@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.joins import settled, sized
-from tidemark.llm.words import FOLDED, mix, slices, window_hashes, word_hashes
+from tidemark.llm.words import FOLDED, HASHED_BYTES, mix, slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 # Linked: 100 * shared shingles >= MIN_PERCENT * shingles of either.
@@ -37,8 +37,8 @@ MIN_PERCENT = 80
 # Shingles in more than this share of documents are frequent. At most twice the mean set size
 # divided by this share can be, which bounds what every task holds.
 FREQUENT_SHARE = 1 / 1000
-# Documents whose shingles are counted together, in memory.
-BLOCK_DOCUMENTS = 8000
+# Shingles of the documents that are counted together, in memory.
+BLOCK_SHINGLES = 2_500_000
 # Signatures of more documents than this are joined hub by hub.
 GROUP_DOCUMENTS = 256
 # One in so many shingles of a set must be shared within the index for a pair to be compared.
@@ -78,21 +78,22 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(shingles[many].astype(np.int64)), pa.array(n[many].astype(np.int64))], names)
 
     block: dict[int, np.ndarray] = {}
-    kind = None
+    kind, held = None, 0
     for batch in batches:
         kind = batch.column(0).type
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", HASHED_BYTES):
             n, keys = [], []
             for own in shingle_sets(part.column("text")):
                 n.append(len(own))
                 keys.append(set_key(own))
+                held += 0 if keys[-1] in block else len(own)
                 block[keys[-1]] = own
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.int64()),
                  pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.int64())], names)
-            if len(block) >= BLOCK_DOCUMENTS:
+            if held >= BLOCK_SHINGLES:
                 yield frequent(block, kind)
-                block = {}
+                block, held = {}, 0
     if block:
         yield frequent(block, kind)
 
@@ -123,7 +124,7 @@ def _index(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HASHED_BYTES):
                 found, most, keys, sizes, least = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], [], []
                 for own in shingle_sets(part.column("text")):
                     if (key := set_key(own)) not in seen:
@@ -207,7 +208,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set with its key and the hub to compare it with."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", HASHED_BYTES):
             sets = list(shingle_sets(part.column("text")))
             keys = np.array([set_key(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(

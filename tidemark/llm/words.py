@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 * 1024 * 1024
+# The same where words are hashed: NumPy then needs some 50 bytes for each byte of text.
+HASHED_BYTES = 1024 * 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
