@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.words import ALPHANUMERIC, cut_words, locate_words, slices, text_bytes, word_hashes
+from tidemark.llm.words import ALPHANUMERIC, HASHED_BYTES, cut_words, locate_words, slices, text_bytes, word_hashes
 
 WINDOW = 10
 # Words per automaton, which every Python worker holds (about 0.7 kB a word). A larger set of items
@@ -126,7 +126,7 @@ def _matcher(items: list[tuple[str, np.ndarray]], text: str, window: int):
         automaton = SuffixAutomaton([(i, np.searchsorted(vocabulary, w).tolist()) for i, w in items], window)
         shortest = min((min(len(w), window) for _, w in items if len(w)), default=window)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, HASHED_BYTES):
                 hashes, counts = word_hashes(part.column(text), ALPHANUMERIC)
                 hit = np.zeros(len(hashes), dtype=bool)
                 ids = np.searchsorted(vocabulary, hashes)
