@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from tidemark.__main__ import main
 from tidemark.plans import nightly
 from tidemark.plans.declarations import TIMESHEET_COLUMNS, TIMESHEET_REPORT_COLUMNS, VERTICAL_ROUTES
 
@@ -47,7 +48,7 @@ def test_second_run_adds_nothing_to_the_histories(spark, schemas):
         assert row.rows_written == (0 if name in HISTORIES else row.rows_after)
 
 
-def test_a_broken_source_and_target_leave_the_others_loaded(spark, schemas):
+def test_a_broken_source_and_target_leave_the_others_loaded(spark, schemas, capsys):
     raw, reporting = schemas
     spark.table(f"{raw}.member_list").drop("title").write.saveAsTable(f"{raw}.cut")
     spark.sql(f"DROP TABLE {raw}.member_list")
@@ -58,6 +59,8 @@ def test_a_broken_source_and_target_leave_the_others_loaded(spark, schemas):
         nightly.run_all(spark, raw, reporting, AT)
     rows = told(caught.value.report)
     assert len(rows) == 12
+    assert main(["nightly", "--sources", raw, "--targets", reporting, "--at", AT]) == 1
+    assert '"failed": 2' in capsys.readouterr().out
     failed = {name for name, row in rows.items() if row.error}
     assert failed == {"memberlist", "bank_timesheet"}
     assert all((row.rows_written is None) == (name in failed) for name, row in rows.items())

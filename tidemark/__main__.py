@@ -5,8 +5,9 @@
         tidemark/__main__.py load project_time --source-dir RAW --target HISTORY
 
 Subcommands: ``load`` (incremental history loads), ``refresh-timesheets`` (the eight vertical
-tables), ``land-files`` (copy the files of a manifest table) and ``report`` (any report over a
-raw folder, written to a table). Each prints one JSON line describing what it did.
+tables), ``nightly`` (all loads, by catalog name), ``land-files`` (copy the files of a manifest
+table) and ``report`` (any report over a raw folder, written to a table). Each prints one JSON line
+describing what it did.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import ace, histories, members, project_time, quality, scorecard, timesheets
+from tidemark.plans import ace, histories, members, nightly, project_time, quality, scorecard, timesheets
 from tidemark.session import release_work_folders
 from tidemark.sources.files import land_files
 from tidemark.sources.tables import RawTables
@@ -77,6 +78,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--targets-root", required=True, help="folder (or database) holding the tables")
     p.add_argument("--format", default="parquet")
 
+    p = sub.add_parser("nightly", help="run all table loads between two catalog schemas")
+    p.add_argument("--sources", required=True, help="catalog schema of the raw tables")
+    p.add_argument("--targets", required=True, help="catalog schema of the reporting tables")
+    p.add_argument("--at", default=None, help="load instant, ISO 8601 with zone (default: now)")
+
     p = sub.add_parser("land-files", help="copy the files listed in a manifest table")
     p.add_argument("--manifest", required=True, help="Parquet table with source_uri and dest_uri")
     p.add_argument("--receipts", required=True, help="where to write one receipt per file")
@@ -99,6 +105,13 @@ def main(argv: list[str] | None = None) -> int:
         _, report = timesheets.refresh(spark, RawTables(spark, args.source_dir)("timesheet_entries"),
                                        timesheets.vertical_targets(root))
         result = {"targets": [r.asDict() for r in report.collect()], "failed": len(timesheets.failed_targets(report))}
+    elif args.command == "nightly":
+        try:
+            report = nightly.run_all(spark, args.sources, args.targets, args.at)
+        except nightly.LoadsFailed as err:
+            report = err.report
+        rows = [r.asDict() for r in report.collect()]
+        result = {"targets": rows, "failed": sum(r["error"] is not None for r in rows)}
     elif args.command == "land-files":
         receipts = land_files(spark.read.parquet(args.manifest))
         receipts.write.mode("overwrite").parquet(args.receipts)
