@@ -41,9 +41,10 @@ def docs():
     return rows + [(2001, None), (2002, ""), (2003, None), (2004, "One  two"), (2005, "one two"), (2006, "x " * 60_000)]
 
 
-@pytest.mark.parametrize(("group", "share"), [(256, 1 / 1000), (3, 1 / 2)])
-def test_equals_a_comparison_of_all_pairs(spark, docs, monkeypatch, group, share):
-    monkeypatch.setattr(N, "GROUP_DOCUMENTS", group)
+@pytest.mark.parametrize(("tile", "share"), [(4096, 1 / 1000), (3, 1 / 2)])
+def test_equals_a_comparison_of_all_pairs(spark, docs, monkeypatch, tile, share):
+    monkeypatch.setattr(N, "TILE_SETS", tile)
+    monkeypatch.setattr(N, "HUB_SETS", tile)
     monkeypatch.setattr(N, "FREQUENT_SHARE", share)
     frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     assert {tuple(r) for r in N.near_duplicate_components(frame).collect()} == brute(docs)

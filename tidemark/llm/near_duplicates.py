@@ -3,16 +3,19 @@
 Documents link when their sets of five-word shingles have a similarity of 0.8 or more. The join
 indexes a prefix of each set under one global order, rare shingles first:
 
-- Rare shingles are indexed alone. A document indexes as many as it may lack in a partner plus a
-  twentieth of its set; partners then share at least that twentieth, and pairs with less are dropped.
-- Otherwise the prefix extends into the frequent shingles, which are indexed as combinations of two
-  neighbours in the order. A passage shared by many documents then brings together only those that
-  consist of little else.
+- Rare shingles are indexed alone: as many as a document may lack in a partner, and one more.
+- If a document has too few of them, its prefix extends into the frequent shingles, which are indexed as
+  combinations of two neighbours in the order. A passage shared by many documents then brings together
+  only those that consist of little else.
 
-Sets that meet only in combinations share no rare shingle, so they share at most the frequent ones of
-either; pairs that cannot link under this bound are dropped. Documents with equal sets are one vertex of
-the graph. Each set is first compared with its most promising candidate; after that, only pairs that no
-chain of links connects yet are. Links are verified on whole sets, so none is lost or invented.
+Documents with equal sets are one vertex of the graph. All sets with an index entry in common form a group:
+
+1. Each set is compared with one representative of its groups. This connects most families of copies.
+2. In groups that still hold several components, each set is compared with the one nearest to it.
+3. What may still link across components is compared pair by pair.
+
+Steps 2 and 3 leave out pairs that cannot link by their sizes or parity bitmaps, which bound from below how
+many shingles two sets differ in. Links are verified on whole sets, so none is lost or invented.
 
 Null and empty texts have no shingles and link with nothing; a text of fewer than five words is one
 shingle. Repeated rows are copies of each other.
@@ -21,10 +24,11 @@ shingle. Repeated rows are copies of each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +43,12 @@ MIN_PERCENT = 80
 FREQUENT_SHARE = 1 / 1000
 # Shingles of the documents that are counted together, in memory.
 BLOCK_SHINGLES = 2_500_000
-# Signatures of more documents than this are joined hub by hub.
-GROUP_DOCUMENTS = 256
-# One in so many shingles of a set must be shared within the index for a pair to be compared.
-SHARED_PART = 20
+# Larger groups are compared in tiles of about this many sets, each pair of tiles in one place.
+TILE_SETS = 4096
+# So many sets are compared with one copy of their representative.
+HUB_SETS = 2000
+# The longest parity bitmap; up to this size a bitmap has a bit or two for each shingle.
+PARITY_BITS = 4096
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -65,16 +71,24 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """A bitmap of which places an odd number of shingles fall on. Two sets differ in at least as many
+    shingles as their bitmaps in bits. The halves of a bitmap combine (xor) to the bitmap of half the size."""
+    bits = min(PARITY_BITS, max(64, 1 << (len(shingles) - 1).bit_length())) if len(shingles) else 64
+    places = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and key; and the shingles that many documents of a block have."""
-    names = ["id", "n", "key", "shingle", "documents"]
+    """Each document's set size, key and bitmap; and the shingles that many documents of a block have."""
+    names = ["id", "n", "key", "bits", "shingle", "documents"]
 
     def frequent(sets: dict[int, np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
         shingles, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets.values()]), return_counts=True)
         many = n >= max(4, FREQUENT_SHARE / 2 * len(sets))
         rows = int(many.sum())
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(rows, id_type), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()),
+            [pa.nulls(rows, id_type), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary()),
              pa.array(shingles[many].astype(np.int64)), pa.array(n[many].astype(np.int64))], names)
 
     block: dict[int, np.ndarray] = {}
@@ -82,14 +96,15 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kind = batch.column(0).type
         for part in slices(batch, "text", HASHED_BYTES):
-            n, keys = [], []
+            n, keys, bits = [], [], []
             for own in shingle_sets(part.column("text")):
                 n.append(len(own))
                 keys.append(set_key(own))
+                bits.append(parity(own))
                 held += 0 if keys[-1] in block else len(own)
                 block[keys[-1]] = own
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.int64()),
+                [part.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.binary()),
                  pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.int64())], names)
             if held >= BLOCK_SHINGLES:
                 yield frequent(block, kind)
@@ -98,25 +113,23 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield frequent(block, kind)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
-    """The index entries of a set; how many of them a set that links has at least, unless that set's own
-    number is smaller; and per entry the most shingles that a set can share which has no entry before it.
-    ``frequent`` is ascending."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index entries of a set; and per entry the most shingles that a set can share which has no entry
+    before it. ``frequent`` is ascending."""
     n = len(shingles)
     if n < 4:  # no other set can be similar enough
-        return shingles[:0], 1, np.empty(0, np.int64)
+        return shingles[:0], np.empty(0, np.int64)
     place = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     common = frequent[place] == shingles if len(frequent) else np.zeros(n, dtype=bool)
     rare = shingles[~common]
     lacking = n * (100 - MIN_PERCENT) // 100
     if len(rare) > lacking:
-        shared = min(max(1, n // SHARED_PART), len(rare) - lacking)
-        return rare[:lacking + shared], shared, np.full(lacking + shared, n)
+        return rare[:lacking + 1], np.full(lacking + 1, n)
     # A shingle that one side lacks breaks two pairs of neighbours, one that it adds breaks one.
     reach = 2 * n * (100 - MIN_PERCENT) // 100 - 2 * len(rare) + 2
     run = shingles[common][:reach]
     pairs = mix(run[:-1] * np.uint64(3) + mix(run[1:]))
-    return np.concatenate([rare, pairs]), 1, np.repeat([n, n - len(rare)], [len(rare), len(pairs)])
+    return np.concatenate([rare, pairs]), np.repeat([n, n - len(rare)], [len(rare), len(pairs)])
 
 
 def _index(frequent: np.ndarray):
@@ -125,14 +138,13 @@ def _index(frequent: np.ndarray):
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text", HASHED_BYTES):
-                found, most, keys, sizes, least = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], [], []
+                found, most, keys, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], []
                 for own in shingle_sets(part.column("text")):
                     if (key := set_key(own)) not in seen:
                         seen.add(key)
-                        entries, shared, bound = signatures(own, frequent)
+                        entries, bound = signatures(own, frequent)
                         found.append(entries)
                         most.append(bound)
-                        least.append(shared)
                         keys.append(key)
                         sizes.append(len(own))
                 times = [len(f) for f in found[1:]]
@@ -140,69 +152,93 @@ def _index(frequent: np.ndarray):
                     [pa.array(np.concatenate(found).astype(np.int64)),
                      pa.array(np.repeat(np.array(keys, np.int64), times)),
                      pa.array(np.repeat(np.array(sizes, np.int32), times)),
-                     pa.array(np.repeat(np.array(least, np.int32), times)),
-                     pa.array(np.concatenate(most).astype(np.int32))], ["signature", "key", "n", "least", "most"])
+                     pa.array(np.concatenate(most).astype(np.int32))], ["signature", "key", "n", "most"])
     return run
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of keys with a signature in common, from rows sorted by signature.
-
-    Rows of signatures with more than ``GROUP_DOCUMENTS`` keys come out as they are, with a null
-    partner. At most one group of that size and a buffer of pairs are in memory.
-    """
-    def out(a, b=None, signature=None, least=None, shared=None, n=None, most=None) -> pa.RecordBatch:
-        columns = {"signature": signature, "a": a, "b": b, "least": least, "shared": shared, "n": n, "most": most}
-        return pa.RecordBatch.from_pydict(
-            {name: pa.nulls(len(a), pa.int64()) if c is None else pa.array(c) for name, c in columns.items()})
-
-    pairs: list[np.ndarray] = []
-    rest = np.empty((0, 5), np.int64)
-    large = None  # the large signature that the last batch ended in
-
-    def work(rows: np.ndarray, last: bool) -> Iterator[pa.RecordBatch]:
-        nonlocal rest, large, pairs
-        starts = np.flatnonzero(np.diff(rows[:, 0], prepend=rows[0, 0] ^ 1)) if len(rows) else np.empty(0, np.int64)
-        lengths = np.diff(np.append(starts, len(rows)))
-        is_large = lengths > GROUP_DOCUMENTS
-        if len(starts) and rows[0, 0] == large:
-            is_large[0] = True
-        large, keep = None, len(rows)
-        if len(starts) and not last:
-            if is_large[-1]:
-                large = rows[-1, 0]
-            else:
-                keep = starts[-1]
-        rest, rows = rows[keep:], rows[:keep]
-        flags = np.repeat(is_large, lengths)[:keep]
-        if flags.any():
-            yield out(rows[flags, 1], signature=rows[flags, 0], n=rows[flags, 2], most=rows[flags, 4])
-        rows = rows[~flags]
-        for step in range(1, GROUP_DOCUMENTS):
-            same = rows[step:, 0] == rows[:-step, 0]
-            if not same.any():
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries that several sets have, each with the group's representative, the least key; from rows
+    sorted by signature and key."""
+    before, hub = None, 0  # the signature and representative of the row before
+    held = np.empty((0, 4), np.int64)
+    for batch in chain(batches, [None]):
+        rows = held
+        if batch is not None:
+            new = [batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)]
+            rows = np.concatenate([held, np.stack(new, axis=1)])
+        if not len(rows):
+            continue
+        rows = rows[np.append(True, (np.diff(rows[:, :2], axis=0) != 0).any(axis=1))]
+        first = np.append(rows[0, 0] != before, np.diff(rows[:, 0]) != 0)
+        start = np.maximum.accumulate(np.where(first, np.arange(len(rows)), -1))
+        hubs = np.where(start >= 0, rows[start, 1], hub)
+        several = ~first
+        several[:-1] |= ~first[1:]
+        done = len(rows) - (batch is not None)  # what follows the last row is not known yet
+        held = rows[done:]
+        if done:
+            before, hub = rows[done - 1, 0], hubs[done - 1]
+            out = np.flatnonzero(several[:done])
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(rows[out, i]) for i in range(4)), pa.array(hubs[out])], ["signature", "key", "n", "most", "hub"])
+
+
+def _near_pairs(nearest: bool):
+    """Pairs of one group, but of different components, that may link; from rows sorted by group. With
+    ``nearest`` only one for each set: the one whose bitmap differs least."""
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        group, key, label, n, most = (rows.column(i).to_numpy() for i in range(5))
+        bits = rows.column(5).to_pylist()
+        words = np.array([len(b) // 8 for b in bits])
+        maps: dict[int, np.ndarray] = {}
+
+        def bitmaps(size: int) -> np.ndarray:
+            """All bitmaps of ``size`` words or twice that, at this size."""
+            if size not in maps:
+                maps[size] = np.zeros((len(bits), size), np.uint64)
+                for times in (1, 2):
+                    own = np.flatnonzero(words == times * size)
+                    parts = np.frombuffer(b"".join(bits[i] for i in own), "<u8").reshape(len(own), times, size)
+                    maps[size][own] = np.bitwise_xor.reduce(parts, axis=1)
+            return maps[size]
+
+        least, partner = np.full(len(key), np.iinfo(np.int64).max), key.copy()
+        pairs = [np.empty((0, 2), np.int64)]
+        for step in range(1, len(key)):
+            i = np.flatnonzero(group[step:] == group[:-step])
+            if not len(i):
                 break
-            x, y = rows[:-step][same], rows[step:][same]
-            close = (x[:, 1] != y[:, 1]) & (
-                (100 + MIN_PERCENT) * np.minimum(x[:, 4], y[:, 4]) >= MIN_PERCENT * (x[:, 2] + y[:, 2]))
-            x, y = x[close], y[close]
-            pairs.append(np.stack([np.minimum(x[:, 1], y[:, 1]), np.maximum(x[:, 1], y[:, 1]),
-                                   np.minimum(x[:, 3], y[:, 3]), np.ones(len(x), np.int64)], axis=1))
-        if pairs and (last or sum(map(len, pairs)) > 500_000):
-            rows = np.concatenate(pairs)
-            rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-            starts = np.flatnonzero(np.append(True, (np.diff(rows[:, :2], axis=0) != 0).any(axis=1))[:len(rows)])
-            unique = rows[starts]
-            if len(unique):
-                unique[:, 3] = np.add.reduceat(rows[:, 3], starts)
-            pairs = [] if last or len(unique) > 250_000 else [unique]
-            if not pairs:
-                yield out(unique[:, 0], unique[:, 1], least=unique[:, 2], shared=unique[:, 3])
+            j = i + step
+            may = (label[i] != label[j]) & ((100 + MIN_PERCENT) * np.minimum(most[i], most[j]) >= MIN_PERCENT * (n[i] + n[j]))
+            i, j = i[may], j[may]
+            differ, size = np.zeros(len(i), np.int64), np.minimum(words[i], words[j])
+            for m in np.unique(size):
+                own = np.flatnonzero(size == m)
+                differ[own] = np.bitwise_count(bitmaps(m)[i[own]] ^ bitmaps(m)[j[own]]).sum(axis=1, dtype=np.int64)
+            may = (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * (n[i] + n[j])
+            i, j, differ = i[may], j[may], differ[may]
+            if nearest:
+                for x, y in ((i, j), (j, i)):
+                    closer = differ < least[x]
+                    least[x[closer]], partner[x[closer]] = differ[closer], key[y[closer]]
+            else:
+                pairs.append(np.stack([key[i], key[j]], axis=1))
+        found = np.stack([key, partner], axis=1)[partner != key] if nearest else np.concatenate(pairs)
+        found = np.unique(np.sort(found, axis=1), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
-    for batch in batches:
-        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(5)], axis=1)
-        yield from work(np.concatenate([rest, rows]), last=False)
-    yield from work(rest, last=True)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches(held + [batch] * (batch is not None)) if held or batch else None
+            if rows is None or not len(rows):
+                continue
+            group = rows.column(0).to_numpy()
+            done = len(rows) if batch is None else int(np.searchsorted(group, group[-1]))
+            held = rows.slice(done).to_batches()
+            if done:
+                yield compare(rows.slice(0, done))
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +249,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.array([set_key(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("hub"), pa.array(keys), pa.array(keys != part.column("hub").to_numpy()),
-                 pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))], ["hub", "key", "member", "shingles"])
+                 pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64())), part.column("part")],
+                ["hub", "key", "member", "shingles", "part"])
 
 
 def similar(x: np.ndarray, y: np.ndarray) -> bool:
@@ -239,14 +276,19 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` whose sets link. A set travels once for every hub (``a``) it meets."""
-    meets = pairs.select(F.col("a").alias("hub"), F.col("b").alias("key")).union(pairs.select("a", "a")).distinct()
+    """The ``pairs`` whose sets link. A set travels once for every hub (``a``) it meets; a hub with many
+    partners travels once for each ``HUB_SETS`` of them."""
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / HUB_SETS).cast("int").alias("parts"))
+    members = pairs.join(parts, "a").select(
+        F.col("a").alias("hub"), F.col("b").alias("key"), F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
+    hubs = parts.select(F.col("a").alias("hub"), F.col("a").alias("key"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    meets = members.union(hubs)
     # One document stands for all with the same set.
     stands = sizes.join(meets.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias("id"))
-    meets, n = settled(meets.join(stands, "key").select("id", "hub"))
-    return (texts.join(sized(meets, n), "id").select("hub", "text")
-            .mapInArrow(_sets, "hub long, key long, member boolean, shingles array<long>")
-            .repartition("hub").sortWithinPartitions("hub", "member")
+    meets, n = settled(meets.join(stands, "key").select("id", "hub", "part"))
+    return (texts.join(sized(meets, n), "id").select("hub", "text", "part")
+            .mapInArrow(_sets, "hub long, key long, member boolean, shingles array<long>, part int")
+            .repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
             .mapInArrow(_linked, "a long, b long").distinct().checkpoint())
 
 
@@ -273,76 +315,52 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs that no chain of links connects yet."""
-    of = lambda side: labels.select(F.col("key").alias(side), F.col("label").alias(f"label_{side}"))
-    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .filter(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"))
-
-
-def _may_link(n_x: str, most_x: str, n_y: str, most_y: str) -> Column:
-    """Whether two sets of sizes ``n`` link if they share as many shingles as they can."""
-    return (100 + MIN_PERCENT) * F.least(most_x, most_y) >= MIN_PERCENT * (F.col(n_x) + F.col(n_y))
-
-
-def _with_partners(large: DataFrame) -> DataFrame:
-    """Rows of large signatures without those too different from all others to link."""
-    smallest = large.groupBy("signature").agg(F.min("n").alias("smallest"))
-    return large.join(smallest, "signature").filter(_may_link("n", "most", "smallest", "most")).drop("smallest")
+def _with_hubs(groups: DataFrame) -> DataFrame:
+    """Each set with the representative that it has most groups in common with."""
+    met = groups.filter("key != hub").groupBy("key", "hub").count()
+    return met.groupBy("key").agg(F.max(F.struct("count", "hub")).alias("best")).select(
+        F.col("best.hub").alias("a"), F.col("key").alias("b"))
 
 
-def _across(large: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows of large signatures that still hold several components, with each row's component."""
-    told = large.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
-    mixed = told.groupBy("signature").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x != y")
-    return told.join(mixed.select("signature"), "signature")
-
-
-def _hub_pairs(large: DataFrame) -> DataFrame:
-    """Each key of a large signature with a hub: the key with the fewest shingles of its own, which is
-    the most likely to link with the others."""
-    hubs = large.groupBy("signature").agg(F.max(F.struct("most", "key")).alias("hub"))
-    return (large.join(hubs, "signature").groupBy("key").agg(F.max("hub").alias("hub"))
-            .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).filter("a != b"))
-
-
-def _best_pairs(pairs: DataFrame) -> DataFrame:
-    """Each key with the candidate that it shares most of the index with."""
-    both = pairs.union(pairs.select("b", "a", "shared"))
-    return (both.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best"))
-            .select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct())
+def _across(groups: DataFrame, labels: DataFrame, bitmaps: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs that may link in groups that still hold several components."""
+    told = groups.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    mixed = (told.groupBy("signature").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("sets"))
+             .filter("x != y").select("signature", F.ceil(F.col("sets") / TILE_SETS).cast("int").alias("tiles")))
+    tile, other = F.pmod(F.xxhash64("key"), "tiles").cast("int"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    rows = told.join(mixed, "signature").withColumn("tile", tile).withColumn("other", other)
+    group = F.xxhash64("signature", F.least("tile", "other"), F.greatest("tile", "other"))
+    return (rows.select(group.alias("group"), "key", "label", "n", "most").join(bitmaps, "key")
+            .select("group", "key", "label", "n", "most", "bits")
+            .repartition("group").sortWithinPartitions("group")
+            .mapInArrow(_near_pairs(nearest), "a long, b long").distinct())
 
 
 def set_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """Per row of ``docs``: ``id``, its set's size ``n`` and ``key``; and the ``label`` of linked keys."""
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    kind = docs.schema[id].dataType
-    surveyed = texts.mapInArrow(_survey, T.StructType(
-        [T.StructField("id", kind), *(T.StructField(c, T.LongType()) for c in ("n", "key", "shingle", "documents"))])).checkpoint()
+    surveyed = texts.mapInArrow(_survey, T.StructType([
+        T.StructField("id", docs.schema[id].dataType),
+        *T._parse_datatype_string("n long, key long, bits binary, shingle long, documents long").fields])).checkpoint()
     sizes = surveyed.filter("key is not null").select("id", "n", "key")
     least = FREQUENT_SHARE / 2 * sizes.count()
     counted = surveyed.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents"))
     frequent = counted.filter(F.col("documents") >= max(16, least)).select("shingle").toArrow()
     frequent = np.sort(frequent.column(0).to_numpy().astype(np.uint64))
 
-    entries = texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int, least int, most int")
-    found = (entries.repartition("signature").sortWithinPartitions("signature", "n", "key")
-             .mapInArrow(_candidates, "signature long, a long, b long, least long, shared long, n long, most long").checkpoint())
-    pairs = (found.filter("b is not null").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
-             .filter("shared >= least").select("a", "b", "shared").checkpoint())
-    large = _with_partners(found.filter("b is null").select("signature", F.col("a").alias("key"), "n", "most").distinct()).checkpoint()
-
-    # First one partner for each set: enough to connect most groups of copies.
-    chosen = _best_pairs(pairs).union(_hub_pairs(large)).distinct().checkpoint()
-    links = _links(chosen, sizes, texts)
+    groups = (texts.select("text").mapInArrow(_index(frequent), "signature long, key long, n int, most int")
+              .repartition("signature").sortWithinPartitions("signature", "key")
+              .mapInArrow(_groups, "signature long, key long, n long, most long, hub long").checkpoint())
+    compared = _with_hubs(groups).checkpoint()
+    links = _links(compared, sizes, texts)
     labels = connected_components(links)
-    mixed = _across(large, labels).checkpoint()
-    other = mixed.select("signature", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n", "most")))
-    crossing = (mixed.join(other, "signature").filter((F.col("label") < F.col("label_b")) & _may_link("n", "most", "n_b", "most_b"))
-                .select(F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")))
-    left = _apart(pairs, labels).union(crossing).distinct().join(chosen, ["a", "b"], "left_anti").checkpoint()
-    if not left.isEmpty():
-        labels = connected_components(links.union(_links(left, sizes, texts)))
+    bitmaps = surveyed.filter("key is not null").groupBy("key").agg(F.first("bits").alias("bits"))
+    for nearest in (True, False):
+        ordered = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        left = _across(groups, labels, bitmaps, nearest).join(ordered, ["a", "b"], "left_anti").checkpoint()
+        if not left.isEmpty():
+            compared, links = compared.union(left), links.union(_links(left, sizes, texts))
+            labels = connected_components(links)
     return sizes, labels
 
 
