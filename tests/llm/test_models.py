@@ -1,6 +1,7 @@
 """Learned filters on small made-up texts: they separate clear cases and survive odd rows."""
 
 import random
+import re
 
 import pytest
 
@@ -46,6 +47,55 @@ def test_strict_spans():
         ("email", "a@b.co"), ("ip", "10.0.0.255"), ("phone", "+1 (017) 555-7713")]
 
 
+def plain_spans(text):
+    """The strict kinds by their whole patterns, one after another."""
+    digits = lambda span: re.sub("[^0-9]", "", span)
+    luhn = lambda n: sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(n))) % 10 == 0
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(part) <= 255 for part in s.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda s: 14 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 10 <= len(digits(s)) <= 15),
+    ]
+    return sorted((m.start(), kind, m.end()) for kind, (rule, fits) in enumerate(rules) for m in re.finditer(rule, text) if fits(m[0]))
+
+
+def test_strict_spans_equal_their_patterns():
+    # Random strings of the characters that matter to the patterns; they hold nobody's data.
+    rng = random.Random(5)
+    found = 0
+    for alphabet in ("a1.@", "0123456789 -", "+12 ().-", "12.5", "é@a.-+1 "):
+        for _ in range(8000):
+            text = "".join(rng.choices(alphabet, k=rng.randrange(40)))
+            spans = P.strict_spans(text)
+            found += len(spans)
+            assert spans == plain_spans(text), text
+    assert found > 1000
+
+
+def test_candidates_inside_strict_spans():
+    taken = [(0, 0, 30), (4, 1, 9), (40, 2, 60)]
+    text = "x" * 10 + " abcdefg12345 " + " " * 17 + "abcdefg12345678901234567 and1234567890"
+    left = [(s, e) for s, e, _, _ in P.candidates(text, taken)]
+    assert left == [(m.start(), m.end()) for m in P.CANDIDATE.finditer(text)
+                    if re.search("[0-9]", m[0]) and not any(s <= m.start() and m.end() <= e for s, _, e in taken)]
+
+
+def test_odd_rows_and_columns(spark, tables):
+    docs, labels = tables
+    odd = spark.createDataFrame([(1, None, "k", "x"), (1, None, "k", "x"), (None, "", None, None)], SCHEMA)
+    assert [list(r.spans) for r in P.personal_spans(odd).collect()] == [[], [], []]
+    none = docs.limit(0)
+    assert P.personal_spans(none).count() == 0
+    assert toxicity.with_severity(none, labels).count() == 0
+    pages = spark.createDataFrame([(1, "http://a.com/x"), (2, "http://b.org/"), (2, "http://b.org/")], "page_id long, url string")
+    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+    assert [r.verdict for r in url_filter.judge_urls(pages).collect()] == ["allow"] * 3
+    # "score" is a text column of the table; the new one takes its place.
+    assert dict(quality.with_quality(odd, labels.limit(0)).dtypes)["score"] == "double"
+    assert toxicity.with_severity(odd.withColumnRenamed("label", "severity"), labels.limit(0)).count() == 3
+
+
 def test_secrets_with_a_card_inside_or_without_digits(spark):
     # All secrets are made up for this test; the digits inside the first pass for a card.
     holding = "ab4111111111111111cdef00aa11bb22cc33dd44"

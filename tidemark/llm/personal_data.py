@@ -79,14 +79,17 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
     A vote is ``+`` (personal), ``-`` (not) or ``0`` (no opinion). Only strings wholly inside a strict span are
     left out: a long key can hold digits that pass for a card.
     """
-    busy = [(s, e) for s, _, e in taken]
+    at = reach = 0  # the strict spans that start by now, and how far they reach
     for m in CANDIDATE.finditer(text):
         span, start, end = m[0], m.start(), m.end()
+        while at < len(taken) and taken[at][0] <= start:
+            reach = max(reach, taken[at][2])
+            at += 1
         has_digits = DIGIT.search(span) is not None
         is_hex = HEXADECIMAL.fullmatch(span) is not None
         before = text[max(0, start - 24):start]
         assigned = before[-1:] in OPENING or before.rstrip()[-1:] in ("=", ":")
-        if not (has_digits or is_hex or assigned) or any(s <= start and end <= e for s, e in busy):
+        if not (has_digits or is_hex or assigned) or end <= reach:
             continue
         n_digits = sum(c in "0123456789" for c in span)
         shape = "+" if is_hex and len(span) >= 16 and n_digits < len(span) else "-" if n_digits < 3 else "0"
@@ -145,7 +148,7 @@ def fit_classifier(features: list[str], p: np.ndarray, counts: np.ndarray, round
 
 def personal_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id``, and ``spans`` as an array of start, kind and end, in order.
-    Kinds count from 0 in the order of ``KINDS``."""
+    Kinds count from 0 in the order of ``KINDS``. Repeated rows are judged alike; an empty table gives no rows."""
     span = "array<struct<start: int, kind: int, end: int>>"
     schema = T.StructType([T.StructField("id", docs.schema[id].dataType),
                            *T._parse_datatype_string(f"strict {span}, others {FOUND}").fields])

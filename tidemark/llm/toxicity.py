@@ -149,7 +149,10 @@ def _scorer(model: Severity | None, text: str, name: str):
 
 def with_severity(docs: DataFrame, labels: DataFrame, name: str = "severity", id: str = "doc_id", text: str = "text",
                   label: str = "toxic") -> DataFrame:
-    """``docs`` with the expected toxicity grade of each text, from 0 up."""
+    """``docs`` with the expected toxicity grade of each text, from 0 up.
+
+    The grade replaces a column of its name. Repeated rows get equal grades; an empty table stays empty."""
+    docs = docs.drop(name)
     sample = labelled_sample(docs, labels, label, TRAINING_DOCUMENTS, id, text).toArrow()
     model = None
     if sample.num_rows:

@@ -83,7 +83,8 @@ def character_models(urls: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, id: str = "page_id", url: str = "url",
                rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """One row per page: its id, ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``score``, the
-    log-likelihood difference per character."""
+    log-likelihood difference per character. Repeated rows are judged alike. Where no page fits an allowing or no
+    page a blocking rule, there is nothing to tell them apart by, and the other pages are allowed."""
     rule, verdict = fitting_rule(rules)
     told = (with_parts(pages.select(F.col(id).alias("id"), F.col(url).alias("url")), "url")
             .withColumns({"rule": rule, "ruled": verdict}))
@@ -92,7 +93,7 @@ def judge_urls(pages: DataFrame, id: str = "page_id", url: str = "url",
     scores = (_grams(urls).join(character_models(urls), "gram")
               .groupBy("address", "allowed", "blocked").agg(F.avg("difference").alias("score")).checkpoint())
     middle = scores.agg(*(F.percentile_approx(F.when(F.col(c) > 0, F.col("score")), 0.5).alias(c) for c in ("allowed", "blocked"))).first()
-    threshold = float("-inf") if None in middle else (middle.allowed + middle.blocked) / 2
+    threshold = float("-inf") if None in tuple(middle) else (middle.allowed + middle.blocked) / 2
     score = F.coalesce("score", F.lit(0.0))
     return told.join(scores.select("address", "score"), "address", "left").select(
         F.col("id").alias(id), "host", "path", "rule",
