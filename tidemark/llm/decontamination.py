@@ -11,7 +11,7 @@ have no words; items without words match nothing.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -165,10 +165,18 @@ def _with_matches(part: pa.RecordBatch, hit, counts, ends, per_row) -> pa.Record
         [n for n, _ in kept] + [WORDS, HITS, ITEMS])
 
 
+def _followed(first: Callable, second: Callable) -> Callable:
+    return lambda batches: second(first(batches))
+
+
 def match_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
-                item_text: str = "text", window: int = WINDOW) -> DataFrame:
+                item_text: str = "text", window: int = WINDOW,
+                then: tuple[Callable, T.StructType] | None = None) -> DataFrame:
     """``docs`` with three more columns: its number of words, a bitmap of those inside occurrences of
-    windows, and the ids (as text) of the items that hold these windows."""
+    windows, and the ids (as text) of the items that hold these windows.
+
+    ``then`` is a function over the resulting batches, and the schema it returns. It runs in the same Python
+    worker as the last pass, so that texts do not cross over to a second one."""
     items = items.select(F.col(item_id).cast("string").alias("item"), F.coalesce(F.col(item_text), F.lit("")).alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = size // (4 * AUTOMATON_WORDS) + 1
@@ -180,7 +188,11 @@ def match_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
         words = np.split(hashes, np.cumsum(counts)[:-1]) if len(counts) else []
         listed = [(item or "", w) for item, w in zip(part.column("item").to_pylist(), words, strict=True)]
         docs = docs.checkpoint() if i else docs  # so that one automaton at a time is in memory
-        docs = docs.mapInArrow(_matcher(listed, text, window), schema)
+        match = _matcher(listed, text, window)
+        if then and i == passes - 1:
+            docs = docs.mapInArrow(_followed(match, then[0]), then[1])
+        else:
+            docs = docs.mapInArrow(match, schema)
     return docs
 
 
@@ -189,7 +201,7 @@ def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_hit = [int(np.unpackbits(np.frombuffer(h, np.uint8)).sum()) for h in batch.column(HITS).to_pylist()]
         items = batch.column(ITEMS).to_pylist()
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(n_hit, pa.int64()), pa.array(map(len, items), pa.int64()),
+            [batch.column(0), batch.column(WORDS), pa.array(n_hit, pa.int64()), pa.array(map(len, items), pa.int64()),
              pa.array([hashlib.sha256(",".join(i).encode()).hexdigest() for i in items]),
              pa.array([n > 0 for n in n_hit])],
             [batch.schema.names[0], "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
@@ -200,7 +212,7 @@ def contamination(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: s
     narrow = docs.select(F.col(id), F.col(text).alias("text"))
     schema = T.StructType([docs.schema[id], *T._parse_datatype_string(
         "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean").fields])
-    return match_items(narrow, items).select(id, WORDS, HITS, ITEMS).mapInArrow(_summary, schema)
+    return match_items(narrow, items, then=(_summary, schema))
 
 
 def _cleaner(text: str, names: list[str], max_coverage: float):
@@ -223,7 +235,7 @@ def _cleaner(text: str, names: list[str], max_coverage: float):
 def without_test_items(docs: DataFrame, items: DataFrame, text: str = "text", max_coverage: float = 0.5) -> DataFrame:
     """``docs`` without the spans that occur in test items, and without documents of which these spans
     are more than ``max_coverage`` of the words. Other rows and all columns stay as they are."""
-    return match_items(docs, items, text).mapInArrow(_cleaner(text, docs.columns, max_coverage), docs.schema)
+    return match_items(docs, items, text, then=(_cleaner(text, docs.columns, max_coverage), docs.schema))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.llm.words import slices
+
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -51,7 +53,7 @@ def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
 def _pieces(ranks_path: str, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_path)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             rows, parts, ids_kept = [], [], []
             for row, text in enumerate(batch.column(1)):
                 ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], dtype="<u4")
