@@ -47,8 +47,10 @@ BLOCK_SHINGLES = 2_500_000
 TILE_SETS = 4096
 # So many sets are compared with one copy of their representative.
 HUB_SETS = 2000
-# The longest parity bitmap; up to this size a bitmap has a bit or two for each shingle.
-PARITY_BITS = 4096
+# The longest parity bitmap of a set, and the longest that travels with each of its index entries. Up to
+# these sizes a bitmap has a bit or two for each shingle.
+PARITY_BITS = 65_536
+ENTRY_BITS = 4096
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -71,24 +73,24 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-def parity(shingles: np.ndarray) -> bytes:
+def parity(shingles: np.ndarray, longest: int) -> bytes:
     """A bitmap of which places an odd number of shingles fall on. Two sets differ in at least as many
     shingles as their bitmaps in bits. The halves of a bitmap combine (xor) to the bitmap of half the size."""
-    bits = min(PARITY_BITS, max(64, 1 << (len(shingles) - 1).bit_length())) if len(shingles) else 64
+    bits = min(longest, max(64, 1 << (len(shingles) - 1).bit_length())) if len(shingles) else 64
     places = (shingles & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size, key and bitmap; and the shingles that many documents of a block have."""
-    names = ["id", "n", "key", "bits", "shingle", "documents"]
+    names = ["id", "n", "key", "bits", "short", "shingle", "documents"]
 
     def frequent(sets: dict[int, np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
         shingles, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets.values()]), return_counts=True)
         many = n >= max(4, FREQUENT_SHARE / 2 * len(sets))
         rows = int(many.sum())
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(rows, id_type), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary()),
+            [pa.nulls(rows, id_type), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary()), pa.nulls(rows, pa.binary()),
              pa.array(shingles[many].astype(np.int64)), pa.array(n[many].astype(np.int64))], names)
 
     block: dict[int, np.ndarray] = {}
@@ -96,15 +98,17 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kind = batch.column(0).type
         for part in slices(batch, "text", HASHED_BYTES):
-            n, keys, bits = [], [], []
+            n, keys, bits, short = [], [], [], []
             for own in shingle_sets(part.column("text")):
                 n.append(len(own))
                 keys.append(set_key(own))
-                bits.append(parity(own))
+                bits.append(parity(own, PARITY_BITS))
+                short.append(parity(own, ENTRY_BITS))
                 held += 0 if keys[-1] in block else len(own)
                 block[keys[-1]] = own
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.binary()),
+                [part.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.array(bits, pa.binary()), pa.array(short, pa.binary()),
                  pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.int64())], names)
             if held >= BLOCK_SHINGLES:
                 yield frequent(block, kind)
@@ -241,6 +245,18 @@ def _near_pairs(nearest: bool):
     return run
 
 
+def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that can link by their sizes and bitmaps."""
+    for batch in batches:
+        may = []
+        for n, m, *bits in zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True):
+            x, y = sorted((np.frombuffer(b, np.uint64) for b in bits), key=len)
+            y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+            may.append(100 * min(n, m) >= MIN_PERCENT * max(n, m) and
+                       (100 + MIN_PERCENT) * int(np.bitwise_count(x ^ y).sum()) <= (100 - MIN_PERCENT) * (n + m))
+        yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set with its key and the hub to compare it with."""
     for batch in batches:
@@ -275,9 +291,12 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _links(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` whose sets link. A set travels once for every hub (``a``) it meets; a hub with many
+def _links(pairs: DataFrame, sizes: DataFrame, bitmaps: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` whose sets link. Only those that can by their bitmaps are compared. A set travels once for every hub (``a``) it meets; a hub with many
     partners travels once for each ``HUB_SETS`` of them."""
+    of = lambda side: bitmaps.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
+    pairs = (pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
+             .mapInArrow(_may_link, "a long, b long").checkpoint())
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / HUB_SETS).cast("int").alias("parts"))
     members = pairs.join(parts, "a").select(
         F.col("a").alias("hub"), F.col("b").alias("key"), F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
@@ -330,8 +349,8 @@ def _across(groups: DataFrame, labels: DataFrame, bitmaps: DataFrame, nearest: b
     tile, other = F.pmod(F.xxhash64("key"), "tiles").cast("int"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     rows = told.join(mixed, "signature").withColumn("tile", tile).withColumn("other", other)
     group = F.xxhash64("signature", F.least("tile", "other"), F.greatest("tile", "other"))
-    return (rows.select(group.alias("group"), "key", "label", "n", "most").join(bitmaps, "key")
-            .select("group", "key", "label", "n", "most", "bits")
+    return (rows.select(group.alias("group"), "key", "label", "n", "most")
+            .join(bitmaps.select("key", "short"), "key").select("group", "key", "label", "n", "most", "short")
             .repartition("group").sortWithinPartitions("group")
             .mapInArrow(_near_pairs(nearest), "a long, b long").distinct())
 
@@ -341,7 +360,7 @@ def set_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> t
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     surveyed = texts.mapInArrow(_survey, T.StructType([
         T.StructField("id", docs.schema[id].dataType),
-        *T._parse_datatype_string("n long, key long, bits binary, shingle long, documents long").fields])).checkpoint()
+        *T._parse_datatype_string("n long, key long, bits binary, short binary, shingle long, documents long").fields])).checkpoint()
     sizes = surveyed.filter("key is not null").select("id", "n", "key")
     least = FREQUENT_SHARE / 2 * sizes.count()
     counted = surveyed.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents"))
@@ -352,14 +371,14 @@ def set_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> t
               .repartition("signature").sortWithinPartitions("signature", "key")
               .mapInArrow(_groups, "signature long, key long, n long, most long, hub long").checkpoint())
     compared = _with_hubs(groups).checkpoint()
-    links = _links(compared, sizes, texts)
+    bitmaps = surveyed.filter("key is not null").select("key", "n", "bits", "short").dropDuplicates(["key"])
+    links = _links(compared, sizes, bitmaps, texts)
     labels = connected_components(links)
-    bitmaps = surveyed.filter("key is not null").groupBy("key").agg(F.first("bits").alias("bits"))
     for nearest in (True, False):
         ordered = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         left = _across(groups, labels, bitmaps, nearest).join(ordered, ["a", "b"], "left_anti").checkpoint()
         if not left.isEmpty():
-            compared, links = compared.union(left), links.union(_links(left, sizes, texts))
+            compared, links = compared.union(left), links.union(_links(left, sizes, bitmaps, texts))
             labels = connected_components(links)
     return sizes, labels
 
