@@ -7,6 +7,7 @@ filters and the column pruning of each job down into the Parquet scan (or the JD
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,18 @@ def read_jdbc(spark: SparkSession, url: str, table: str, **options: str) -> Data
     return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options).load()
 
 
+def stream_location(table: DataFrame, path: str) -> tuple[str, str | None]:
+    """The folder from which a stream reads ``table``, stored at ``path``, and the file name to pick there.
+
+    Streams read folders. A table stored as a folder is read from it, whatever its files are called; one
+    stored as a single file is picked by name from the folder that it lies in.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = table.inputFiles()
+    parent, file = unquote(files[0]).split("/")[-2:] if len(files) == 1 else ("", "")
+    return (folder or ".", name) if file == name != parent else (path, None)
+
+
 class RawTables:
     """A folder of raw tables, one Parquet dataset per table, named ``<folder>/<table>.parquet``."""
 
