@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -88,3 +89,18 @@ def test_streaming_batches_equal_sequential_loads(spark, scratch, data_root):
                                  Target(f"{scratch}/sequential"), "2024-01-01T00:00:00+00:00")
         want = step if want is None else want.unionByName(step)
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_routing_streams_a_table_stored_as_a_folder(spark, scratch):
+    texts = [c for c in streaming_timesheets.COLUMNS if c not in ("time_entry_id", "loaded_at", "date", "cert_date")]
+    verticals = ["Bank", "HITRUST", "Unknown", None] * 3
+    raw = spark.createDataFrame(list(enumerate(verticals)), "time_entry_id long, vertical string").select(
+        "*", F.lit("2023-01-01").cast("timestamp").alias("loaded_at"), *(F.lit("2023-01-01").cast("date").alias(c) for c in ("date", "cert_date")),
+        *(F.lit("x").alias(c) for c in texts if c != "vertical"))
+    raw.repartition(3).write.parquet(f"{scratch}/raw/timesheet_entries.parquet")
+    raw.coalesce(1).write.parquet(f"{scratch}/part")
+    os.mkdir(f"{scratch}/single")
+    os.link(next(str(p) for p in Path(f"{scratch}/part").glob("part-*.parquet")), f"{scratch}/single/timesheet_entries.parquet")
+    for folder in ("raw", "single"):
+        routed = streaming_timesheets.streaming_timesheet_routing(spark, f"{scratch}/{folder}").collect()
+        assert sorted(r.time_entry_id for r in routed) == [0, 1, 4, 5, 8, 9]

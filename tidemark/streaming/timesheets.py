@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.routing import route_rows
 from tidemark.plans.declarations import TIMESHEET_REPORT_COLUMNS, VERTICAL_ROUTES
+from tidemark.sources.tables import RawTables, stream_location
 
 LABEL = "target_table"
 COLUMNS = ["time_entry_id", "loaded_at", *TIMESHEET_REPORT_COLUMNS]
@@ -49,8 +50,9 @@ def streaming_timesheet_routing(spark: SparkSession, source_dir: str, out_dir: s
     from tidemark.session import work_folder
 
     out_dir = out_dir or work_folder(spark, "timesheet_stream")
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/timesheet_entries.parquet").schema
-    query = start(spark, source_dir, schema, f"{out_dir}/tables", f"{out_dir}/_checkpoint",
-                  file_glob="timesheet_entries.parquet")
+    raw = RawTables(spark, source_dir)
+    entries = raw("timesheet_entries")
+    folder, file = stream_location(entries, raw.path("timesheet_entries"))
+    query = start(spark, folder, entries.schema, f"{out_dir}/tables", f"{out_dir}/_checkpoint", file_glob=file)
     query.awaitTermination()
     return routed_so_far(spark, f"{out_dir}/tables")
