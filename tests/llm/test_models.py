@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import personal_data as P
@@ -34,6 +36,20 @@ def test_quality_and_toxicity_separate_clear_cases(spark, tables):
     assert {r.doc_id for r in grades if r.severity >= 0.5 and r.doc_id < 240} == {i for i in range(240) if i % 4 == 0}
 
 
+def test_quality_weighs_every_pair_of_labelled_documents(spark):
+    rng = np.random.default_rng(4)
+    n = quality.measures(pa.array([""])).shape[1]
+    good = rng.random(400) < 0.7
+    x = rng.normal(size=(400, n)) + good[:, None] * np.linspace(-0.5, 0.5, n)
+    labelled = spark.createDataFrame([(row.tolist(), bool(g)) for row, g in zip(x, good, strict=True)], "x array<double>, good boolean")
+    model = quality.fit_ranking(labelled.repartition(3))
+    z = np.clip((x - x.mean(axis=0)) / x.std(axis=0), -6, 6)
+    pairs = (z[good][:, None] - z[~good]).reshape(-1, n)
+    doubt = 1 / (1 + np.exp(pairs @ model.weights))
+    assert np.abs(pairs.T @ doubt / len(pairs) - 1e-3 * model.weights).max() < 5e-4
+    assert model.threshold == pytest.approx(np.quantile(z @ model.weights, 1 - good.mean()), abs=1e-3)
+
+
 def test_without_labels_or_rows(spark, tables):
     docs, labels = tables
     assert quality.good_documents(docs, labels.limit(0)).count() == docs.count()
