@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,10 @@ from tidemark.llm.words import slices
 
 WORD = re.compile("[a-zÀ-ÿ]+")
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Text whose words are counted at once.
+COUNTED_BYTES = 1024 * 1024
+# Distinct words that a task holds before it hands on their counts.
+HELD_WORDS = 150_000
 MIN_LENGTH = 5
 MIN_TIMES = 3
 # A form occurs at least so many times as often as the word that it replaces.
@@ -42,20 +46,32 @@ LOOKUP_WORDS = 10_000
 FAR = 9
 
 
-def _counts(min_length: int):
+def _counts(min_length: int, change: Callable[[pa.RecordBatch], pa.Array] | None):
+    def counted(found: Counter) -> pa.RecordBatch:
+        words = [w for w in found if len(w) >= min_length]
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([found[w] for w in words], pa.int64())], ["word", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
         for batch in batches:
-            for part in slices(batch, "text"):
-                text = "\n".join(t for t in part.column("text").to_pylist() if t)
-                found = Counter(WORD.findall(text.encode().translate(LOWER).decode()))
-                words = [w for w in found if len(w) >= min_length]
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([found[w] for w in words], pa.int64())], ["word", "n"])
+            for part in slices(batch, "text", COUNTED_BYTES):
+                texts = change(part) if change else part.column("text")
+                text = "\n".join(t for t in texts.to_pylist() if t)
+                found.update(WORD.findall(text.encode().translate(LOWER).decode()))
+                if len(found) >= HELD_WORDS:
+                    yield counted(found)
+                    found = Counter()
+        yield counted(found)
     return run
 
 
-def word_counts(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH, min_times: int = MIN_TIMES) -> DataFrame:
-    """How often (``n``) each ``word`` of enough letters occurs; A-Z are lower-cased."""
-    return (docs.select(F.col(text).alias("text")).mapInArrow(_counts(min_length), "word string, n long")
+def word_counts(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH, min_times: int = MIN_TIMES,
+                change: Callable[[pa.RecordBatch], pa.Array] | None = None, needs: Sequence[str] = ()) -> DataFrame:
+    """How often (``n``) each ``word`` of enough letters occurs; A-Z are lower-cased.
+
+    ``change`` may give other texts to count, from batches with the column ``text`` and those that it ``needs``.
+    It runs in the Python worker that counts, so that a task holds its texts only once."""
+    return (docs.select(F.col(text).alias("text"), *needs).mapInArrow(_counts(min_length, change), "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_times))
 
 
