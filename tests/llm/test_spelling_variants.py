@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import spelling_variants as variants
@@ -57,3 +58,15 @@ def test_words_are_runs_of_latin_letters(spark):
 
 def test_empty_table(spark):
     assert variants.spelling_variants(variants.word_counts(spark.createDataFrame([], "text string"))).collect() == []
+
+
+def test_counts_changed_texts_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(variants, "COUNTED_BYTES", 10)
+    monkeypatch.setattr(variants, "HELD_WORDS", 2)
+    docs = spark.createDataFrame([(i, f"stone river{'abc'[i % 3]}") for i in range(12)], "id long, text string")
+
+    def turned(batch):
+        return pa.array([f"{t} {t}" if i else None for i, t in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True)])
+
+    found = {r.word: r.n for r in variants.word_counts(docs, change=turned, needs=["id"]).collect()}
+    assert found == {"stone": 22, "rivera": 6, "riverb": 8, "riverc": 8}

@@ -46,3 +46,8 @@ def test_empty_table_and_null_or_repeated_ids(spark):
 def test_ids_beyond_the_vocabulary_are_left_out(spark):
     tokens = spark.createDataFrame([([320, 999999, -1, 321],), (None,), ([],)], "ids array<int>")
     assert [r.decoded for r in decode(tokens, PATH).collect()] == ["a</w> b</w>", None, ""]
+
+
+def test_tasks_hold_one_block_each(spark):
+    docs = spark.createDataFrame([(i, f"word {i}") for i in range(60)], "doc_id long, text string").repartition(6)
+    assert encode(docs, PATH).rdd.getNumPartitions() == 6

@@ -144,7 +144,8 @@ def _positioned(schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, shapes, parts, values = None, [], [], None
         for batch in batches:
-            for row, (key, is_text, shape, data) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True)):
+            for row in range(batch.num_rows):
+                key, is_text, shape, data = (batch.column(i)[row].as_py() for i in range(4))
                 if key != block:
                     block, shapes, parts, values = key, [], [], None
                 shape = np.frombuffer(shape, "<i4")
@@ -187,7 +188,9 @@ def encode(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "te
     words = words.select("block", F.lit(False).alias("is_text"), "shape", "data", F.array().cast(T.ArrayType(key)).alias("ids"))
     texts = blocks.filter("words is null").select("block", F.lit(True), "shape", "data", "ids")
     schema = T.StructType().add("id", key).add("ids", numbers)
-    return (words.union(texts).repartition("block").sortWithinPartitions("block", "is_text")
+    # A partition per block: Spark would merge small ones, and a task takes all rows of its partition at once.
+    n_blocks = blocks.filter("words is not null").count()
+    return (words.union(texts).repartition(max(1, n_blocks), "block").sortWithinPartitions("block", "is_text")
             .mapInArrow(_positioned(to_arrow_schema(schema)), schema).withColumnRenamed("id", id))
 
 
