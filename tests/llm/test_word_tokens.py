@@ -1,7 +1,9 @@
 """Ids by the table of distinct words against the tokenizer run on whole texts."""
 
+import hashlib
 import os
 import random
+import struct
 
 import pytest
 
@@ -51,3 +53,27 @@ def test_ids_beyond_the_vocabulary_are_left_out(spark):
 def test_tasks_hold_one_block_each(spark):
     docs = spark.createDataFrame([(i, f"word {i}") for i in range(60)], "doc_id long, text string").repartition(6)
     assert encode(docs, PATH).rdd.getNumPartitions() == 6
+
+
+def test_one_python_worker_places_decodes_and_hashes(spark, scratch):
+    texts = [*ODD, "a b"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = word_tokens.encoded_documents(spark, scratch)
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    tokenizer = load_tokenizer(PATH)
+    for row in found.collect():
+        ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+
+
+def test_small_packs_give_the_same_ids(spark, monkeypatch):
+    monkeypatch.setattr(word_tokens, "GROUPS", 1)
+    monkeypatch.setattr(word_tokens, "ENCODED_WORDS", 7)
+    monkeypatch.setattr(word_tokens, "SENT_WORDS", 50)
+    texts = made_up(40) + ODD
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    found = {r.doc_id: r.ids for r in encode(docs, PATH).collect()}
+    assert found == {i: load_tokenizer(PATH).encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
